@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.relational import is_small
-
 # Source batches up to this many rows are broadcast, so the target is only
 # scanned, never shuffled.  Larger batches take one shuffled full outer join.
 BROADCAST_SOURCE_MAX_ROWS = 2_000_000
@@ -31,26 +29,36 @@ def dedupe_source(source: DataFrame) -> DataFrame:
     return source.dropDuplicates()
 
 
-def check_unique_keys(source: DataFrame, key: str) -> None:
-    """Fail when two different (already de-duplicated) source rows share a key."""
-    clash = (
-        source.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .limit(1)
-        .collect()
-    )
-    if clash:
-        raise ConflictingSourceRows(f"several different source rows have {key} = {clash[0][key]}")
+def source_profile(source: DataFrame, key: str) -> tuple[int, int]:
+    """(rows, most rows sharing one non-null key) of a de-duplicated source, in one job."""
+    per_key = source.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    row = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.max(F.when(F.col(key).isNotNull(), F.col("_n"))), F.lit(0)).alias("widest"),
+    ).first()
+    return int(row["rows"]), int(row["widest"])
+
+
+def check_unique_keys(source: DataFrame, key: str) -> int:
+    """Fail when two different (already de-duplicated) source rows share a key;
+    returns the number of source rows."""
+    rows, widest = source_profile(source, key)
+    if widest > 1:
+        clash = source.groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > 1)).first()
+        raise ConflictingSourceRows(f"several different source rows have {key} = {clash[key]}")
+    return rows
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str = "item_id", broadcast_max_rows: int = BROADCAST_SOURCE_MAX_ROWS) -> DataFrame:
-    """Merge ``source`` into ``target`` by ``key``; the result has the target's columns."""
+    """Merge ``source`` into ``target`` by ``key``; the result has the target's columns.
+
+    One small job profiles the batch (row count and key clashes); a batch up
+    to ``broadcast_max_rows`` rows is broadcast, a larger one shuffled.
+    """
     cols = target.columns
     src = dedupe_source(source.select(*cols))
-    check_unique_keys(src, key)
-    if is_small(src, broadcast_max_rows):
+    rows = check_unique_keys(src, key)
+    if rows <= broadcast_max_rows:
         return _upsert_broadcast(target, src, key, cols)
     return _upsert_shuffle(target, src, key, cols)
 

@@ -1,8 +1,10 @@
 """Named external tables in the session catalog.
 
 Identifiers are quoted with backticks and paths passed as escaped string
-literals, so names holding spaces, dots or backticks and paths holding quotes
-are safe in the generated SQL.
+literals, so reserved words, names holding spaces, dots or backticks and paths
+holding quotes are never misread in the generated SQL.  Whether such a name is
+accepted is up to the catalog: Spark's built-in session catalog only takes
+letters, digits and underscores for databases and tables, and says so.
 """
 
 from __future__ import annotations

@@ -58,7 +58,7 @@ def is_blank(c: Column) -> Column:
 
 def ds_of_path(path: Column) -> Column:
     """The date in a ``ds=YYYY-MM-DD`` folder of the path; null when absent."""
-    return F.try_to_date(F.nullif(F.regexp_extract(path, r"ds=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), F.lit("")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.nullif(F.regexp_extract(path, r"ds=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), F.lit("")), "yyyy-MM-dd")
 
 
 def _typed(text: Column, pattern: str, to: str) -> tuple[Column, Column]:
@@ -183,42 +183,64 @@ def parse_wine_lines(lines: DataFrame, max_broadcast_files: int = 1_000_000) ->
     eleven measurements empty or decimal numbers with '.' as point (exponents
     allowed) and quality empty or an integer.  Output types never depend on
     the data: eleven doubles and an int.
+
+    Column positions are resolved once per file on the (small, broadcast)
+    header side; the data side then works on plain column references, in
+    stages, which keeps every generated method small.
     """
+    wanted = WINE_MEASUREMENTS + (WINE_LABEL,)
     wine = lines.where(F.col("file_path").startswith(WINE_PREFIX))
-    headers = wine.where(F.col("line_no") == 1).select("file_path", _wine_header_names(F.col("line")).alias("_names"))
+    names = _wine_header_names(F.col("line"))
+    headers = wine.where(F.col("line_no") == 1).select(
+        "file_path",
+        F.size(names).alias("_n_names"),
+        *[F.array_position(names, F.lit(n)).cast("int").alias(f"_p_{n}") for n in wanted],
+    )
     data = wine.where((F.col("line_no") != 1) & ~is_blank(F.col("line")))
     side = F.broadcast(headers) if is_small(headers, max_broadcast_files) else headers
-    joined = data.join(side, "file_path", "left").withColumn("_fields", F.split(F.col("line"), ";", -1))
-
-    def field(name: str) -> Column:
-        pos = F.array_position(F.col("_names"), F.lit(name)).cast("int")
-        return F.nullif(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos)), F.lit(""))
-
-    wanted = WINE_MEASUREMENTS + (WINE_LABEL,)
-    missing_name = F.lit(False)
-    for name in wanted:
-        missing_name = missing_name | (F.array_position(F.col("_names"), F.lit(name)) == 0)
-    reason = F.when(F.col("_names").isNull(), F.lit("file has no header")).when(
-        missing_name, F.lit("header lacks a wine column")
-    ).when(
-        F.size("_fields") != F.size("_names"),
-        F.concat(F.lit("expected "), F.size("_names").cast("string"), F.lit(" fields, found "), F.size("_fields").cast("string")),
+    fields = F.split(F.col("line"), ";", -1)
+    texts = data.join(side, "file_path", "left").select(
+        "file_path",
+        "line_no",
+        "line",
+        "_n_names",
+        F.size(fields).alias("_n_fields"),
+        *[F.col(f"_p_{n}") for n in wanted],
+        *[
+            F.nullif(F.when(F.col(f"_p_{n}") > 0, F.try_element_at(fields, F.col(f"_p_{n}"))), F.lit("")).alias(f"_t_{n}")
+            for n in wanted
+        ],
     )
-    values = {}
-    for name in WINE_MEASUREMENTS:
-        v, ok = _typed(field(name), _DECIMAL_EXP, "double")
-        values[name] = v
-        reason = reason.when(~ok, F.lit(f"{name} is not a decimal number"))
-    q, q_ok = _typed(field(WINE_LABEL), _INTEGER, "int")
-    values[WINE_LABEL] = q
-    reason = reason.when(~q_ok, F.lit("quality is not an integer"))
-    return joined.select(
+    typed_cols, ok_cols = [], []
+    for n in wanted:
+        v, ok = _typed(F.col(f"_t_{n}"), _INTEGER if n == WINE_LABEL else _DECIMAL_EXP, "int" if n == WINE_LABEL else "double")
+        typed_cols.append(v.alias(n))
+        ok_cols.append(ok.alias(f"_ok_{n}"))
+    missing_name = F.lit(False)
+    for n in wanted:
+        missing_name = missing_name | (F.col(f"_p_{n}") == 0)
+    typed = texts.select(
         "file_path",
         "line_no",
         "line",
-        *[values[n].alias(n) for n in wanted],
-        reason.alias("reason"),
+        "_n_names",
+        "_n_fields",
+        missing_name.alias("_missing_name"),
+        *typed_cols,
+        *ok_cols,
+    )
+    reason = (
+        F.when(F.col("_n_names").isNull(), F.lit("file has no header"))
+        .when(F.col("_missing_name"), F.lit("header lacks a wine column"))
+        .when(
+            F.col("_n_fields") != F.col("_n_names"),
+            F.concat(F.lit("expected "), F.col("_n_names").cast("string"), F.lit(" fields, found "), F.col("_n_fields").cast("string")),
+        )
     )
+    for n in wanted:
+        what = "an integer" if n == WINE_LABEL else "a decimal number"
+        reason = reason.when(~F.col(f"_ok_{n}"), F.lit(f"{n} is not {what}"))
+    return typed.select("file_path", "line_no", "line", *wanted, reason.alias("reason"))
 
 
 WINE_OUTPUT = ("file_path", "line_no") + WINE_MEASUREMENTS + (WINE_LABEL,)
