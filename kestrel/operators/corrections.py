@@ -2,44 +2,57 @@
 
 Each batch, in increasing batch id, is filtered and enriched like the table's
 rows, de-duplicated, and upserted by key into the newest version; the merged
-rows become the next version.  After a version commits, a one-row record
-``(batch_id, version)`` is written under ``<table>/_applied_batches/``, so a
-rerun after a stop applies only the batches not yet recorded.  A stop between
-the two writes re-applies that batch on rerun, which is harmless because a
-merge of the same batch is idempotent.
+rows become the next version.  After a version commits, an empty marker
+folder ``<table>/_applied_batches/batch=B.version=V`` records it, so a rerun
+after a stop applies only the batches not yet recorded.  A stop between the
+two steps re-applies that batch on rerun, which is harmless because merging
+the same batch again gives the same rows.
+
+All pending batches are validated in one job before any is applied: a batch
+holding two different rows for one key fails the run and nothing is written.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kestrel.operators import snapshots
-from kestrel.operators.upsert import upsert
+from kestrel.operators.upsert import ConflictingSourceRows, upsert
 from kestrel.sources import files
 
 APPLIED_DIR = "_applied_batches"
-
-_APPLIED_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.IntegerType(), False), T.StructField("version", T.IntegerType(), False)]
-)
+_MARK = re.compile(r"^batch=(-?\d+)\.version=(\d+)$")
 
 
 def applied_batches(spark: SparkSession, table_path: str) -> dict[int, int]:
     """Recorded batches of the table, mapped to the version each produced."""
-    path = f"{table_path.rstrip('/')}/{APPLIED_DIR}"
-    if not any(e.is_dir for e in files.list_entries(spark, path)):
-        return {}
-    rows = spark.read.schema(_APPLIED_SCHEMA).parquet(path).collect()
-    return {int(r.batch_id): int(r.version) for r in rows}
+    out = {}
+    for e in files.list_entries(spark, f"{table_path.rstrip('/')}/{APPLIED_DIR}"):
+        m = _MARK.match(e.name)
+        if e.is_dir and m:
+            out[int(m.group(1))] = int(m.group(2))
+    return out
 
 
 def _record(spark: SparkSession, table_path: str, batch_id: int, version: int) -> None:
-    rec = spark.createDataFrame([(int(batch_id), int(version))], _APPLIED_SCHEMA)
-    rec.coalesce(1).write.mode("errorifexists").parquet(f"{table_path.rstrip('/')}/{APPLIED_DIR}/batch={int(batch_id)}")
+    files.make_dir(spark, f"{table_path.rstrip('/')}/{APPLIED_DIR}/batch={int(batch_id)}.version={int(version)}")
+
+
+def batch_profiles(prepared: DataFrame, key: str, batch_col: str) -> dict[int, tuple[int, int]]:
+    """Per batch: (de-duplicated rows, most rows sharing one non-null key), in one job.
+
+    Only one small row per batch reaches the driver.
+    """
+    per_key = prepared.dropDuplicates().groupBy(batch_col, key).agg(F.count(F.lit(1)).alias("_n"))
+    rows = per_key.groupBy(batch_col).agg(
+        F.sum("_n").alias("rows"),
+        F.coalesce(F.max(F.when(F.col(key).isNotNull(), F.col("_n"))), F.lit(0)).alias("widest"),
+    ).collect()
+    return {int(r[batch_col]): (int(r["rows"]), int(r["widest"])) for r in rows if r[batch_col] is not None}
 
 
 def apply_correction_batches(
@@ -54,23 +67,32 @@ def apply_correction_batches(
     """Apply every batch of ``corrections`` not yet applied; returns the batch
     ids applied by this call.
 
-    ``prepare`` turns a batch's raw rows into rows shaped like the table (for
-    sale lines: the premium filter and enrichment).  Each version is read back
-    from storage before the next merge, so lineage never grows across batches.
-    ``stop_after`` ends the run after that many batches, as a stop would.
+    ``prepare`` turns raw rows into rows shaped like the table (for sale
+    lines: the premium filter and enrichment) and keeps ``batch_col``.  Each
+    version is read back from storage before the next merge, so lineage never
+    grows across batches.  A batch whose rows all fail ``prepare`` still makes
+    a version, unchanged.  ``stop_after`` ends the run after that many
+    batches, as a stop would.
     """
     done = applied_batches(spark, table_path)
+    columns = snapshots.read_current(spark, table_path).columns
+    prepared = prepare(corrections).select(batch_col, *columns)
     # Batch ids form a short list (one id per arrival); only they reach the driver.
     ids = sorted(int(r[0]) for r in corrections.select(batch_col).distinct().collect() if r[0] is not None)
+    pending = [b for b in ids if b not in done]
+    if not pending:
+        return []
+    profiles = batch_profiles(prepared.where(F.col(batch_col).isin(pending)), key, batch_col)
+    for b in pending:
+        if profiles.get(b, (0, 0))[1] > 1:
+            raise ConflictingSourceRows(f"correction batch {b} holds several different rows for one {key}")
     applied: list[int] = []
-    for b in ids:
-        if b in done:
-            continue
+    for b in pending:
         if stop_after is not None and len(applied) >= stop_after:
             break
         current = snapshots.read_current(spark, table_path)
-        batch = prepare(corrections.where(F.col(batch_col) == F.lit(b))).select(*current.columns)
-        merged = upsert(current, batch, key=key)
+        batch = prepared.where(F.col(batch_col) == F.lit(b)).drop(batch_col)
+        merged = upsert(current, batch, key=key, source_rows=profiles.get(b, (0, 0))[0])
         version = snapshots.write_snapshot(merged, table_path)
         _record(spark, table_path, b, version)
         applied.append(b)

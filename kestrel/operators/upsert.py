@@ -49,15 +49,23 @@ def check_unique_keys(source: DataFrame, key: str) -> int:
     return rows
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str = "item_id", broadcast_max_rows: int = BROADCAST_SOURCE_MAX_ROWS) -> DataFrame:
+def upsert(
+    target: DataFrame,
+    source: DataFrame,
+    key: str = "item_id",
+    broadcast_max_rows: int = BROADCAST_SOURCE_MAX_ROWS,
+    source_rows: int | None = None,
+) -> DataFrame:
     """Merge ``source`` into ``target`` by ``key``; the result has the target's columns.
 
-    One small job profiles the batch (row count and key clashes); a batch up
-    to ``broadcast_max_rows`` rows is broadcast, a larger one shuffled.
+    One small job profiles the batch (row count and key clashes) unless the
+    caller already checked it and passes ``source_rows``, its de-duplicated
+    row count.  A batch up to ``broadcast_max_rows`` rows is broadcast, a
+    larger one shuffled.
     """
     cols = target.columns
     src = dedupe_source(source.select(*cols))
-    rows = check_unique_keys(src, key)
+    rows = check_unique_keys(src, key) if source_rows is None else source_rows
     if rows <= broadcast_max_rows:
         return _upsert_broadcast(target, src, key, cols)
     return _upsert_shuffle(target, src, key, cols)

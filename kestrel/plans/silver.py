@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import corrections, retail, snapshots
 from kestrel.operators.upsert import upsert
 from kestrel.runtime import read_table, shared_work_dir
-from kestrel.sources import catalog
+from kestrel.sources import catalog, files
 
 
 def _enriched(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,8 +24,9 @@ def _enriched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def prepare_corrections(batch: DataFrame) -> DataFrame:
-    """Raw correction rows shaped like silver rows: same filter and enrichment."""
-    return retail.premium_enriched(batch)
+    """Raw correction rows shaped like silver rows (same filter and
+    enrichment), keeping their ``batch_id``."""
+    return retail.enrich_sales(retail.filter_sales(batch)).select("batch_id", *retail.ENRICHED_COLUMNS)
 
 
 def write_version(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,8 +42,9 @@ def upsert_items(spark: SparkSession, base_dir: str, batch_id: int = 1) -> DataF
     rows are stored as version 1 of a fresh silver table and returned."""
     path = shared_work_dir(spark, "silver_sales")
     snapshots.write_snapshot(_enriched(spark, base_dir), path)
-    source = prepare_corrections(read_table(spark, base_dir, "item_corrections").where(F.col("batch_id") == F.lit(batch_id)))
-    merged = upsert(snapshots.read_current(spark, path), source.select(*retail.ENRICHED_COLUMNS), key="item_id")
+    raw = read_table(spark, base_dir, "item_corrections").where(F.col("batch_id") == F.lit(batch_id))
+    source = prepare_corrections(raw).select(*retail.ENRICHED_COLUMNS)
+    merged = upsert(snapshots.read_current(spark, path), source, key="item_id")
     v = snapshots.write_snapshot(merged, path)
     return snapshots.read_version(spark, path, v)
 
@@ -59,26 +61,54 @@ def run_correction_merge(spark: SparkSession, base_dir: str, table_path: str | N
     return path
 
 
+# Silver tables built in this Spark application, by input folder and input
+# modification times, so the reports that read the corrected table share one
+# build instead of each merging every batch again.
+_BUILT: dict[tuple, str] = {}
+
+
+def _inputs_key(spark: SparkSession, base_dir: str) -> tuple:
+    stamps = tuple(files.modified_ms(spark, f"{base_dir.rstrip('/')}/{t}.parquet") for t in ("line_items", "item_corrections"))
+    return (spark.sparkContext.applicationId, base_dir.rstrip("/"), stamps)
+
+
+def corrected_silver_table(spark: SparkSession, base_dir: str) -> str:
+    """Folder of a silver table with every correction batch applied.
+
+    A table built earlier in this application from unchanged inputs is
+    reused; the resumable merge still runs on it, applying any batch not yet
+    recorded (none, when nothing changed).
+    """
+    key = _inputs_key(spark, base_dir)
+    path = _BUILT.get(key)
+    if path is not None and snapshots.committed_versions(spark, path):
+        return run_correction_merge(spark, base_dir, path)
+    path = run_correction_merge(spark, base_dir)
+    _BUILT[key] = path
+    return path
+
+
 def correction_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply all correction batches, one version each; the final version's rows."""
-    return snapshots.read_current(spark, run_correction_merge(spark, base_dir))
+    """Apply all correction batches to a fresh silver table, one version each;
+    the final version's rows."""
+    path = run_correction_merge(spark, base_dir)
+    _BUILT[_inputs_key(spark, base_dir)] = path
+    return snapshots.read_current(spark, path)
 
 
 def version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Versions of the silver table after all corrections, newest first."""
-    path = run_correction_merge(spark, base_dir)
-    return snapshots.snapshot_history(spark, path)
+    return snapshots.snapshot_history(spark, corrected_silver_table(spark, base_dir))
 
 
 def read_version_as_of(spark: SparkSession, base_dir: str, version: int | str = "earliest") -> DataFrame:
     """The silver table as of an earlier version, by default the earliest."""
-    path = run_correction_merge(spark, base_dir)
-    return snapshots.read_version(spark, path, version)
+    return snapshots.read_version(spark, corrected_silver_table(spark, base_dir), version)
 
 
 def read_current_version(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest version of the silver table after all corrections."""
-    return snapshots.read_current(spark, run_correction_merge(spark, base_dir))
+    return snapshots.read_current(spark, corrected_silver_table(spark, base_dir))
 
 
 def revenue_change(before: DataFrame, after: DataFrame, by=("country", "category")) -> DataFrame:
@@ -113,7 +143,7 @@ def revenue_change(before: DataFrame, after: DataFrame, by=("country", "category
 
 def revenue_change_after_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue per country and category in version 0 and in the newest version."""
-    path = run_correction_merge(spark, base_dir)
+    path = corrected_silver_table(spark, base_dir)
     return revenue_change(snapshots.read_version(spark, path, "earliest"), snapshots.read_current(spark, path))
 
 

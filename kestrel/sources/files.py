@@ -45,3 +45,9 @@ def modified_ms(spark: SparkSession, path: str) -> int | None:
     if not fs.exists(hpath):
         return None
     return int(fs.getFileStatus(hpath).getModificationTime())
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents); an existing folder is fine."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)

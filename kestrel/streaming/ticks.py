@@ -92,7 +92,7 @@ def read_stream_result(spark: SparkSession, out_path: str, query: StreamingQuery
     return spark.read.parquet(f"{out_path.rstrip('/')}/batch={latest}").orderBy("window", "value")
 
 
-def land_for_replay(df: DataFrame, path: str, order_col: str = "received_at", files_per_landing: int = 8) -> None:
+def land_for_replay(df: DataFrame, path: str, order_col: str = "received_at", files_per_landing: int = 4) -> None:
     """Write rows as Parquet files for a file-stream source, each file holding
     a contiguous range of ``order_col`` (arrival time), so a source reading a
     few files per trigger sees rows roughly in arrival order."""
