@@ -70,19 +70,8 @@ def _typed(text: Column, pattern: str, to: str) -> tuple[Column, Column]:
     return converted, ok
 
 
-def parse_sales_lines(lines: DataFrame) -> DataFrame:
-    """Typed sale lines plus ``reason`` (null when the line is valid).
-
-    Keeps lines of files under ``raw/sales_csv/``, drops each file's header
-    (line 1) and blank lines.  A valid line has exactly seven comma-separated
-    fields with double-quote quoting, 64-bit integer ids, and a price (with
-    '.' as decimal point), 32-bit quantity and ISO-8601 time with 'Z' or an
-    offset that are each empty or parse.  Empty fields are null; text keeps
-    its case and spaces.  ``ds`` comes from the file's ``ds=`` folder.
-    """
-    data = lines.where(
-        F.col("file_path").startswith(SALES_PREFIX) & (F.col("line_no") != 1) & ~is_blank(F.col("line"))
-    )
+def _parse_sales(data: DataFrame, *keep: str) -> DataFrame:
+    """Typed fields and ``reason`` for every row of ``data`` (one line each)."""
     line = F.col("line")
     n_fields = F.size(F.split(F.regexp_replace(line, _QUOTED, ""), ",", -1))
     schema = ", ".join(f"`{f}` string" for f in SALES_FIELDS)
@@ -90,6 +79,7 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
         "file_path",
         "line_no",
         "line",
+        *keep,
         line.rlike(_WELL_FORMED).alias("_well_formed"),
         n_fields.alias("_n_fields"),
         F.from_csv(line, schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("_f"),
@@ -113,6 +103,7 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
         "file_path",
         "line_no",
         "line",
+        *keep,
         order_id.alias("order_id"),
         item_id.alias("item_id"),
         f["category"].alias("category"),
@@ -125,6 +116,22 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_sales_lines(lines: DataFrame) -> DataFrame:
+    """Typed sale lines plus ``reason`` (null when the line is valid).
+
+    Keeps lines of files under ``raw/sales_csv/``, drops each file's header
+    (line 1) and blank lines.  A valid line has exactly seven comma-separated
+    fields with double-quote quoting, 64-bit integer ids, and a price (with
+    '.' as decimal point), 32-bit quantity and ISO-8601 time with 'Z' or an
+    offset that are each empty or parse.  Empty fields are null; text keeps
+    its case and spaces.  ``ds`` comes from the file's ``ds=`` folder.
+    """
+    data = lines.where(
+        F.col("file_path").startswith(SALES_PREFIX) & (F.col("line_no") != 1) & ~is_blank(F.col("line"))
+    )
+    return _parse_sales(data)
+
+
 SALES_OUTPUT = ("file_path", "line_no") + SALES_FIELDS + ("ds",)
 
 
@@ -140,29 +147,32 @@ def quarantined_rows(parsed: DataFrame) -> DataFrame:
 def sales_landing_report(lines: DataFrame) -> DataFrame:
     """Per landed sales file: data, valid and quarantined line counts and
     whether line 1 is the expected header (a byte-order mark is ignored).
-    One aggregation pass; files are grouped with map-side partial counts, so
-    a very large file does not load one reducer."""
+
+    One pass and one aggregation by file, partially aggregated on the map
+    side, so a very large file does not load one reducer with raw lines.
+    """
     sales = lines.where(F.col("file_path").startswith(SALES_PREFIX))
-    headers = sales.where(F.col("line_no") == 1).select(
-        "file_path", (strip_bom(F.col("line")) == F.lit(SALES_HEADER)).alias("header_ok")
+    is_header = F.col("line_no") == 1
+    flagged = sales.select(
+        "file_path",
+        "line_no",
+        "line",
+        is_header.alias("_header"),
+        (~is_header & ~is_blank(F.col("line"))).alias("_data"),
     )
-    parsed = parse_sales_lines(sales)
-    counts = parsed.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("valid_lines"),
+    parsed = _parse_sales(flagged, "_header", "_data")
+    per_file = parsed.groupBy("file_path").agg(
+        F.count(F.when(F.col("_data"), F.lit(1))).alias("data_lines"),
+        F.count(F.when(F.col("_data") & F.col("reason").isNull(), F.lit(1))).alias("valid_lines"),
+        F.max(F.when(F.col("_header"), strip_bom(F.col("line")) == F.lit(SALES_HEADER))).alias("_header_ok"),
     )
-    files = sales.select("file_path").distinct()
-    return (
-        files.join(counts, "file_path", "left")
-        .join(headers, "file_path", "left")
-        .select(
-            "file_path",
-            ds_of_path(F.col("file_path")).alias("ds"),
-            F.coalesce("data_lines", F.lit(0).cast("long")).alias("data_lines"),
-            F.coalesce("valid_lines", F.lit(0).cast("long")).alias("valid_lines"),
-            (F.coalesce("data_lines", F.lit(0).cast("long")) - F.coalesce("valid_lines", F.lit(0).cast("long"))).alias("quarantined_lines"),
-            F.coalesce("header_ok", F.lit(False)).alias("header_ok"),
-        )
+    return per_file.select(
+        "file_path",
+        ds_of_path(F.col("file_path")).alias("ds"),
+        "data_lines",
+        "valid_lines",
+        (F.col("data_lines") - F.col("valid_lines")).alias("quarantined_lines"),
+        F.coalesce(F.col("_header_ok"), F.lit(False)).alias("header_ok"),
     )
 
 
