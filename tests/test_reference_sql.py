@@ -13,7 +13,7 @@ from kestrel.plans import reference_sql, reference_sql_names
 from tests.compare import duck, duck_rows, same_bag, spark_rows
 from tests.conftest import data_dir
 
-PLAN_MODULES = ["retail", "landing", "silver", "wine_stats", "models", "ticks"]
+PLAN_MODULES = ["retail", "landing", "silver", "wine_stats", "models", "ticks", "scalars"]
 MERGING = {"correction_merge_job", "read_current_version", "read_version_as_of", "revenue_change_after_corrections"}
 
 CLASHES = """
