@@ -8,17 +8,23 @@ after a stop applies only the batches not yet recorded.  A stop between the
 two steps re-applies that batch on rerun, which is harmless because merging
 the same batch again gives the same rows.
 
-All pending batches are validated in one job before any is applied: a batch
-holding two different rows for one key fails the run and nothing is written.
+All pending batches are prepared, de-duplicated and written once to a
+staging folder partitioned by batch (``<table>/_staged_batches/run-*``), which
+cuts their lineage; each merge then reads only its own partition.  They are
+validated before any is applied: a batch holding two different rows for one
+key fails the run and no version is written.  The staging folder is removed
+when the run ends.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.operators import snapshots
 from kestrel.operators.upsert import ConflictingSourceRows, upsert
@@ -43,11 +49,11 @@ def _record(spark: SparkSession, table_path: str, batch_id: int, version: int) -
 
 
 def batch_profiles(prepared: DataFrame, key: str, batch_col: str) -> dict[int, tuple[int, int]]:
-    """Per batch: (de-duplicated rows, most rows sharing one non-null key), in one job.
+    """Per batch of de-duplicated rows: (rows, most rows sharing one non-null key), in one job.
 
     Only one small row per batch reaches the driver.
     """
-    per_key = prepared.dropDuplicates().groupBy(batch_col, key).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = prepared.groupBy(batch_col, key).agg(F.count(F.lit(1)).alias("_n"))
     rows = per_key.groupBy(batch_col).agg(
         F.sum("_n").alias("rows"),
         F.coalesce(F.max(F.when(F.col(key).isNotNull(), F.col("_n"))), F.lit(0)).alias("widest"),
@@ -75,25 +81,39 @@ def apply_correction_batches(
     batches, as a stop would.
     """
     done = applied_batches(spark, table_path)
-    columns = snapshots.read_current(spark, table_path).columns
-    prepared = prepare(corrections).select(batch_col, *columns)
+    schema = snapshots.read_current(spark, table_path).schema
+    columns = schema.fieldNames()
     # Batch ids form a short list (one id per arrival); only they reach the driver.
     ids = sorted(int(r[0]) for r in corrections.select(batch_col).distinct().collect() if r[0] is not None)
     pending = [b for b in ids if b not in done]
     if not pending:
         return []
-    profiles = batch_profiles(prepared.where(F.col(batch_col).isin(pending)), key, batch_col)
-    for b in pending:
-        if profiles.get(b, (0, 0))[1] > 1:
-            raise ConflictingSourceRows(f"correction batch {b} holds several different rows for one {key}")
-    applied: list[int] = []
-    for b in pending:
-        if stop_after is not None and len(applied) >= stop_after:
-            break
-        current = snapshots.read_current(spark, table_path)
-        batch = prepared.where(F.col(batch_col) == F.lit(b)).drop(batch_col)
-        merged = upsert(current, batch, key=key, source_rows=profiles.get(b, (0, 0))[0])
-        version = snapshots.write_snapshot(merged, table_path)
-        _record(spark, table_path, b, version)
-        applied.append(b)
+    staging = f"{table_path.rstrip('/')}/_staged_batches/run-{uuid.uuid4().hex[:12]}"
+    (
+        prepare(corrections.where(F.col(batch_col).isin(pending)))
+        .select(batch_col, *columns)
+        .dropDuplicates()
+        .write.mode("errorifexists")
+        .partitionBy(batch_col)
+        .parquet(staging)
+    )
+    try:
+        staged_schema = T.StructType(list(schema.fields) + [T.StructField(batch_col, corrections.schema[batch_col].dataType)])
+        staged = spark.read.schema(staged_schema).parquet(staging)
+        profiles = batch_profiles(staged, key, batch_col)
+        for b in pending:
+            if profiles.get(b, (0, 0))[1] > 1:
+                raise ConflictingSourceRows(f"correction batch {b} holds several different rows for one {key}")
+        applied: list[int] = []
+        for b in pending:
+            if stop_after is not None and len(applied) >= stop_after:
+                break
+            current = snapshots.read_current(spark, table_path, schema)
+            batch = staged.where(F.col(batch_col) == F.lit(b)).drop(batch_col)
+            merged = upsert(current, batch, key=key, source_rows=profiles.get(b, (0, 0))[0])
+            version = snapshots.write_snapshot(merged, table_path)
+            _record(spark, table_path, b, version)
+            applied.append(b)
+    finally:
+        files.remove_tree(spark, staging)
     return applied

@@ -55,10 +55,14 @@ def write_snapshot(df: DataFrame, path: str) -> int:
     return version
 
 
-def read_version(spark: SparkSession, path: str, version: int | str = "earliest") -> DataFrame:
+def read_version(
+    spark: SparkSession, path: str, version: int | str = "earliest", schema: T.StructType | None = None
+) -> DataFrame:
     """Rows of one readable version; ``earliest`` and ``latest`` name the ends.
 
-    The version folder is read directly, so no other version is listed.
+    The version folder is read directly, so no other version is listed.  A
+    caller that knows the table's schema passes it, which skips reading
+    Parquet footers to infer it.
     """
     versions = committed_versions(spark, path)
     if not versions:
@@ -71,11 +75,12 @@ def read_version(spark: SparkSession, path: str, version: int | str = "earliest"
         chosen = int(version)
         if chosen not in versions:
             raise ValueError(f"version {chosen} is not a readable version of {path}; readable: {versions}")
-    return spark.read.parquet(version_path(path, chosen))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(version_path(path, chosen))
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    return read_version(spark, path, "latest")
+def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    return read_version(spark, path, "latest", schema)
 
 
 def read_with_versions(spark: SparkSession, path: str, versions: list[int] | None = None) -> DataFrame:

@@ -58,14 +58,17 @@ def upsert(
 ) -> DataFrame:
     """Merge ``source`` into ``target`` by ``key``; the result has the target's columns.
 
-    One small job profiles the batch (row count and key clashes) unless the
-    caller already checked it and passes ``source_rows``, its de-duplicated
-    row count.  A batch up to ``broadcast_max_rows`` rows is broadcast, a
-    larger one shuffled.
+    One small job de-duplicates and profiles the batch (row count and key
+    clashes) unless the caller already did both and passes ``source_rows``,
+    the row count of its de-duplicated, clash-free batch.  A batch up to
+    ``broadcast_max_rows`` rows is broadcast, a larger one shuffled.
     """
     cols = target.columns
-    src = dedupe_source(source.select(*cols))
-    rows = check_unique_keys(src, key) if source_rows is None else source_rows
+    if source_rows is None:
+        src = dedupe_source(source.select(*cols))
+        rows = check_unique_keys(src, key)
+    else:
+        src, rows = source.select(*cols), source_rows
     if rows <= broadcast_max_rows:
         return _upsert_broadcast(target, src, key, cols)
     return _upsert_shuffle(target, src, key, cols)

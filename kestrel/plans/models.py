@@ -21,6 +21,9 @@ from kestrel.runtime import read_table, shared_work_dir
 
 WINE_SEED = 1234
 SALES_SEED = 42
+# Settings fitted at once during tuning; each fit is one small distributed
+# aggregation, so several in flight keep the executors busy.
+TUNING_PARALLELISM = 4
 SALES_FEATURES = ("price", "hour")
 SALES_LABEL = "quantity"
 
@@ -93,7 +96,7 @@ def tune_wine_model(spark: SparkSession, base_dir: str) -> tuple[reg.Tuned, Data
     penalty settings on the training side; returns (tuned, train, test)."""
     train, test = _wine_sides(spark, base_dir)
     train = train.withColumn("fold", fold_index("sample_id", 3, WINE_SEED))
-    tuned = reg.cross_validate(train, WINE_FEATURES, WINE_LABEL, fold_col="fold", folds=3)
+    tuned = reg.cross_validate(train, WINE_FEATURES, WINE_LABEL, fold_col="fold", folds=3, parallelism=TUNING_PARALLELISM)
     return tuned, train, test
 
 

@@ -51,3 +51,9 @@ def make_dir(spark: SparkSession, path: str) -> None:
     """Create a folder (and its parents); an existing folder is fine."""
     fs, hpath = _fs_and_path(spark, path)
     fs.mkdirs(hpath)
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
