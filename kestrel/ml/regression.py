@@ -59,6 +59,26 @@ def fit_linear(df: DataFrame, features: Sequence[str], label: str, scale: bool =
     return pipeline.fit(df)
 
 
+def fit_elastic_net(
+    df: DataFrame, features: Sequence[str], label: str, reg: float = 0.01, l1_ratio: float = 0.0, max_iter: int = 100
+) -> PipelineModel:
+    """Ridge (``l1_ratio`` 0), lasso (1) or mixed-penalty regression on the
+    original feature scale; the penalty applies to standardised weights."""
+    return fit_linear(df, features, label, scale=False, reg=reg, l1_ratio=l1_ratio, max_iter=max_iter)
+
+
+def assemble_features(df: DataFrame, features: Sequence[str], out: str = "features", invalid: str = "skip") -> DataFrame:
+    """Pack ``features`` into one vector column; ``skip`` drops rows with a
+    null or NaN feature, ``error`` fails on them."""
+    return assembler(features, out, invalid).transform(df)
+
+
+def standardize(df: DataFrame, col: str = "features", out: str = "scaled", mean: bool = True, std: bool = True) -> DataFrame:
+    """Centre a vector column and divide by each position's sample deviation,
+    learnt from ``df`` itself."""
+    return StandardScaler(inputCol=col, outputCol=out, withMean=mean, withStd=std).fit(df).transform(df)
+
+
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Append ``prediction``; rows the assembler skips are absent."""
     return model.transform(df)
@@ -79,9 +99,18 @@ def training_summary(model: PipelineModel) -> tuple[float, float]:
 
 
 def evaluate(predictions: DataFrame, label: str, metric: str = "rmse") -> float:
+    """One metric of ``prediction`` against ``label``, a fresh evaluator per call."""
     return float(RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName=metric).evaluate(predictions))
 
 
+def evaluate_rmse(predictions: DataFrame, label: str) -> float:
+    return evaluate(predictions, label, "rmse")
+
+
+def evaluate_r2(predictions: DataFrame, label: str) -> float:
+    return evaluate(predictions, label, "r2")
+
+
 @dataclass
 class GridResult:
     reg: float

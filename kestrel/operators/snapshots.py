@@ -79,6 +79,11 @@ def read_version(
     return reader.parquet(version_path(path, chosen))
 
 
+def read_as_of(spark: SparkSession, path: str, version: int | str = "earliest") -> DataFrame:
+    """Time travel: the rows of ``version``, by default the earliest readable one."""
+    return read_version(spark, path, version)
+
+
 def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     return read_version(spark, path, "latest", schema)
 

@@ -10,6 +10,7 @@ order; new files landed later are picked up by the next run.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +39,18 @@ def run_tick_stream(
     work: str,
     width: str = "10 seconds",
     landing_name: str = "all",
-    files_per_trigger: int = 1,
+    triggers_per_landing: int = 4,
 ) -> str:
     """Land ``ticks`` under ``<work>/landing/<landing_name>`` and run the
     window-count stream over everything landed so far until it has caught up.
-    Returns the output folder; checkpoint and output live under ``work``."""
-    st.land_for_replay(ticks, f"{work}/landing/{landing_name}")
+
+    Complete mode republishes the whole aggregate on every trigger, so the
+    number of triggers per landing is kept at about ``triggers_per_landing``
+    however many files the landing holds.  Returns the output folder;
+    checkpoint and output live under ``work``.
+    """
+    n_files = st.land_for_replay(ticks, f"{work}/landing/{landing_name}")
+    files_per_trigger = max(1, math.ceil(n_files / triggers_per_landing))
     stream = st.replay_stream(spark, f"{work}/landing", ticks.schema, files_per_trigger)
     agg = st.tumbling_counts(st.bucket_stream(stream), width=width)
     query = st.write_stream_complete(agg, f"{work}/out", f"{work}/checkpoint", available_now=True)

@@ -1,0 +1,24 @@
+"""Small tables given inline by the caller, such as a category dimension."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+# The category-to-department pairs of the retail dimension.
+CATEGORY_DEPTS = [
+    ("Books", "Media"),
+    ("Games", "Media"),
+    ("Electronics", "Hardgoods"),
+    ("Grocery", "Consumable"),
+    ("Clothing", "Apparel"),
+]
+
+
+def inline_dimension(
+    spark: SparkSession, rows: Sequence[tuple] = tuple(CATEGORY_DEPTS), columns: Sequence[str] = ("category", "dept")
+) -> DataFrame:
+    """A DataFrame from literal rows; meant for dimensions of a few rows,
+    which later joins broadcast."""
+    return spark.createDataFrame(list(rows), list(columns))

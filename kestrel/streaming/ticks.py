@@ -10,6 +10,7 @@ provider) and enough shuffle partitions, fixed at the first run.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,11 +93,17 @@ def read_stream_result(spark: SparkSession, out_path: str, query: StreamingQuery
     return spark.read.parquet(f"{out_path.rstrip('/')}/batch={latest}").orderBy("window", "value")
 
 
-def land_for_replay(df: DataFrame, path: str, order_col: str = "received_at", files_per_landing: int = 4) -> None:
+def land_for_replay(
+    df: DataFrame, path: str, order_col: str = "received_at", rows_per_file: int = 2_000_000, min_files: int = 4
+) -> int:
     """Write rows as Parquet files for a file-stream source, each file holding
     a contiguous range of ``order_col`` (arrival time), so a source reading a
-    few files per trigger sees rows roughly in arrival order."""
-    df.repartitionByRange(files_per_landing, F.col(order_col)).sortWithinPartitions(order_col).write.mode("errorifexists").parquet(path)
+    few files per trigger sees rows roughly in arrival order.  The file count
+    grows with the rows (about ``rows_per_file`` each); returns it."""
+    rows = df.count()
+    n_files = max(min_files, math.ceil(rows / rows_per_file))
+    df.repartitionByRange(n_files, F.col(order_col)).sortWithinPartitions(order_col).write.mode("errorifexists").parquet(path)
+    return n_files
 
 
 def replay_stream(spark: SparkSession, landing: str, schema, files_per_trigger: int = 1) -> DataFrame:

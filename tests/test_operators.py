@@ -12,6 +12,8 @@ from kestrel.functions.time import utc_date, utc_hour
 from kestrel.operators import relational as rel
 from kestrel.operators import retail, stats
 from kestrel.operators.upsert import ConflictingSourceRows, upsert
+from kestrel.sources import csv_files
+from kestrel.sources.inline import inline_dimension
 
 NAN = float("nan")
 SALES = "order_id long, item_id long, category string, country string, price double, quantity int, ts timestamp"
@@ -227,3 +229,28 @@ def test_materialize_caches_and_counts(spark):
     cached, n = rel.materialize(df)
     assert n == 10 and cached.is_cached
     cached.unpersist()
+
+
+def test_sort_rows_null_placement(spark):
+    df = spark.createDataFrame([(2,), (None,), (1,)], "x int")
+    assert [r.x for r in rel.sort_rows(df, "x").collect()] == [None, 1, 2]
+    assert [r.x for r in rel.sort_rows(df, "x", descending=True).collect()] == [2, 1, None]
+
+
+def test_inline_dimension_and_inferred_csv(spark, scratch):
+    dim = inline_dimension(spark)
+    assert dim.columns == ["category", "dept"] and dim.count() == 5
+    with open(f"{scratch}/w.csv", "w") as fh:
+        fh.write('"citric acid";"quality"\n0.56;6\n')
+    df = csv_files.read_csv_inferred(spark, f"{scratch}/w.csv", sep=";")
+    assert [(f.name, f.dataType.typeName()) for f in df.schema.fields] == [("citric_acid", "double"), ("quality", "integer")]
+    assert tuple(df.first()) == (0.56, 6)
+
+
+def test_query_view_and_sql_summary_agree(spark):
+    rows = [(7, 1, "Books", "US", 60.0, 2, ts(1)), (7, 2, "Books", "US", 55.5, 1, ts(2)), (8, 3, "Games", "CA", 70.0, 1, ts(2))]
+    df = retail.enrich_sales(spark.createDataFrame(rows, SALES))
+    a = sorted(map(tuple, retail.revenue_summary(df).collect()))
+    b = sorted(map(tuple, retail.revenue_summary_sql(df).collect()))
+    assert a == b
+    assert rel.query_view(df, "v_sales", "SELECT count(*) AS n FROM v_sales").first().n == 3

@@ -2,6 +2,7 @@
 double-count, and hourly counts add up from ten-second counts."""
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -59,3 +60,16 @@ def test_hourly_counts_are_sums_of_ten_second_counts(spark):
         F.date_trunc("hour", "window.start").alias("h"), "value", "cnt"
     ).groupBy("h", "value").agg(F.sum("cnt").alias("cnt"))
     assert hourly == {(r.h, r.value): r.cnt for r in ten.collect()}
+
+
+def test_rate_source_counts_every_row(spark):
+    stream = st.tumbling_counts(st.bucket_stream(st.rate_stream(spark, rows_per_second=50)), width="10 seconds")
+    q = stream.writeStream.outputMode("complete").format("memory").queryName("rate_counts").start()
+    try:
+        q.processAllAvailable()
+        time.sleep(2)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    rows = spark.sql("SELECT * FROM rate_counts").collect()
+    assert rows and all(0 <= r.value <= 9 and r.cnt >= 1 for r in rows)
