@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Source batches up to this many rows are broadcast, so the target is only
-# scanned, never shuffled.  Larger batches take one shuffled full outer join.
+# scanned, never shuffled.  Larger batches take a shuffled left join.
 BROADCAST_SOURCE_MAX_ROWS = 2_000_000
 
 _S = "_src_"
@@ -95,6 +95,15 @@ def _upsert_broadcast(target: DataFrame, src: DataFrame, key: str, cols: list[st
 
 
 def _upsert_shuffle(target: DataFrame, src: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """Large batches: a shuffled left join updates the target, and source rows
+    whose key is absent from the target's distinct keys are inserted.
+
+    A left join (not a full outer one) lets adaptive execution split a key
+    whose copies fill a large share of the target; the distinct target keys
+    are partially aggregated before their shuffle, so such copies collapse.
+    """
     s = _renamed(src, cols)
-    joined = target.join(s, target[key] == s[_S + key], "full_outer")
-    return joined.select(*_take_source_when_hit(cols))
+    updated = target.join(s, target[key] == s[_S + key], "left").select(*_take_source_when_hit(cols))
+    target_keys = target.select(key).where(F.col(key).isNotNull()).distinct()
+    inserted = src.join(target_keys, key, "left_anti")
+    return updated.unionByName(inserted)

@@ -102,7 +102,16 @@ def land_for_replay(
     grows with the rows (about ``rows_per_file`` each); returns it."""
     rows = df.count()
     n_files = max(min_files, math.ceil(rows / rows_per_file))
-    df.repartitionByRange(n_files, F.col(order_col)).sortWithinPartitions(order_col).write.mode("errorifexists").parquet(path)
+    # The row id breaks ties, so many rows sharing one arrival time can still
+    # spread over several files; it is stable for a re-run of the same scan.
+    ordered = df.withColumn("_row", F.monotonically_increasing_id())
+    (
+        ordered.repartitionByRange(n_files, F.col(order_col), F.col("_row"))
+        .sortWithinPartitions(order_col, "_row")
+        .drop("_row")
+        .write.mode("errorifexists")
+        .parquet(path)
+    )
     return n_files
 
 

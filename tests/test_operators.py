@@ -254,3 +254,14 @@ def test_query_view_and_sql_summary_agree(spark):
     b = sorted(map(tuple, retail.revenue_summary_sql(df).collect()))
     assert a == b
     assert rel.query_view(df, "v_sales", "SELECT count(*) AS n FROM v_sales").first().n == 3
+
+
+@pytest.mark.parametrize("bound", [1_000_000, 0])
+def test_upsert_with_a_hot_key_of_many_copies(spark, bound):
+    # One key's copies make up a third of the target.
+    target = spark.range(3000).selectExpr("CASE WHEN id < 1000 THEN 7 ELSE id END AS k", "'t' AS v")
+    source = spark.createDataFrame([(7, "new"), (5000, "ins")], KV)
+    out = upsert(target, source, key="k", broadcast_max_rows=bound)
+    counts = {(r.k, r.v): r["count"] for r in out.groupBy("k", "v").count().collect()}
+    assert counts[(7, "new")] == 1000 and counts[(5000, "ins")] == 1 and (7, "t") not in counts
+    assert out.count() == 3001
