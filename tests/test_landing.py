@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.plans import landing
 from kestrel.sources import csv_files
@@ -57,7 +58,8 @@ def test_single_day_reads_only_its_folder(spark):
     one_day = csv_files.read_csv_typed(spark, path).where(F.col("ds") == F.lit(dt.date(2025, 6, 15)))
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ds" in plan
-    read_from = {r[0] for r in spark.read.schema(csv_files.SALES_SCHEMA.add("ds", "date")).option("header", "true")
+    with_ds = T.StructType(list(csv_files.SALES_SCHEMA.fields) + [T.StructField("ds", T.DateType())])
+    read_from = {r[0] for r in spark.read.schema(with_ds).option("header", "true")
                  .csv(path).where(F.col("ds") == F.lit(dt.date(2025, 6, 15))).select(F.col("_metadata.file_path")).distinct().collect()}
     assert read_from and all("ds=2025-06-15" in f for f in read_from)
 
