@@ -76,6 +76,7 @@ def ingest_wine_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def wine_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invalid landed wine lines with file, line number, text and reason."""
     return lt.quarantined_rows(lt.parse_wine_lines(_landed(spark, base_dir)))
 
 
