@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Source batches up to this many rows are broadcast, so the target is only
 # scanned, never shuffled.  Larger batches take a shuffled left join.
-BROADCAST_SOURCE_MAX_ROWS = 2_000_000
+BROADCAST_SOURCE_MAX_ROWS = 1_000_000
 
 _S = "_src_"
 

@@ -4,16 +4,14 @@ Jobs that merge correction batches must fail instead when a batch holds two
 different rows for one item (the odd tables have such a batch).
 """
 
-import importlib
-
 import pytest
 
 from kestrel.operators.upsert import ConflictingSourceRows
 from kestrel.plans import reference_sql, reference_sql_names
+from kestrel.plans.registry import find_query
 from tests.compare import duck, duck_rows, same_bag, spark_rows
 from tests.conftest import data_dir
 
-PLAN_MODULES = ["retail", "landing", "silver", "wine_stats", "models", "ticks", "scalars"]
 MERGING = {"correction_merge_job", "read_current_version", "read_version_as_of", "revenue_change_after_corrections"}
 
 CLASHES = """
@@ -25,14 +23,6 @@ SELECT count(*) FROM (
 """
 
 
-def find_query(name: str):
-    for m in PLAN_MODULES:
-        mod = importlib.import_module(f"kestrel.plans.{m}")
-        if hasattr(mod, name):
-            return getattr(mod, name)
-    raise LookupError(name)
-
-
 def must_fail(con, name: str) -> bool:
     if name in MERGING:
         return con.execute(CLASHES.format(batch="")).fetchall()[0][0] > 0
