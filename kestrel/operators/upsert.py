@@ -74,6 +74,11 @@ def upsert(
     return _upsert_shuffle(target, src, key, cols)
 
 
+def _non_null_keys(src: DataFrame, key: str) -> DataFrame:
+    # The batch is de-duplicated and clash-free here, so its keys are unique.
+    return src.select(key).where(F.col(key).isNotNull())
+
+
 def _renamed(src: DataFrame, cols: list[str]) -> DataFrame:
     return src.select(*[F.col(c).alias(_S + c) for c in cols], F.lit(True).alias(_S + "hit"))
 
@@ -88,7 +93,7 @@ def _upsert_broadcast(target: DataFrame, src: DataFrame, key: str, cols: list[st
     updated = target.join(F.broadcast(s), target[key] == s[_S + key], "left").select(*_take_source_when_hit(cols))
     # Keys of the batch that occur in the target: a scan of the target's key
     # column against the broadcast batch keys, small by construction.
-    batch_keys = src.select(key).where(F.col(key).isNotNull()).distinct()
+    batch_keys = _non_null_keys(src, key)
     matched = target.select(key).join(F.broadcast(batch_keys), key, "left_semi").distinct()
     inserted = src.join(matched, key, "left_anti")
     return updated.unionByName(inserted)
