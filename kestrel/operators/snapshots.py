@@ -13,13 +13,14 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.sources import files
 
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
+_ROWS_MARK = re.compile(r"^_rows=(\d+)$")
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -51,7 +52,11 @@ def write_snapshot(df: DataFrame, path: str) -> int:
     spark = df.sparkSession
     existing = _version_dirs(spark, path)
     version = max(existing) + 1 if existing else 0
-    df.write.mode("errorifexists").parquet(version_path(path, version))
+    # The row count is gathered by the write itself and kept as an empty
+    # marker folder, so the history needs no scan of the data.
+    rows = Observation("snapshot_rows")
+    df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version_path(path, version))
+    files.make_dir(spark, f"{version_path(path, version)}/_rows={int(rows.get['rows'])}")
     return version
 
 
@@ -100,28 +105,48 @@ def read_with_versions(spark: SparkSession, path: str, versions: list[int] | Non
     return out
 
 
+def _recorded_rows(spark: SparkSession, path: str, version: int) -> int | None:
+    for e in files.list_entries(spark, version_path(path, version)):
+        m = _ROWS_MARK.match(e.name)
+        if e.is_dir and m:
+            return int(m.group(1))
+    return None
+
+
 def snapshot_history(spark: SparkSession, path: str) -> DataFrame:
     """One row per readable version, newest first: ``version``, ``row_count``
     and ``written_at``, the time its commit marker was written.
 
-    Row counts come from one aggregation over all versions; an empty version
-    has no rows to count, so the version list comes from the folder names.
+    Row counts come from the markers written with each version; versions
+    written without one are counted in a single aggregation over just those
+    folders.  The version list comes from the folder names, so an empty
+    version is listed with 0 rows.
     """
     versions = committed_versions(spark, path)
+    recorded = {v: _recorded_rows(spark, path, v) for v in versions}
     marks = [
-        (v, dt.datetime.fromtimestamp(files.modified_ms(spark, f"{version_path(path, v)}/{SUCCESS_MARKER}") / 1000, dt.timezone.utc))
+        (
+            v,
+            recorded[v],
+            dt.datetime.fromtimestamp(files.modified_ms(spark, f"{version_path(path, v)}/{SUCCESS_MARKER}") / 1000, dt.timezone.utc),
+        )
         for v in versions
     ]
-    listing = spark.createDataFrame(
-        marks,
-        T.StructType([T.StructField("version", T.IntegerType(), False), T.StructField("written_at", T.TimestampType(), True)]),
+    schema = T.StructType(
+        [
+            T.StructField("version", T.IntegerType(), False),
+            T.StructField("row_count", T.LongType(), True),
+            T.StructField("written_at", T.TimestampType(), True),
+        ]
     )
-    if not versions:
-        return listing.withColumn("row_count", F.lit(0).cast("long")).select("version", "row_count", "written_at")
-    counts = spark.read.option("basePath", path).parquet(*[version_path(path, v) for v in versions])
-    counts = counts.groupBy(F.col("version").cast("int").alias("version")).agg(F.count(F.lit(1)).alias("row_count"))
+    listing = spark.createDataFrame(marks, schema)
+    uncounted = [v for v in versions if recorded[v] is None]
+    if not uncounted:
+        return listing.orderBy(F.col("version").desc())
+    counts = spark.read.option("basePath", path).parquet(*[version_path(path, v) for v in uncounted])
+    counts = counts.groupBy(F.col("version").cast("int").alias("version")).agg(F.count(F.lit(1)).alias("_counted"))
     return (
         listing.join(counts, "version", "left")
-        .select("version", F.coalesce("row_count", F.lit(0).cast("long")).alias("row_count"), "written_at")
+        .select("version", F.coalesce("row_count", "_counted", F.lit(0).cast("long")).alias("row_count"), "written_at")
         .orderBy(F.col("version").desc())
     )

@@ -98,3 +98,11 @@ def test_catalog_refuses_names_it_cannot_hold(spark, scratch):
     spark.createDataFrame([(1, "a")], KV).write.parquet(f"{scratch}/d")
     with pytest.raises(AnalysisException):
         catalog.register_table(spark, f"{scratch}/d", "a b", "kestrel_test_db", database_location=f"{scratch}/db")
+
+
+def test_history_counts_versions_written_without_a_row_marker(spark, scratch):
+    path = f"{scratch}/t"
+    snapshots.write_snapshot(spark.createDataFrame([(1, "a")], KV), path)
+    # A version written by plain Spark, without the row-count marker.
+    spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], KV).write.parquet(f"{path}/version=1")
+    assert [(r.version, r.row_count) for r in snapshots.snapshot_history(spark, path).collect()] == [(1, 3), (0, 1)]
