@@ -114,3 +114,25 @@ def dept_revenue_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     with_dept = rel.lookup_left(premium_na_items(spark, base_dir), dim, on="category")
     summary = retail.revenue_summary(with_dept, by=("country", "dept"))
     return summary.orderBy(F.col("revenue").desc_nulls_last())
+
+
+def order_basket_profile(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Basket sizes over all landed lines: the number of orders, approximate
+    median, 90th and 99th percentile and the maximum of lines per order, and
+    the largest order's share of all lines, to watch standing bulk orders.
+
+    Lines are first counted per order (partially aggregated, so a huge order
+    is one row per task before the shuffle); the percentiles are then a
+    single approximate aggregation over one row per order.
+    """
+    per_order = retail.order_totals(_line_items(spark, base_dir)).select("order_id", "lines")
+    pct = F.percentile_approx("lines", [0.5, 0.9, 0.99], accuracy)
+    return per_order.agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("lines").alias("lines"),
+        pct.getItem(0).alias("p50_lines"),
+        pct.getItem(1).alias("p90_lines"),
+        pct.getItem(2).alias("p99_lines"),
+        F.max("lines").alias("max_lines"),
+        F.try_divide(F.max("lines"), F.sum("lines")).alias("largest_order_share"),
+    )

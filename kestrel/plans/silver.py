@@ -207,3 +207,52 @@ def drop_registered_table(spark: SparkSession, base_dir: str, database: str = "s
     if catalog.table_exists(spark, name):
         raise RuntimeError(f"{name} still resolves after the drop")
     return spark.read.parquet(location)
+
+
+def batch_audit(line_items: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per correction batch, what the merge job does with it.
+
+    ``received_rows`` raw rows; ``passing_rows`` those passing the silver
+    filter; ``distinct_rows`` after dropping exact repeats; ``matched_items``
+    distinct keys already in the table when the batch applies (in version 0
+    or inserted by an earlier batch); ``inserted_rows`` rows added, null keys
+    included.  Computed in one pass over the batches and a join with the
+    distinct keys of version 0, without replaying the merges.
+    """
+    enriched_keys = retail.premium_enriched(line_items).select("item_id").where(F.col("item_id").isNotNull()).distinct()
+    received = corrections.groupBy("batch_id").agg(F.count(F.lit(1)).alias("received_rows"))
+    prepared = prepare_corrections(corrections)
+    passing = prepared.groupBy("batch_id").agg(F.count(F.lit(1)).alias("passing_rows"))
+    distinct_rows = prepared.dropDuplicates()
+    first_seen = (
+        distinct_rows.where(F.col("item_id").isNotNull())
+        .groupBy("item_id")
+        .agg(F.min("batch_id").alias("_first_batch"))
+        .join(enriched_keys.withColumn("_in_table", F.lit(True)), "item_id", "left")
+    )
+    keyed = distinct_rows.join(first_seen, "item_id", "left")
+    matched = F.col("item_id").isNotNull() & (F.col("_in_table").isNotNull() | (F.col("_first_batch") < F.col("batch_id")))
+    per_batch = keyed.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_distinct(F.when(matched, F.col("item_id"))).alias("matched_items"),
+        F.count(F.when(~matched, F.lit(1))).alias("inserted_rows"),
+    )
+    return (
+        received.join(passing, "batch_id", "left")
+        .join(per_batch, "batch_id", "left")
+        .select(
+            "batch_id",
+            "received_rows",
+            F.coalesce("passing_rows", F.lit(0).cast("long")).alias("passing_rows"),
+            F.coalesce("distinct_rows", F.lit(0).cast("long")).alias("distinct_rows"),
+            F.coalesce("matched_items", F.lit(0).cast("long")).alias("matched_items"),
+            F.coalesce("inserted_rows", F.lit(0).cast("long")).alias("inserted_rows"),
+        )
+        .orderBy("batch_id")
+    )
+
+
+def correction_batch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per correction batch: rows received, passing the filter, left after
+    dropping repeats, items matched and rows inserted by the merge."""
+    return batch_audit(read_table(spark, base_dir, "line_items"), read_table(spark, base_dir, "item_corrections"))

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from kestrel.operators import corrections, snapshots
@@ -80,3 +82,23 @@ def test_single_day_equals_daily_rows(spark):
         for r in retail.daily_country_revenue(spark, base).where(F.col("ds") == F.lit(dt.date(2025, 6, 15))).collect()
     }
     assert day == daily
+
+
+def test_batch_audit_follows_the_merge(spark):
+    base = data_dir("sf0.001")
+    audit = {r.batch_id: r for r in silver.correction_batch_audit(spark, base).collect()}
+    hist = {r.version: r.row_count for r in silver.version_history(spark, base).collect()}
+    for b, r in audit.items():
+        assert r.received_rows >= r.passing_rows >= r.distinct_rows == r.matched_items + r.inserted_rows
+        # Matched rows are replaced in place, so each version grows by the inserted rows.
+        assert hist[b] - hist[b - 1] == r.inserted_rows
+
+
+def test_basket_profile_percentiles_by_rank(spark):
+    base = data_dir("sf0.01")
+    lines = np.sort(np.array([r.lines for r in retail.order_totals(spark, base).collect()]))
+    p = retail.order_basket_profile(spark, base).first()
+    assert (p.orders, p.lines, p.max_lines) == (len(lines), int(lines.sum()), int(lines.max()))
+    assert p.largest_order_share == lines.max() / lines.sum()
+    for q, v in ((0.5, p.p50_lines), (0.9, p.p90_lines), (0.99, p.p99_lines)):
+        assert (lines < v).mean() <= q + 1e-3 and (lines <= v).mean() >= q - 1e-3
