@@ -40,20 +40,26 @@ def run_tick_stream(
     width: str = "10 seconds",
     landing_name: str = "all",
     triggers_per_landing: int = 4,
+    rows_per_state_partition: int = 1_000_000,
 ) -> str:
     """Land ``ticks`` under ``<work>/landing/<landing_name>`` and run the
     window-count stream over everything landed so far until it has caught up.
 
     Complete mode republishes the whole aggregate on every trigger, so the
     number of triggers per landing is kept at about ``triggers_per_landing``
-    however many files the landing holds.  Returns the output folder;
-    checkpoint and output live under ``work``.
+    however many files the landing holds.  A new checkpoint gets one state
+    partition per ``rows_per_state_partition`` input rows (input rows bound
+    the state rows).  Returns the output folder; checkpoint and output live
+    under ``work``.
     """
-    n_files = st.land_for_replay(ticks, f"{work}/landing/{landing_name}")
+    rows, n_files = st.land_for_replay(ticks, f"{work}/landing/{landing_name}")
     files_per_trigger = max(1, math.ceil(n_files / triggers_per_landing))
     stream = st.replay_stream(spark, f"{work}/landing", ticks.schema, files_per_trigger)
     agg = st.tumbling_counts(st.bucket_stream(stream), width=width)
-    query = st.write_stream_complete(agg, f"{work}/out", f"{work}/checkpoint", available_now=True)
+    state_partitions = max(1, math.ceil(rows / rows_per_state_partition))
+    query = st.write_stream_complete(
+        agg, f"{work}/out", f"{work}/checkpoint", available_now=True, state_partitions=state_partitions
+    )
     query.awaitTermination()
     return f"{work}/out"
 

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kestrel.sources import files
 
 TICK_COLUMNS = ("timestamp", "value", "received_at")
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def rate_stream(spark: SparkSession, rows_per_second: int = 5) -> DataFrame:
@@ -61,6 +62,7 @@ def write_stream_complete(
     every: str | None = "10 seconds",
     available_now: bool = False,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Publish the whole aggregate on every trigger (complete mode), with
     offsets and state checkpointed at ``checkpoint``.
@@ -70,12 +72,25 @@ def write_stream_complete(
     as the source's per-trigger limit asks, then stops.  The checkpoint is
     never deleted here: restarting with the same folders resumes after the
     last committed trigger.
+
+    ``state_partitions`` sizes the state store (and each published copy) for
+    a new checkpoint; Spark fixes it at the first start and a restart keeps
+    the checkpoint's value.  The session setting is changed only while the
+    query starts, when the stream takes its own copy of the configuration.
     """
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(_publisher(out_path))
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = agg.sparkSession
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
 
 
 def read_stream_result(spark: SparkSession, out_path: str, query: StreamingQuery | None = None) -> DataFrame:
@@ -95,11 +110,11 @@ def read_stream_result(spark: SparkSession, out_path: str, query: StreamingQuery
 
 def land_for_replay(
     df: DataFrame, path: str, order_col: str = "received_at", rows_per_file: int = 2_000_000, min_files: int = 4
-) -> int:
+) -> tuple[int, int]:
     """Write rows as Parquet files for a file-stream source, each file holding
     a contiguous range of ``order_col`` (arrival time), so a source reading a
     few files per trigger sees rows roughly in arrival order.  The file count
-    grows with the rows (about ``rows_per_file`` each); returns it."""
+    grows with the rows (about ``rows_per_file`` each).  Returns (rows, files)."""
     rows = df.count()
     n_files = max(min_files, math.ceil(rows / rows_per_file))
     # The row id breaks ties, so many rows sharing one arrival time can still
@@ -112,7 +127,7 @@ def land_for_replay(
         .write.mode("errorifexists")
         .parquet(path)
     )
-    return n_files
+    return rows, n_files
 
 
 def replay_stream(spark: SparkSession, landing: str, schema, files_per_trigger: int = 1) -> DataFrame:
