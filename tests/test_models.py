@@ -182,3 +182,25 @@ def test_fit_and_metrics_on_exact_data(spark):
     preds = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 4.0)], "y double, prediction double")
     assert reg.evaluate(preds, "y", "rmse") == pytest.approx(0.57735, rel=1e-4)
     assert reg.evaluate(preds, "y", "r2") == pytest.approx(0.5)
+
+
+def test_cv_grid_ridge_rows_match_numpy_folds(spark):
+    base = data_dir("sf0.01")
+    train = models.wine_train_test_split(spark, base).where(F.col("split") == "train").select("sample_id").distinct()
+    rows = (
+        models.wine_model_rows(spark, base)
+        .join(train, "sample_id", "left_semi")
+        .select(*WINE_FEATURES, "quality", fold_index("sample_id", 3, 1234).alias("fold"))
+        .collect()
+    )
+    x = np.array([[r[c] for c in WINE_FEATURES] for r in rows], dtype=float)
+    y = np.array([r.quality for r in rows], dtype=float)
+    fold = np.array([r.fold for r in rows])
+    grid = {(r.reg_param, r.elastic_net_param): r.avg_rmse for r in models.wine_cv_grid(spark, base).collect()}
+    for lam in (0.01, 0.1, 1.0):
+        rmses = []
+        for k in range(3):
+            fit, held = fold != k, fold == k
+            w, b = ridge_closed_form(x[fit], y[fit], lam)
+            rmses.append(np.sqrt(np.mean((x[held] @ w + b - y[held]) ** 2)))
+        assert grid[(lam, 0.0)] == pytest.approx(np.mean(rmses), rel=1e-6)
