@@ -7,7 +7,6 @@ delivers them.  Each report is a single aggregation pass.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kestrel.operators import relational as rel
 from kestrel.operators import stats

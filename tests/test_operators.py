@@ -4,8 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kestrel.functions.price_band import price_band, price_band_pandas, price_band_udf
 from kestrel.functions.time import utc_date, utc_hour
