@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import corrections, retail, snapshots
+from kestrel.operators import relational as rel
 from kestrel.operators.upsert import upsert
 from kestrel.runtime import read_table, shared_work_dir
 from kestrel.sources import catalog, files
@@ -216,21 +217,24 @@ def batch_audit(line_items: DataFrame, corrections: DataFrame) -> DataFrame:
     filter; ``distinct_rows`` after dropping exact repeats; ``matched_items``
     distinct keys already in the table when the batch applies (in version 0
     or inserted by an earlier batch); ``inserted_rows`` rows added, null keys
-    included.  Computed in one pass over the batches and a join with the
-    distinct keys of version 0, without replaying the merges.
+    included.  Computed in one pass over the batches without replaying the
+    merges: the table's key column is only scanned, against the correction
+    keys, broadcast when their count allows.
     """
-    enriched_keys = retail.premium_enriched(line_items).select("item_id").where(F.col("item_id").isNotNull()).distinct()
     received = corrections.groupBy("batch_id").agg(F.count(F.lit(1)).alias("received_rows"))
     prepared = prepare_corrections(corrections)
     passing = prepared.groupBy("batch_id").agg(F.count(F.lit(1)).alias("passing_rows"))
     distinct_rows = prepared.dropDuplicates()
     first_seen = (
-        distinct_rows.where(F.col("item_id").isNotNull())
-        .groupBy("item_id")
-        .agg(F.min("batch_id").alias("_first_batch"))
-        .join(enriched_keys.withColumn("_in_table", F.lit(True)), "item_id", "left")
+        distinct_rows.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.min("batch_id").alias("_first_batch"))
     )
-    keyed = distinct_rows.join(first_seen, "item_id", "left")
+    keys = first_seen.select("item_id")
+    side = F.broadcast(keys) if rel.is_small(keys) else keys
+    in_table = (
+        retail.premium_enriched(line_items).select("item_id").join(side, "item_id", "left_semi").distinct()
+        .withColumn("_in_table", F.lit(True))
+    )
+    keyed = distinct_rows.join(first_seen.join(in_table, "item_id", "left"), "item_id", "left")
     matched = F.col("item_id").isNotNull() & (F.col("_in_table").isNotNull() | (F.col("_first_batch") < F.col("batch_id")))
     per_batch = keyed.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("distinct_rows"),
