@@ -1,7 +1,9 @@
 """Physical plans: filters and columns reach the scan, lookups broadcast,
 exact distinct counts avoid the expand step, top-k skips the global sort."""
 
-from kestrel.plans import retail, wine_stats
+from kestrel.operators import retail as retail_ops
+from kestrel.operators.upsert import upsert
+from kestrel.plans import landing, retail, silver, wine_stats
 from tests.conftest import data_dir
 
 
@@ -39,3 +41,29 @@ def test_latest_items_uses_take_ordered(spark):
 def test_wine_profile_is_one_aggregation(spark):
     p = plan(wine_stats.wine_feature_profile(spark, data_dir("sf0.001")))
     assert p.count("HashAggregate") <= 2 and "SortMergeJoin" not in p
+
+
+def test_sales_ingest_needs_no_shuffle(spark):
+    p = plan(landing.ingest_sales_csv(spark, data_dir("sf0.001")))
+    assert "Exchange" not in p and "EvalPython" not in p
+
+
+def test_landing_report_shuffles_once_by_file(spark):
+    p = plan(landing.landing_quality_report(spark, data_dir("sf0.001")))
+    assert p.count("Exchange hashpartitioning") == 1 and "Join" not in p
+
+
+def test_small_batch_upsert_never_shuffles_the_target(spark):
+    base = data_dir("sf0.01")
+    target = retail_ops.premium_enriched(spark.read.parquet(f"{base}/line_items.parquet"))
+    source = silver.prepare_corrections(spark.read.parquet(f"{base}/item_corrections.parquet").where("batch_id = 1"))
+    assert source.count() > 0
+    p = plan(upsert(target, source.drop("batch_id"), key="item_id"))
+    assert "SortMergeJoin" not in p and "ShuffledHashJoin" not in p
+
+
+def test_revenue_change_is_one_aggregation_without_join(spark):
+    base = data_dir("sf0.001")
+    lines = spark.read.parquet(f"{base}/line_items.parquet")
+    p = plan(silver.revenue_change(lines, lines))
+    assert "Join" not in p and p.count("Exchange hashpartitioning") == 1
