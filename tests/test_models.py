@@ -204,3 +204,9 @@ def test_cv_grid_ridge_rows_match_numpy_folds(spark):
             w, b = ridge_closed_form(x[fit], y[fit], lam)
             rmses.append(np.sqrt(np.mean((x[held] @ w + b - y[held]) ** 2)))
         assert grid[(lam, 0.0)] == pytest.approx(np.mean(rmses), rel=1e-6)
+
+
+def test_standardize_uses_sample_deviation(spark):
+    df = reg.assemble_features(spark.createDataFrame([(1.0,), (2.0,), (3.0,)], "x double"), ["x"])
+    got = sorted(r.scaled[0] for r in reg.standardize(df).collect())
+    assert got == pytest.approx([-1.0, 0.0, 1.0])
