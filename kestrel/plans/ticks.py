@@ -64,18 +64,24 @@ def run_tick_stream(
     return f"{work}/out"
 
 
+def _counts_schema(ticks: DataFrame, width: str):
+    return st.tumbling_counts(st.bucket_stream(ticks), width=width).schema
+
+
 def tick_window_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten-second window counts computed as a stream, read back after it stops."""
     work = shared_work_dir(spark, "tick_stream")
-    out = run_tick_stream(spark, _ticks(spark, base_dir), work, "10 seconds")
-    return st.read_stream_result(spark, out)
+    ticks = _ticks(spark, base_dir)
+    out = run_tick_stream(spark, ticks, work, "10 seconds")
+    return st.read_stream_result(spark, out, schema=_counts_schema(ticks, "10 seconds"))
 
 
 def tick_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-hour window counts computed as a stream; outage hours are absent."""
     work = shared_work_dir(spark, "tick_hourly")
-    out = run_tick_stream(spark, _ticks(spark, base_dir), work, "1 hour")
-    return st.read_stream_result(spark, out)
+    ticks = _ticks(spark, base_dir)
+    out = run_tick_stream(spark, ticks, work, "1 hour")
+    return st.read_stream_result(spark, out, schema=_counts_schema(ticks, "1 hour"))
 
 
 def tick_stream_restart(spark: SparkSession, base_dir: str, cut: str = "2025-06-15T00:00:00+00:00") -> DataFrame:
@@ -86,4 +92,4 @@ def tick_stream_restart(spark: SparkSession, base_dir: str, cut: str = "2025-06-
     cut_ts = F.lit(dt.datetime.fromisoformat(cut)).cast("timestamp")
     run_tick_stream(spark, ticks.where(F.col("received_at") < cut_ts), work, "10 seconds", "before_cut")
     out = run_tick_stream(spark, ticks.where(F.col("received_at") >= cut_ts), work, "10 seconds", "after_cut")
-    return st.read_stream_result(spark, out)
+    return st.read_stream_result(spark, out, schema=_counts_schema(ticks, "10 seconds"))

@@ -93,9 +93,13 @@ def write_stream_complete(
         spark.conf.set(_SHUFFLE_PARTITIONS, previous)
 
 
-def read_stream_result(spark: SparkSession, out_path: str, query: StreamingQuery | None = None) -> DataFrame:
+def read_stream_result(
+    spark: SparkSession, out_path: str, query: StreamingQuery | None = None, schema=None
+) -> DataFrame:
     """Stop ``query`` if active, then read the newest published aggregate as a
-    table, in window order."""
+    table, in window order.  A stream that never triggered (no input yet)
+    published nothing: with ``schema`` given that reads as an empty table,
+    otherwise it is an error."""
     if query is not None and query.isActive:
         query.stop()
     batches = []
@@ -103,6 +107,8 @@ def read_stream_result(spark: SparkSession, out_path: str, query: StreamingQuery
         if e.is_dir and e.name.startswith("batch=") and files.exists(spark, f"{out_path.rstrip('/')}/{e.name}/_SUCCESS"):
             batches.append(int(e.name.split("=", 1)[1]))
     if not batches:
+        if schema is not None:
+            return spark.createDataFrame([], schema)
         raise ValueError(f"no published result under {out_path}")
     latest = max(batches)
     return spark.read.parquet(f"{out_path.rstrip('/')}/batch={latest}").orderBy("window", "value")

@@ -73,3 +73,11 @@ def test_rate_source_counts_every_row(spark):
         q.stop()
     rows = spark.sql("SELECT * FROM rate_counts").collect()
     assert rows and all(0 <= r.value <= 9 and r.cnt >= 1 for r in rows)
+
+
+def test_empty_input_gives_an_empty_result(spark, scratch):
+    empty = spark.createDataFrame([], TICKS)
+    out = ticks.run_tick_stream(spark, empty, scratch, "10 seconds", "none")
+    schema = st.tumbling_counts(st.bucket_stream(empty)).schema
+    result = st.read_stream_result(spark, out, schema=schema)
+    assert result.count() == 0 and result.columns == ["window", "value", "cnt"]
