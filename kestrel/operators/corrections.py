@@ -10,10 +10,13 @@ the same batch again gives the same rows.
 
 All pending batches are prepared, de-duplicated and written once to a
 staging folder partitioned by batch (``<table>/_staged_batches/run-*``), which
-cuts their lineage; each merge then reads only its own partition.  They are
-validated before any is applied: a batch holding two different rows for one
-key fails the run and no version is written.  The staging folder is removed
-when the run ends.
+cuts their lineage; each merge then reads only its own partition.  Staging
+also marks each row that the merge will insert: a null key, or a key absent
+from the table when the run starts and first seen in that batch.  So each
+merge reads the table once, to update it, and never looks keys up in it.
+Batches are validated before any is applied: a batch holding two different
+rows for one key fails the run and no version is written.  The staging
+folder is removed when the run ends.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.operators import snapshots
+from kestrel.operators.relational import is_small
 from kestrel.operators.upsert import ConflictingSourceRows, upsert
 from kestrel.sources import files
 
@@ -48,6 +52,24 @@ def _record(spark: SparkSession, table_path: str, batch_id: int, version: int) -
     files.make_dir(spark, f"{table_path.rstrip('/')}/{APPLIED_DIR}/batch={int(batch_id)}.version={int(version)}")
 
 
+_INSERT = "_insert"
+
+
+def _with_insert_flag(rows: DataFrame, table: DataFrame, key: str, batch_col: str) -> DataFrame:
+    """``rows`` (de-duplicated batches) with a flag for the rows their batch
+    inserts: a null key, or a key absent from ``table`` whose first batch is
+    this one.  The table's key column is only scanned, against the batch keys
+    (broadcast when their count allows)."""
+    first_seen = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(batch_col).alias("_first_batch"))
+    keys = first_seen.select(key)
+    side = F.broadcast(keys) if is_small(keys) else keys
+    in_table = table.select(key).join(side, key, "left_semi").distinct().withColumn("_in_table", F.lit(True))
+    flags = first_seen.join(in_table, key, "left")
+    flagged = rows.join(flags, key, "left")
+    insert = F.col(key).isNull() | (F.col("_in_table").isNull() & (F.col("_first_batch") == F.col(batch_col)))
+    return flagged.select(*rows.columns, insert.alias(_INSERT))
+
+
 def batch_profiles(prepared: DataFrame, key: str, batch_col: str) -> dict[int, tuple[int, int]]:
     """Per batch of de-duplicated rows: (rows, most rows sharing one non-null key), in one job.
 
@@ -89,16 +111,15 @@ def apply_correction_batches(
     if not pending:
         return []
     staging = f"{table_path.rstrip('/')}/_staged_batches/run-{uuid.uuid4().hex[:12]}"
-    (
-        prepare(corrections.where(F.col(batch_col).isin(pending)))
-        .select(batch_col, *columns)
-        .dropDuplicates()
-        .write.mode("errorifexists")
-        .partitionBy(batch_col)
-        .parquet(staging)
-    )
+    rows = prepare(corrections.where(F.col(batch_col).isin(pending))).select(batch_col, *columns).dropDuplicates()
+    _with_insert_flag(rows, snapshots.read_current(spark, table_path, schema), key, batch_col).write.mode(
+        "errorifexists"
+    ).partitionBy(batch_col).parquet(staging)
     try:
-        staged_schema = T.StructType(list(schema.fields) + [T.StructField(batch_col, corrections.schema[batch_col].dataType)])
+        staged_schema = T.StructType(
+            list(schema.fields)
+            + [T.StructField(_INSERT, T.BooleanType()), T.StructField(batch_col, corrections.schema[batch_col].dataType)]
+        )
         staged = spark.read.schema(staged_schema).parquet(staging)
         profiles = batch_profiles(staged, key, batch_col)
         for b in pending:
@@ -110,7 +131,13 @@ def apply_correction_batches(
                 break
             current = snapshots.read_current(spark, table_path, schema)
             batch = staged.where(F.col(batch_col) == F.lit(b)).drop(batch_col)
-            merged = upsert(current, batch, key=key, source_rows=profiles.get(b, (0, 0))[0])
+            merged = upsert(
+                current,
+                batch.drop(_INSERT),
+                key=key,
+                source_rows=profiles.get(b, (0, 0))[0],
+                new_rows=batch.where(F.col(_INSERT)).drop(_INSERT),
+            )
             version = snapshots.write_snapshot(merged, table_path)
             _record(spark, table_path, b, version)
             applied.append(b)

@@ -55,6 +55,7 @@ def upsert(
     key: str = "item_id",
     broadcast_max_rows: int = BROADCAST_SOURCE_MAX_ROWS,
     source_rows: int | None = None,
+    new_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` by ``key``; the result has the target's columns.
 
@@ -62,6 +63,11 @@ def upsert(
     clashes) unless the caller already did both and passes ``source_rows``,
     the row count of its de-duplicated, clash-free batch.  A batch up to
     ``broadcast_max_rows`` rows is broadcast, a larger one shuffled.
+
+    A caller that already knows which source rows are new to the target
+    (null keys and keys the target lacks) passes them as ``new_rows``; the
+    merge then reads the target once, for the update, instead of also
+    looking the batch keys up in it.
     """
     cols = target.columns
     if source_rows is None:
@@ -69,6 +75,11 @@ def upsert(
         rows = check_unique_keys(src, key)
     else:
         src, rows = source.select(*cols), source_rows
+    if new_rows is not None:
+        s = _renamed(src, cols)
+        side = F.broadcast(s) if rows <= broadcast_max_rows else s
+        updated = target.join(side, target[key] == s[_S + key], "left").select(*_take_source_when_hit(cols))
+        return updated.unionByName(new_rows.select(*cols))
     if rows <= broadcast_max_rows:
         return _upsert_broadcast(target, src, key, cols)
     return _upsert_shuffle(target, src, key, cols)

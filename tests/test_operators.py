@@ -263,3 +263,13 @@ def test_upsert_with_a_hot_key_of_many_copies(spark, bound):
     counts = {(r.k, r.v): r["count"] for r in out.groupBy("k", "v").count().collect()}
     assert counts[(7, "new")] == 1000 and counts[(5000, "ins")] == 1 and (7, "t") not in counts
     assert out.count() == 3001
+
+
+@pytest.mark.parametrize("bound", [1000, 0])
+def test_upsert_with_known_new_rows_equals_lookup(spark, bound):
+    target = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "z")], KV)
+    source = spark.createDataFrame([(2, "x"), (3, "c"), (None, "d")], KV)
+    new_rows = source.where("k IS NULL OR k = 3")
+    known = upsert(target, source, key="k", broadcast_max_rows=bound, source_rows=3, new_rows=new_rows)
+    looked_up = upsert(target, source, key="k", broadcast_max_rows=bound)
+    assert sorted(map(repr, known.collect())) == sorted(map(repr, looked_up.collect()))
