@@ -1,6 +1,10 @@
 """Small listings of a folder through the Hadoop FileSystem of the session.
 
-Only names and modification times reach the driver, never file contents.
+PySpark has no public call to list a folder or test for a file, so these
+helpers reach Hadoop's FileSystem through the session's JVM gateway; they use
+the session's Hadoop configuration, so HDFS and object-store paths resolve
+exactly as they do for Spark's own reads and writes.  Only names, flags and
+modification times reach the driver, never file contents.
 """
 
 from __future__ import annotations
