@@ -12,6 +12,7 @@ Only coefficients and metrics reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +21,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -136,9 +138,68 @@ def cross_validate(
     parallelism: int = 2,
     max_iter: int = 100,
 ) -> Tuned:
-    """Score every (regParam, elasticNetParam) pair by mean fold RMSE,
-    refitting the whole pipeline (scaling included) on each fold's training
-    part, then refit the best setting on all rows.
+    """Score every (regParam, elasticNetParam) pair by mean fold RMSE, then
+    refit the best setting (assembly, scaling and regression) on all rows.
+
+    For each fold the assembler and scaler are fitted once on the other folds
+    and their output cached; the settings are then fitted on it,
+    ``parallelism`` at a time, and scored on the held-out fold.  Scaling is
+    thus always learnt from the fitting rows only, as in a whole-pipeline
+    search, with one scaler pass per fold instead of one per setting.  Folds
+    come from ``fold_col``; ties go to the smaller penalty, then the smaller
+    mixing ratio.
+    """
+    grid = [(float(r), float(a)) for r in regs for a in l1_ratios]
+    totals = {g: 0.0 for g in grid}
+    base = train.persist()
+    try:
+        for k in range(folds):
+            fit_part = base.where(F.col(fold_col) != F.lit(k))
+            held = base.where(F.col(fold_col) == F.lit(k))
+            prep = Pipeline(
+                stages=[
+                    assembler(features, "raw_features"),
+                    StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+                ]
+            ).fit(fit_part)
+            fit_scaled = prep.transform(fit_part).select("features", label).persist()
+            held_scaled = prep.transform(held).select("features", label).persist()
+            try:
+
+                def score(setting):
+                    model = regression(label, "features", reg=setting[0], l1_ratio=setting[1], max_iter=max_iter).fit(fit_scaled)
+                    return setting, evaluate(model.transform(held_scaled), label, "rmse")
+
+                with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                    for setting, rmse in pool.map(score, grid):
+                        totals[setting] += rmse
+            finally:
+                fit_scaled.unpersist()
+                held_scaled.unpersist()
+        results = [GridResult(r, a, totals[(r, a)] / folds) for r, a in grid]
+        best = min(results, key=lambda g: (g.avg_rmse, g.reg, g.l1_ratio))
+        model = linear_pipeline(features, label, scale=True, reg=best.reg, l1_ratio=best.l1_ratio, max_iter=max_iter)[0].fit(base)
+    finally:
+        base.unpersist()
+    return Tuned(model, results, best)
+
+
+def cross_validate_pipeline(
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    fold_col: str,
+    folds: int = 3,
+    regs: Sequence[float] = (0.01, 0.1, 1.0),
+    l1_ratios: Sequence[float] = (0.0, 0.5, 1.0),
+    parallelism: int = 2,
+    max_iter: int = 100,
+) -> Tuned:
+    """MLlib's CrossValidator over the whole pipeline: every (regParam,
+    elasticNetParam) pair is scored by mean fold RMSE, refitting assembly,
+    scaling and regression for each pair and fold, then the best setting is
+    refitted on all rows.  Generic but refits the scaler once per pair;
+    ``cross_validate`` gives the same scores with one scaler per fold.
 
     Folds come from ``fold_col`` so they are reproducible; the best setting is
     the lowest mean RMSE, ties going to the smaller penalty, then the smaller

@@ -210,3 +210,13 @@ def test_standardize_uses_sample_deviation(spark):
     df = reg.assemble_features(spark.createDataFrame([(1.0,), (2.0,), (3.0,)], "x double"), ["x"])
     got = sorted(r.scaled[0] for r in reg.standardize(df).collect())
     assert got == pytest.approx([-1.0, 0.0, 1.0])
+
+
+def test_fold_loop_and_crossvalidator_agree(spark):
+    train, _ = models._wine_sides(spark, data_dir("sf0.001"))
+    train = train.withColumn("fold", fold_index("sample_id", 3, 1234))
+    a = reg.cross_validate(train, WINE_FEATURES, "quality", fold_col="fold", regs=(0.01, 1.0), l1_ratios=(0.0, 1.0))
+    b = reg.cross_validate_pipeline(train, WINE_FEATURES, "quality", fold_col="fold", regs=(0.01, 1.0), l1_ratios=(0.0, 1.0))
+    assert [(g.reg, g.l1_ratio) for g in a.grid] == [(g.reg, g.l1_ratio) for g in b.grid]
+    assert [g.avg_rmse for g in a.grid] == pytest.approx([g.avg_rmse for g in b.grid], rel=1e-9)
+    assert (a.best.reg, a.best.l1_ratio) == (b.best.reg, b.best.l1_ratio)
