@@ -39,7 +39,7 @@ def run_tick_stream(
     work: str,
     width: str = "10 seconds",
     landing_name: str = "all",
-    triggers_per_landing: int = 4,
+    triggers_per_landing: int = 2,
     rows_per_state_partition: int = 1_000_000,
 ) -> str:
     """Land ``ticks`` under ``<work>/landing/<landing_name>`` and run the
