@@ -7,7 +7,9 @@ import pytest
 
 from kestrel.functions.price_band import price_band, price_band_pandas, price_band_udf
 from kestrel.functions.time import utc_date, utc_hour
+from kestrel.ml import regression as reg
 from kestrel.operators import relational as rel
+from kestrel.operators import snapshots
 from kestrel.operators import retail, stats
 from kestrel.operators.upsert import ConflictingSourceRows, upsert
 from kestrel.sources import csv_files
@@ -273,3 +275,23 @@ def test_upsert_with_known_new_rows_equals_lookup(spark, bound):
     known = upsert(target, source, key="k", broadcast_max_rows=bound, source_rows=3, new_rows=new_rows)
     looked_up = upsert(target, source, key="k", broadcast_max_rows=bound)
     assert sorted(map(repr, known.collect())) == sorted(map(repr, looked_up.collect()))
+
+
+def test_project_preview_and_read_as_of(spark, scratch):
+    df = spark.createDataFrame([(1, "a", 2.0), (2, "b", 3.0)], "k long, v string, x double")
+    assert rel.project(df, keep=["k", "x"]).columns == ["k", "x"]
+    assert rel.project(df, drop=["v"]).columns == ["k", "x"]
+    assert rel.preview(df, 1).count() == 1
+    snapshots.write_snapshot(df, f"{scratch}/t")
+    snapshots.write_snapshot(df.limit(1), f"{scratch}/t")
+    assert snapshots.read_as_of(spark, f"{scratch}/t").count() == 2
+    assert snapshots.read_as_of(spark, f"{scratch}/t", 1).count() == 1
+
+
+def test_elastic_net_helper_and_metric_aliases(spark):
+    rows = [(float(i), float(2 * i + 1)) for i in range(10)]
+    df = spark.createDataFrame(rows, "x double, y double")
+    model = reg.fit_elastic_net(df, ["x"], "y", reg=0.0, l1_ratio=0.0)
+    preds = reg.predict(model, df)
+    assert reg.evaluate_rmse(preds, "y") == pytest.approx(0.0, abs=1e-9)
+    assert reg.evaluate_r2(preds, "y") == pytest.approx(1.0)
