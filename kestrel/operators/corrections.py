@@ -138,6 +138,9 @@ def apply_correction_batches(
                 source_rows=profiles.get(b, (0, 0))[0],
                 new_rows=batch.where(F.col(_INSERT)).drop(_INSERT),
             )
+            # Fold the inserted rows into the table's existing partitions (no
+            # shuffle), so versions do not gain a file per batch.
+            merged = merged.coalesce(max(1, current.rdd.getNumPartitions()))
             version = snapshots.write_snapshot(merged, table_path)
             _record(spark, table_path, b, version)
             applied.append(b)
