@@ -81,3 +81,18 @@ def test_empty_input_gives_an_empty_result(spark, scratch):
     schema = st.tumbling_counts(st.bucket_stream(empty)).schema
     result = st.read_stream_result(spark, out, schema=schema)
     assert result.count() == 0 and result.columns == ["window", "value", "cnt"]
+
+
+def test_live_processing_time_trigger_publishes_the_whole_aggregate(spark, scratch):
+    agg = st.tumbling_counts(st.bucket_stream(st.rate_stream(spark, rows_per_second=20)), width="10 seconds")
+    q = st.write_stream_complete(agg, f"{scratch}/out", f"{scratch}/chk", every="1 second", state_partitions=2)
+    try:
+        # The rate source never runs dry, so wait for a trigger that read rows.
+        deadline = time.time() + 60
+        while time.time() < deadline and not any(p["numInputRows"] > 0 for p in q.recentProgress):
+            time.sleep(0.5)
+    finally:
+        result = st.read_stream_result(spark, f"{scratch}/out", q)
+    assert not q.isActive
+    rows = result.collect()
+    assert rows and all(0 <= r.value <= 9 and r.cnt >= 1 for r in rows)
