@@ -1,0 +1 @@
+"""Regression on MLlib: feature assembly, scaling, fitting, tuning and metrics."""

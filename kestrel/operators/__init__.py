@@ -1,0 +1,2 @@
+"""DataFrame operators: retail summaries, relational helpers, statistics,
+hash splits, keyed upserts, snapshot versions and correction batches."""

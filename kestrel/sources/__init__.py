@@ -1,0 +1,2 @@
+"""Reading and writing: CSV landing, raw landed-text parsing, catalog
+tables, inline dimensions and small folder listings."""

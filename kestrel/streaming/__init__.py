@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: tick buckets, tumbling-window counts and a
+checkpointed complete-mode sink."""
