@@ -122,7 +122,8 @@ def encode_documents(
 ) -> DataFrame:
     """``docs`` with ``token_ids`` (array of int) for each whole text.
 
-    A column of that name in ``docs`` is replaced.
+    The ids are decoded again at once, and an error is raised if they do not
+    give the text back.  A column ``token_ids`` in ``docs`` is replaced.
     """
     kept = docs.drop("token_ids")
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -130,7 +131,10 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value, pattern)
         for batch in slices(batches, text):
-            ids = [codec.encode(t or "") for t in batch.column(text).to_pylist()]
+            texts = [t or "" for t in batch.column(text).to_pylist()]
+            ids = [codec.encode(t) for t in texts]
+            if any(codec.decode(x) != t.encode() for x, t in zip(ids, texts, strict=True)):
+                raise ValueError("The rank file cannot express every text")
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             flat = np.concatenate([np.asarray(x, np.int32) for x in ids])
             array = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))

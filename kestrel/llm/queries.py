@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from kestrel.llm import (
     byte_bpe,
     decontamination,
+    html_text,
     jaccard_join,
     language_id,
     line_dedup,
+    personal_data,
     quality_rules,
+    secrets,
     toxicity,
 )
 from kestrel.llm.text import written
@@ -101,3 +104,44 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: its number of shingles and the class of similar documents it is in."""
     return jaccard_join.similar_classes(read_table(spark, base_dir, "documents"))
+
+
+def _span_columns(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """doc_id, a count for each of ``kinds``, a digest of their spans, and all spans."""
+
+    def of(kind: str) -> F.Column:
+        return F.filter("spans", lambda span: span["kind"] == kind)
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ","
+        )
+
+    based = F.filter("spans", lambda span: span["kind"].isin(*kinds))
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(based), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: secrets by pattern, and all spans with those the network adds."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    network = secrets.fit(secrets.pattern_findings(docs))
+    return _span_columns(secrets.find_secrets(docs, network), secrets.KINDS)
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: personal data by pattern, and all spans with revealing terms."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_spans(docs, personal_data.revealing_terms(docs))
+    return _span_columns(found, personal_data.KINDS)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per page: its main text and the characters in it."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url", "html")
+    found = html_text.extract_text(pages, html_text.learn_wrappers(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
