@@ -10,8 +10,8 @@ least 0.75.  The join returns the linked classes without listing all pairs:
 3. The *token-group matrix* holds, for each group, the union of its members'
    rarest shingles.  A link needs a minimum of such shingles in common, so the
    matrix bounds what a document can share with any member of a group.
-4. Only groups that reach the bound are opened: their members of fitting length
-   are compared with the document shingle by shingle.
+4. Only groups that reach the bound are opened: blocks of their members are
+   compared with blocks of documents by a product of exact token matrices.
 
 Steps 3 and 4 miss no link, whatever step 2 has grouped.  Shingles that very
 many documents share come last in the order of rarity, so common passages
@@ -47,12 +47,15 @@ from kestrel.llm.text import (
 SHINGLE_WORDS = 5
 #: Documents link when 100 * common >= PERCENT * union.
 PERCENT = 75
-#: Rare shingles that a linked pair must share at least, if it has so many.
-SHARED = 4
+#: A set of n shingles shows SHARED + n / SHARED_PART rare ones more than a link
+#: needs, so that a linked pair has at least as many in common.
+SHARED, SHARED_PART = 4, 12
 BANDS, BAND_HASHES = 10, 2
 #: Bytes of text over which common shingles are counted at a time, how often one
 #: must occur there and in all, and how many are told apart.
 COUNT_BYTES, LOCAL_COUNT, COMMON_COUNT, MAX_COMMON = 8 << 20, 3, 48, 1 << 20
+#: Documents of a group that are compared at once.
+BLOCK_DOCS = 64
 #: Documents whose ids are broadcast to fetch their shingles; more are joined.
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -131,11 +134,11 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rare_shingles(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and shingle for the rarest shingles of each document.
+    """doc_id and shingle for the rarest shingles of each document.
 
-    A set of n shingles gives n - ceil(0.75 n) + SHARED of them.  Linked
-    documents have at least SHARED of these in common, or 75 % of the smaller
-    set if that is less.
+    A set of n shingles gives n - ceil(0.75 n) + k of them, k growing with n as
+    ``SHARED`` says.  Linked documents have at least the smaller k of these in
+    common, or 75 % of the larger set if that is less.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
@@ -150,7 +153,8 @@ def rare_shingles(docs: DataFrame) -> DataFrame:
                 at = np.minimum(np.searchsorted(common, values), len(common) - 1)
                 rank = np.where(common[at] == values, counts[at], 0)
             chosen, sizes = [], np.diff(offsets)
-            taken = np.minimum(sizes, sizes + (-PERCENT * sizes) // 100 + SHARED)
+            spare = sizes + (-PERCENT * sizes) // 100
+            taken = np.minimum(sizes, spare + SHARED + sizes // SHARED_PART)
             for low, size, take in zip(offsets.tolist(), sizes.tolist(), taken.tolist(), strict=False):
                 own = rank[low : low + size]
                 if own.any():
@@ -161,15 +165,12 @@ def rare_shingles(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").cast(pa.int64()).take(pa.array(rows)),
-                    pa.array(sizes[rows]),
                     pa.array(values[np.concatenate(chosen)].view(np.int64)),
                 ],
-                ["doc_id", "n_shingles", "shingle"],
+                ["doc_id", "shingle"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        rare, "doc_id long, n_shingles long, shingle long"
-    )
+    return docs.select("doc_id", "text").mapInArrow(rare, "doc_id long, shingle long")
 
 
 def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,17 +184,22 @@ def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def links_among(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose documents are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def sets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """doc_id and shingles of the documents in ``ids`` (doc_id)."""
+    ids = ids.distinct()
     if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
-    sets = written(
+    return written(
         docs.select("doc_id", "text")
         .join(ids, "doc_id", "left_semi")
         .mapInArrow(_shingle_lists, "doc_id long, shingles array<long>"),
         "shingle-sets",
     )
+
+
+def links_among(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose documents are similar enough."""
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
     common = F.size(F.array_intersect("x", "y")).cast("long")
     union = F.size("x") + F.size("y") - common
     return (
@@ -218,41 +224,117 @@ def _led_pairs(sets: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_across_groups(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of documents from different groups that the matrix cannot rule out."""
-    rare = rare_shingles(docs)
+def _beyond(n: str) -> str:
+    """How many shingles of a set of size ``n`` are not among its rare ones, in SQL."""
+    return f"greatest(0, ceil({PERCENT} * {n} / 100) - {SHARED} - {n} div {SHARED_PART})"
+
+
+def _needed(n: str, m: str) -> str:
+    """Rare shingles that linked sets of sizes ``n`` and ``m`` share at least, in SQL.
+
+    What they have in common is either rare in both or, for one of them, beyond
+    its rare shingles.
+    """
+    common = f"ceil({PERCENT} * ({n} + {m}) / {100 + PERCENT})"
+    return f"{common} - greatest({_beyond(n)}, {_beyond(m)})"
+
+
+def _opened_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """doc_id and ``other`` for each group that may hold a link of the document.
+
+    Of two groups, the documents of the smaller one are held against the larger.
+    """
     own = Window.partitionBy("shingle")
-    repeated = rare.withColumn("n", F.count("*").over(own)).where("n > 1").drop("n")
-    grouped = repeated.join(groups, "doc_id").select(
-        "shingle", "doc_id", "n_shingles", "group_id", "group_size"
-    )
+    repeated = rare_shingles(docs).withColumn("n", F.count("*").over(own)).where("n > 1")
     apart = written(
-        grouped.withColumn("least", F.min("group_id").over(own))
-        .withColumn("most", F.max("group_id").over(own))
-        .where("least <> most")
-        .drop("least", "most"),
+        repeated.select("doc_id", "shingle")
+        .join(groups, "doc_id")
+        .withColumn("first_group", F.min("group_id").over(own))
+        .withColumn("last_group", F.max("group_id").over(own))
+        .where("first_group <> last_group")
+        .drop("first_group", "last_group"),
         "rare-shingles",
     )
     matrix = apart.select(
-        "shingle", F.col("group_id").alias("other"), F.col("group_size").alias("other_size")
+        "shingle",
+        F.col("group_id").alias("other"),
+        F.col("group_size").alias("other_size"),
+        "least_set",
+        "largest_set",
     ).distinct()
-    opened = (
-        apart.join(matrix, "shingle")
+    low = f"greatest(least_set, ceil({PERCENT} * n_shingles / 100))"
+    high = f"least(largest_set, 100 * n_shingles div {PERCENT})"
+    return (
+        apart.drop("least_set", "largest_set")
+        .join(matrix, "shingle")
         .where("struct(group_size, group_id) < struct(other_size, other)")
-        .groupBy("doc_id", "n_shingles", "other")
+        .groupBy("doc_id", "n_shingles", "other", "least_set", "largest_set")
         .agg(F.count("*").alias("shared"))
-        .where(f"shared >= least({SHARED}, ceil({PERCENT} * n_shingles / 100))")
-    )
-    members = groups.join(sets.select("doc_id", "n_shingles"), "doc_id").select(
-        F.col("group_id").alias("other"), F.col("doc_id").alias("b"), F.col("n_shingles").alias("size")
-    )
-    return (
-        opened.join(members, "other")
-        .where(f"100 * least(size, n_shingles) >= {PERCENT} * greatest(size, n_shingles)")
-        .select(F.col("doc_id").alias("a"), "b")
+        .withColumns({"low": F.expr(low), "high": F.expr(high)})
+        .where("low <= high")
+        .where(
+            f"shared >= least({_needed('n_shingles', 'low')}, {_needed('n_shingles', 'high')}) - 1"
+        )
+        .select("doc_id", "other")
     )
 
 
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the documents of two blocks, by one product of their token matrices."""
+
+    def matrix(block: list[dict], tokens: np.ndarray) -> np.ndarray:
+        held = np.zeros((len(block), len(tokens)), np.float32)
+        for row, doc in enumerate(block):
+            values = np.asarray(doc["shingles"], np.int64)
+            at = np.minimum(np.searchsorted(tokens, values), len(tokens) - 1)
+            held[row, at[tokens[at] == values]] = 1
+        return held
+
+    for batch in batches:
+        a, b = [], []
+        for k in range(batch.num_rows):
+            left, right = batch.column("queries")[k].as_py(), batch.column("members")[k].as_py()
+            tokens = np.intersect1d(
+                np.concatenate([doc["shingles"] for doc in left]),
+                np.concatenate([doc["shingles"] for doc in right]),
+            )
+            if not len(tokens):
+                continue
+            common = (matrix(left, tokens) @ matrix(right, tokens).T).astype(np.int64)
+            sizes = [np.array([len(doc["shingles"]) for doc in block]) for block in (left, right)]
+            union = sizes[0][:, None] + sizes[1] - common
+            for i, j in zip(*np.nonzero(100 * common >= PERCENT * union), strict=True):
+                a.append(left[i]["doc_id"])
+                b.append(right[j]["doc_id"])
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _links_across_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links (a, b) between documents of different groups.
+
+    Queries and members meet in blocks of about ``BLOCK_DOCS`` documents, so no
+    row stands for a single pair.
+    """
+    opened = written(_opened_groups(docs, groups), "opened-groups")
+    counts = opened.groupBy("other").agg(F.count("*").alias("n"))
+    members = groups.join(counts, groups["group_id"] == counts["other"], "left_semi")
+    sets = sets_of(opened.select("doc_id").union(members.select("doc_id")), docs)
+
+    def blocks(rows: DataFrame, size: str, name: str) -> DataFrame:
+        block = F.expr(f"pmod(xxhash64(doc_id), ceil({size} / {BLOCK_DOCS}))")
+        return (
+            rows.select("other", "doc_id", block.alias("block"))
+            .join(sets, "doc_id")
+            .groupBy("other", "block")
+            .agg(F.collect_list(F.struct("doc_id", "shingles")).alias(name))
+            .drop("block")
+        )
+
+    queries = blocks(opened.join(counts, "other"), "n", "queries")
+    others = blocks(members.withColumn("other", F.col("group_id")), "group_size", "members")
+    return queries.join(others, "other").drop("other").mapInArrow(_compare_blocks, "a long, b long")
+
+
 def similar_classes(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id reachable by links."""
     docs = docs.where("doc_id is not null").select("doc_id", "text")
@@ -275,15 +357,16 @@ def similar_classes(docs: DataFrame) -> DataFrame:
     leads = written(_led_pairs(sketches.join(sets.select("doc_id"), "doc_id")), "led-pairs")
     links = written(links_among(leads, docs), "similar-pairs")
     found = connected_components(links)
-    groups = (
-        sets.select("doc_id")
-        .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", F.coalesce("component", "doc_id").alias("group_id"))
+    groups = sets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group_id")
+    )
+    sizes = groups.groupBy("group_id").agg(
+        F.count("*").alias("group_size"),
+        F.min("n_shingles").alias("least_set"),
+        F.max("n_shingles").alias("largest_set"),
     )
-    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
     groups = written(groups.join(sizes, "group_id"), "similar-groups")
-    others = written(_pairs_across_groups(docs, sets, groups), "opened-pairs")
-    more = written(links_among(others, docs), "similar-pairs")
+    more = written(_links_across_groups(docs, groups), "similar-pairs")
     if not more.isEmpty():
         found = connected_components(links.union(more))
     return copies.join(found.withColumnRenamed("node", "first_id"), "first_id", "left").select(
