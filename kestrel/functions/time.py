@@ -26,5 +26,8 @@ def utc_hour(ts: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """Calendar date in UTC; null for a null timestamp."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
+    micros = F.unix_micros(_col(ts))
+    # The start of the day is a whole number of days, so rounding loses nothing.
+    start = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    days = F.round(start / F.lit(MICROS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)

@@ -2,11 +2,10 @@
 
 Each batch, in increasing batch id, is filtered and enriched like the table's
 rows, de-duplicated, and upserted by key into the newest version; the merged
-rows become the next version.  After a version commits, an empty marker
-folder ``<table>/_applied_batches/batch=B.version=V`` records it, so a rerun
-after a stop applies only the batches not yet recorded.  A stop between the
-two steps re-applies that batch on rerun, which is harmless because merging
-the same batch again gives the same rows.
+rows become the next version.  Before version V is written, an empty marker
+folder ``<table>/_applied_batches/batch=B.version=V`` names the batch it will
+hold.  The batch counts as applied once V is committed, in the same instant, so
+a rerun after a stop at any point applies each batch exactly once.
 
 All pending batches are prepared, de-duplicated and written once to a
 staging folder partitioned by batch (``<table>/_staged_batches/run-*``), which
@@ -38,14 +37,17 @@ APPLIED_DIR = "_applied_batches"
 _MARK = re.compile(r"^batch=(-?\d+)\.version=(\d+)$")
 
 
+def _marks(spark: SparkSession, table_path: str) -> list[tuple[int, int]]:
+    """Every marked (batch, version), whether or not the version was committed."""
+    entries = files.list_entries(spark, f"{table_path.rstrip('/')}/{APPLIED_DIR}")
+    found = [_MARK.match(e.name) for e in entries if e.is_dir]
+    return [(int(m.group(1)), int(m.group(2))) for m in found if m]
+
+
 def applied_batches(spark: SparkSession, table_path: str) -> dict[int, int]:
-    """Recorded batches of the table, mapped to the version each produced."""
-    out = {}
-    for e in files.list_entries(spark, f"{table_path.rstrip('/')}/{APPLIED_DIR}"):
-        m = _MARK.match(e.name)
-        if e.is_dir and m:
-            out[int(m.group(1))] = int(m.group(2))
-    return out
+    """Applied batches of the table, mapped to the version each produced."""
+    committed = set(snapshots.committed_versions(spark, table_path))
+    return {batch: version for batch, version in _marks(spark, table_path) if version in committed}
 
 
 def _record(spark: SparkSession, table_path: str, batch_id: int, version: int) -> None:
@@ -141,8 +143,11 @@ def apply_correction_batches(
             # Fold the inserted rows into the table's existing partitions (no
             # shuffle), so versions do not gain a file per batch.
             merged = merged.coalesce(max(1, current.rdd.getNumPartitions()))
-            version = snapshots.write_snapshot(merged, table_path)
+            # A number once marked is never used for another batch.
+            marked = max((v for _, v in _marks(spark, table_path)), default=-1)
+            version = max(snapshots.next_version(spark, table_path), marked + 1)
             _record(spark, table_path, b, version)
+            snapshots.write_snapshot(merged, table_path, version)
             applied.append(b)
     finally:
         files.remove_tree(spark, staging)

@@ -7,9 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it has at most this many rows; larger ones
-# take a shuffle join, where adaptive execution can still split skewed keys.
+# A dimension is broadcast only when it has at most this many rows and about as
+# many bytes; larger ones take a shuffle join, where adaptive execution can
+# still split skewed keys.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] | None = None) -> DataFrame:
@@ -50,8 +52,13 @@ def screen(
     above: Mapping[str, float] | None = None,
     below: Mapping[str, float] | None = None,
     by: str = "quality",
+    then: str = "sample_id",
 ) -> DataFrame:
-    """Whole rows inside strict bounds, ordered by ``by`` descending, nulls last."""
+    """Whole rows inside strict bounds, ordered by ``by`` descending, nulls last.
+
+    ``then``, if there is such a column, orders rows equal in ``by``, so that the
+    rows of one frequent value are sorted in several tasks.
+    """
     above = {"citric_acid": 0.5} if above is None else above
     below = {"volatile_acidity": 0.4} if below is None else below
     cond = F.lit(True)
@@ -59,12 +66,22 @@ def screen(
         cond = cond & (F.col(c) > F.lit(float(v)))
     for c, v in below.items():
         cond = cond & (F.col(c) < F.lit(float(v)))
-    return df.where(cond).orderBy(F.col(by).desc_nulls_last())
+    ties = [F.col(then)] if then in df.columns else []
+    return df.where(cond).orderBy(F.col(by).desc_nulls_last(), *ties)
+
 
+def is_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    Both are summed where the rows are; strings count in full, other values as
+    eight bytes.
+    """
+    text = [F.octet_length(c) for c, kind in df.dtypes if kind in ("string", "binary")]
+    size = sum((F.coalesce(n, F.lit(0)) for n in text), F.lit(8 * len(df.columns)))
+    rows, total = df.agg(F.count(F.lit(1)), F.sum(size.cast("long"))).first()
+    return rows <= max_rows and (total or 0) <= max_bytes
 
 
 def lookup_left(
@@ -80,12 +97,6 @@ def lookup_left(
     return fact.join(side, on=on, how="left")
 
 
-def lookup_broadcast(fact: DataFrame, dim: DataFrame, on: str = "category") -> DataFrame:
-    """``lookup_left`` with the dimension always broadcast; for callers that
-    know the dimension is small."""
-    return fact.join(F.broadcast(dim), on=on, how="left")
-
-
 def count_by(df: DataFrame, key: str, name: str = "cnt") -> DataFrame:
     """Row count per value of ``key``, in key order with null first."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name)).orderBy(F.col(key).asc_nulls_first())

@@ -43,15 +43,19 @@ def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/version={int(version)}"
 
 
-def write_snapshot(df: DataFrame, path: str) -> int:
-    """Write ``df`` as the next version of the table at ``path`` and return its number.
+def next_version(spark: SparkSession, path: str) -> int:
+    """The number after the highest version folder present, finished or not, or 0."""
+    return max(_version_dirs(spark, path), default=-1) + 1
 
-    Numbering starts at 0 and continues after the highest version folder
-    present, finished or not, so an abandoned write is never reused or removed.
+
+def write_snapshot(df: DataFrame, path: str, version: int | None = None) -> int:
+    """Write ``df`` as a version of the table at ``path`` and return its number.
+
+    Without ``version`` it takes the next number, so an abandoned write is never
+    reused or removed.
     """
     spark = df.sparkSession
-    existing = _version_dirs(spark, path)
-    version = max(existing) + 1 if existing else 0
+    version = next_version(spark, path) if version is None else version
     # The row count is gathered by the write itself and kept as an empty
     # marker folder, so the history needs no scan of the data.
     rows = Observation("snapshot_rows")
@@ -93,18 +97,6 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType | None = N
     return read_version(spark, path, "latest", schema)
 
 
-def read_with_versions(spark: SparkSession, path: str, versions: list[int] | None = None) -> DataFrame:
-    """Rows of several readable versions with an int ``version`` column."""
-    chosen = committed_versions(spark, path) if versions is None else versions
-    parts = [spark.read.parquet(version_path(path, v)).withColumn("version", F.lit(v)) for v in chosen]
-    if not parts:
-        raise ValueError(f"no readable version under {path}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def _recorded_rows(spark: SparkSession, path: str, version: int) -> int | None:
     for e in files.list_entries(spark, version_path(path, version)):
         m = _ROWS_MARK.match(e.name)

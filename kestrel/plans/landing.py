@@ -15,40 +15,19 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import retail
 from kestrel.runtime import read_table, shared_work_dir
-from kestrel.sources import csv_files, files
+from kestrel.sources import csv_files
 from kestrel.sources import landed_text as lt
 
 
-# Landed folders made in this Spark application, by input folder and the
-# input's modification time, so readers of the raw zone share one landing.
-_LANDED: dict[tuple, str] = {}
-
-
-def _landing_key(spark: SparkSession, base_dir: str) -> tuple:
-    stamp = files.modified_ms(spark, f"{base_dir.rstrip('/')}/line_items.parquet")
-    return (spark.sparkContext.applicationId, base_dir.rstrip("/"), stamp)
-
-
 def land_sales(spark: SparkSession, base_dir: str) -> str:
     """Land every line_items row as headered CSV partitioned by UTC date in a
     fresh folder; returns the folder."""
     path = shared_work_dir(spark, "sales_csv")
     li = read_table(spark, base_dir, "line_items").select(*retail.SALE_COLUMNS)
     csv_files.write_csv_partitioned(li, path, ts="ts", partition_col="ds")
-    _LANDED[_landing_key(spark, base_dir)] = path
     return path
 
 
-def landed_sales_folder(spark: SparkSession, base_dir: str) -> str:
-    """A landed sales folder for the current line_items: one landed earlier in
-    this application from the same input when it is still complete, else a
-    new landing."""
-    path = _LANDED.get(_landing_key(spark, base_dir))
-    if path is not None and files.exists(spark, f"{path}/_SUCCESS"):
-        return path
-    return land_sales(spark, base_dir)
-
-
 def land_and_reload_sales_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land line_items as date-partitioned CSV, then read it back with the
     declared seven-column schema plus ``ds`` from the folder names."""
@@ -64,10 +43,12 @@ def country_revenue_for_day(sales: DataFrame, day: dt.date) -> DataFrame:
     )
 
 
-def single_day_country_revenue(spark: SparkSession, base_dir: str, day: str = "2025-06-15") -> DataFrame:
+def single_day_country_revenue(
+    spark: SparkSession, base_dir: str, day: str = "2025-06-15", landed_path: str | None = None
+) -> DataFrame:
     """Revenue per country for one sale date, reading only that date's folder
-    of the landed sales CSV."""
-    path = landed_sales_folder(spark, base_dir)
+    of the sales CSV at ``landed_path``; without a path the lines are landed first."""
+    path = landed_path or land_sales(spark, base_dir)
     return country_revenue_for_day(csv_files.read_csv_typed(spark, path), dt.date.fromisoformat(day))
 
 

@@ -17,7 +17,7 @@ from kestrel.operators import corrections, retail, snapshots
 from kestrel.operators import relational as rel
 from kestrel.operators.upsert import upsert
 from kestrel.runtime import read_table, shared_work_dir
-from kestrel.sources import catalog, files
+from kestrel.sources import catalog
 
 
 def _enriched(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,10 +30,11 @@ def prepare_corrections(batch: DataFrame) -> DataFrame:
     return retail.enrich_sales(retail.filter_sales(batch)).select("batch_id", *retail.ENRICHED_COLUMNS)
 
 
-def write_version(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the enriched rows as a new version of a snapshot table and return
-    that version's rows with their ``version`` number."""
-    path = shared_work_dir(spark, "silver_sales")
+def write_version(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write the enriched rows as a new version of the snapshot table at
+    ``table_path`` (by default a new one) and return that version's rows with
+    their ``version`` number."""
+    path = table_path or shared_work_dir(spark, "silver_sales")
     v = snapshots.write_snapshot(_enriched(spark, base_dir), path)
     return snapshots.read_version(spark, path, v).select(F.lit(v).cast("int").alias("version"), *retail.ENRICHED_COLUMNS)
 
@@ -62,54 +63,27 @@ def run_correction_merge(spark: SparkSession, base_dir: str, table_path: str | N
     return path
 
 
-# Silver tables built in this Spark application, by input folder and input
-# modification times, so the reports that read the corrected table share one
-# build instead of each merging every batch again.
-_BUILT: dict[tuple, str] = {}
-
-
-def _inputs_key(spark: SparkSession, base_dir: str) -> tuple:
-    stamps = tuple(files.modified_ms(spark, f"{base_dir.rstrip('/')}/{t}.parquet") for t in ("line_items", "item_corrections"))
-    return (spark.sparkContext.applicationId, base_dir.rstrip("/"), stamps)
-
-
-def corrected_silver_table(spark: SparkSession, base_dir: str) -> str:
-    """Folder of a silver table with every correction batch applied.
-
-    A table built earlier in this application from unchanged inputs is
-    reused; the resumable merge still runs on it, applying any batch not yet
-    recorded (none, when nothing changed).
-    """
-    key = _inputs_key(spark, base_dir)
-    path = _BUILT.get(key)
-    if path is not None and snapshots.committed_versions(spark, path):
-        return run_correction_merge(spark, base_dir, path)
-    path = run_correction_merge(spark, base_dir)
-    _BUILT[key] = path
-    return path
-
+def correction_merge_job(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Apply all correction batches to the silver table at ``table_path``, one
+    version each; the final version's rows.  Without a path the table is new."""
+    return snapshots.read_current(spark, run_correction_merge(spark, base_dir, table_path))
 
-def correction_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply all correction batches to a fresh silver table, one version each;
-    the final version's rows."""
-    path = run_correction_merge(spark, base_dir)
-    _BUILT[_inputs_key(spark, base_dir)] = path
-    return snapshots.read_current(spark, path)
 
-
-def version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def version_history(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Versions of the silver table after all corrections, newest first."""
-    return snapshots.snapshot_history(spark, corrected_silver_table(spark, base_dir))
+    return snapshots.snapshot_history(spark, run_correction_merge(spark, base_dir, table_path))
 
 
-def read_version_as_of(spark: SparkSession, base_dir: str, version: int | str = "earliest") -> DataFrame:
+def read_version_as_of(
+    spark: SparkSession, base_dir: str, version: int | str = "earliest", table_path: str | None = None
+) -> DataFrame:
     """The silver table as of an earlier version, by default the earliest."""
-    return snapshots.read_version(spark, corrected_silver_table(spark, base_dir), version)
+    return snapshots.read_version(spark, run_correction_merge(spark, base_dir, table_path), version)
 
 
-def read_current_version(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_current_version(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """The newest version of the silver table after all corrections."""
-    return snapshots.read_current(spark, corrected_silver_table(spark, base_dir))
+    return snapshots.read_current(spark, run_correction_merge(spark, base_dir, table_path))
 
 
 def revenue_change(before: DataFrame, after: DataFrame, by=("country", "category")) -> DataFrame:
@@ -142,9 +116,11 @@ def revenue_change(before: DataFrame, after: DataFrame, by=("country", "category
     )
 
 
-def revenue_change_after_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+def revenue_change_after_corrections(
+    spark: SparkSession, base_dir: str, table_path: str | None = None
+) -> DataFrame:
     """Revenue per country and category in version 0 and in the newest version."""
-    path = corrected_silver_table(spark, base_dir)
+    path = run_correction_merge(spark, base_dir, table_path)
     return revenue_change(snapshots.read_version(spark, path, "earliest"), snapshots.read_current(spark, path))
 
 
@@ -170,20 +146,29 @@ def curate_sales(
     return name, v
 
 
-def sales_curation_job(spark: SparkSession, base_dir: str, database: str = "silver", table: str | None = None) -> DataFrame:
-    """Curate landed lines into the silver table, register it, and return the
-    rows of the version just written, scanned by qualified name."""
-    path = shared_work_dir(spark, "silver_sales")
+def sales_curation_job(
+    spark: SparkSession,
+    base_dir: str,
+    database: str = "silver",
+    table: str | None = None,
+    table_path: str | None = None,
+    catalog_name: str | None = None,
+) -> DataFrame:
+    """Curate landed lines into the silver table at ``table_path``, register it
+    if its name is free, and return the rows of the version just written."""
+    path = table_path or shared_work_dir(spark, "silver_sales")
     table = table or f"sales_enriched_{uuid.uuid4().hex[:8]}"
-    name, _ = curate_sales(spark, read_table(spark, base_dir, "line_items"), path, database, table)
-    return catalog.scan_table(spark, name)
+    lines = read_table(spark, base_dir, "line_items")
+    _, version = curate_sales(spark, lines, path, database, table, catalog_name)
+    return snapshots.read_version(spark, path, version)
 
 
 def register_silver_table(
     spark: SparkSession, base_dir: str, database: str = "silver", table: str | None = None
 ) -> DataFrame:
     """Register a silver snapshot as an external table (twice, to show the
-    second call changes nothing) and scan it by its qualified name."""
+    second call changes nothing) and scan it by its qualified name.  A name that
+    already stands for another folder is an error."""
     path = shared_work_dir(spark, "silver_sales")
     v = snapshots.write_snapshot(_enriched(spark, base_dir), path)
     table = table or f"sales_enriched_{uuid.uuid4().hex[:8]}"
@@ -191,6 +176,8 @@ def register_silver_table(
     db_location = f"{path}/_databases/silver"
     name = catalog.register_table(spark, location, table, database, database_location=db_location)
     catalog.register_table(spark, location, table, database, database_location=db_location)
+    if not catalog.table_location(spark, name).endswith(location.split(":", 1)[-1].lstrip("/")):
+        raise ValueError(f"{name} is already registered over another folder")
     return catalog.scan_table(spark, name)
 
 

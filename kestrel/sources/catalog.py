@@ -57,3 +57,9 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that the table with the qualified ``name`` reads."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+    return rows.first()["data_type"].rstrip("/")

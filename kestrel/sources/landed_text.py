@@ -75,6 +75,10 @@ def _parse_sales(data: DataFrame, *keep: str) -> DataFrame:
     line = F.col("line")
     n_fields = F.size(F.split(F.regexp_replace(line, _QUOTED, ""), ",", -1))
     schema = ", ".join(f"`{f}` string" for f in SALES_FIELDS)
+    # Only lines of the right shape are parsed: the CSV parser aborts on very
+    # wide ones.  As a generated column the parse is not repeated by filters.
+    fitting = F.when(line.rlike(_WELL_FORMED) & (n_fields == len(SALES_FIELDS)), line)
+    fields = F.from_csv(fitting, schema, {"escape": '"', "mode": "PERMISSIVE"})
     parsed = data.select(
         "file_path",
         "line_no",
@@ -82,7 +86,7 @@ def _parse_sales(data: DataFrame, *keep: str) -> DataFrame:
         *keep,
         line.rlike(_WELL_FORMED).alias("_well_formed"),
         n_fields.alias("_n_fields"),
-        F.from_csv(line, schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("_f"),
+        F.explode(F.array(fields)).alias("_f"),
     )
     f = {name: F.col(f"_f.{name}") for name in SALES_FIELDS}
     order_id, order_ok = _typed(f["order_id"], _INTEGER, "bigint")
@@ -189,7 +193,7 @@ def parse_wine_lines(lines: DataFrame, max_broadcast_files: int = 1_000_000) ->
 
     Each file's header (line 1) names its columns, so a file may order them
     differently; names are normalised to underscores and lower case.  A valid
-    data line has exactly as many ';'-separated fields as its header, the
+    data line and its header have exactly twelve ';'-separated fields, the
     eleven measurements empty or decimal numbers with '.' as point (exponents
     allowed) and quality empty or an integer.  Output types never depend on
     the data: eleven doubles and an int.
@@ -243,8 +247,8 @@ def parse_wine_lines(lines: DataFrame, max_broadcast_files: int = 1_000_000) ->
         F.when(F.col("_n_names").isNull(), F.lit("file has no header"))
         .when(F.col("_missing_name"), F.lit("header lacks a wine column"))
         .when(
-            F.col("_n_fields") != F.col("_n_names"),
-            F.concat(F.lit("expected "), F.col("_n_names").cast("string"), F.lit(" fields, found "), F.col("_n_fields").cast("string")),
+            (F.col("_n_fields") != len(wanted)) | (F.col("_n_names") != len(wanted)),
+            F.concat(F.lit(f"expected {len(wanted)} fields, found "), F.greatest("_n_fields", "_n_names").cast("string")),
         )
     )
     for n in wanted:

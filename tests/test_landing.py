@@ -182,3 +182,26 @@ def test_wine_ingest_counts_add_up(spark):
     assert valid.count() + landing.wine_quarantine(spark, base).count() == data
     assert [f.dataType.typeName() for f in valid.schema.fields[2:]] == ["double"] * 11 + ["integer"]
     assert not any(math.isnan(v) for r in valid.collect() for v in r[2:13] if v is not None)
+
+
+def test_very_wide_line_is_quarantined_and_counted(spark):
+    # A line made up for this test: 25,000 commas.
+    path = "raw/sales_csv/ds=2025-06-01/a.csv"
+    rows = [(path, 1, lt.SALES_HEADER), (path, 2, "," * 25_000), (path, 3, "1,2,Books,CA,60,1,2025-06-01T00:00:00Z")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    bad = lt.quarantined_rows(lt.parse_sales_lines(lines)).collect()
+    assert [(r.line_no, r.reason) for r in bad] == [(2, "expected 7 fields, found 25001")]
+    report = lt.sales_landing_report(lines).first()
+    assert (report.data_lines, report.valid_lines, report.quarantined_lines) == (2, 1, 1)
+
+
+def test_sales_lines_are_parsed_once(spark):
+    plan = landing.ingest_sales_csv(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == 1
+
+
+def test_wine_line_of_thirteen_fields_is_quarantined(spark):
+    names = ";".join([*lt.WINE_MEASUREMENTS, lt.WINE_LABEL, "extra"])
+    rows = [("raw/wine/a.csv", 1, names), ("raw/wine/a.csv", 2, ";".join(["1"] * 13))]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    assert lt.quarantined_rows(lt.parse_wine_lines(lines)).first().reason == "expected 12 fields, found 13"

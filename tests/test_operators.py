@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.functions.price_band import price_band, price_band_pandas, price_band_udf
 from kestrel.functions.time import utc_date, utc_hour
@@ -13,7 +14,6 @@ from kestrel.operators import snapshots
 from kestrel.operators import retail, stats
 from kestrel.operators.upsert import ConflictingSourceRows, upsert
 from kestrel.sources import csv_files
-from kestrel.sources.inline import inline_dimension
 
 NAN = float("nan")
 SALES = "order_id long, item_id long, category string, country string, price double, quantity int, ts timestamp"
@@ -68,7 +68,7 @@ def test_clean_measurements_keeps_nan_and_drops_zero_and_null(spark):
 def test_lookup_left_keeps_unmatched_and_null_keys(spark):
     fact = spark.createDataFrame([("Books", 1), ("Garden", 2), (None, 3), (" Books", 4)], "category string, n int")
     dim = spark.createDataFrame([("Books", "Media"), ("Toys", "Hardgoods")], "category string, dept string")
-    for joined in (rel.lookup_left(fact, dim), rel.lookup_left(fact, dim, max_broadcast_rows=0), rel.lookup_broadcast(fact, dim)):
+    for joined in (rel.lookup_left(fact, dim), rel.lookup_left(fact, dim, max_broadcast_rows=0)):
         assert joined.columns == ["category", "n", "dept"]
         assert sorted((r.n, r.dept) for r in joined.collect()) == [(1, "Media"), (2, None), (3, None), (4, None)]
 
@@ -207,18 +207,6 @@ def test_screen_strict_bounds_nan_and_order(spark):
     assert [r.sample_id for r in rel.screen(df).collect()] == [6, 2, 3]
 
 
-def test_generate_sales_cycles_and_ranges(spark):
-    now = dt.datetime(2025, 6, 10, 12, 0)
-    rows = {r.item_id: r for r in retail.generate_sales(spark, 30, now=now).collect()}
-    assert [(rows[i].order_id, rows[i].category, rows[i].country) for i in (0, 9, 10)] == [
-        (0, "Books", "CA"),
-        (0, "Clothing", "UK"),
-        (1, "Books", "DE"),
-    ]
-    assert all(10 <= r.price < 100 and 1 <= r.quantity <= 4 for r in rows.values())
-    assert rows[5].ts == now - dt.timedelta(hours=5)
-
-
 def test_drop_incomplete_projects_and_drops_nan(spark):
     df = spark.createDataFrame([(1, 2.0, 3), (None, 2.0, 3), (1, NAN, 3), (1, 2.0, None)], "quantity int, price double, hour int")
     assert [tuple(r) for r in rel.drop_incomplete(df, ["quantity", "price", "hour"]).collect()] == [(1, 2.0, 3)]
@@ -237,9 +225,7 @@ def test_sort_rows_null_placement(spark):
     assert [r.x for r in rel.sort_rows(df, "x", descending=True).collect()] == [2, 1, None]
 
 
-def test_inline_dimension_and_inferred_csv(spark, scratch):
-    dim = inline_dimension(spark)
-    assert dim.columns == ["category", "dept"] and dim.count() == 5
+def test_inferred_csv(spark, scratch):
     with open(f"{scratch}/w.csv", "w") as fh:
         fh.write('"citric acid";"quality"\n0.56;6\n')
     df = csv_files.read_csv_inferred(spark, f"{scratch}/w.csv", sep=";")
@@ -295,3 +281,13 @@ def test_elastic_net_helper_and_metric_aliases(spark):
     preds = reg.predict(model, df)
     assert reg.evaluate_rmse(preds, "y") == pytest.approx(0.0, abs=1e-9)
     assert reg.evaluate_r2(preds, "y") == pytest.approx(1.0)
+
+
+def test_utc_date_of_an_end_marker(spark):
+    row = spark.range(1).select(utc_date(F.expr("timestamp_micros(253402300799999999)")).alias("d")).first()
+    assert row.d == dt.date(9999, 12, 31)
+
+
+def test_is_small_checks_rows_and_bytes(spark):
+    df = spark.range(100).select(F.lit("x" * 1000).alias("text"))
+    assert rel.is_small(df) and not rel.is_small(df, max_rows=99) and not rel.is_small(df, max_bytes=99_000)

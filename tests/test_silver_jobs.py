@@ -3,7 +3,7 @@
 import datetime as dt
 
 import numpy as np
-
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import corrections, snapshots
@@ -36,6 +36,39 @@ def test_correction_merge_resumes_after_a_stop(spark):
     assert resumed == fresh
 
 
+def test_stop_around_a_version_inserts_null_keys_once(spark, monkeypatch):
+    table = spark.createDataFrame([(1, "a")], "k long, v string")
+    raw = spark.createDataFrame([(1, None, "new"), (2, 1, "b")], "batch_id int, k long, v string")
+    write = snapshots.write_snapshot
+
+    def stops_after(*args):
+        write(*args)
+        raise KeyboardInterrupt
+
+    def stops_before(*args):
+        raise KeyboardInterrupt
+
+    for stops in (stops_after, stops_before):
+        path = shared_work_dir(spark, "stopped")
+        write(table, path)
+        with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+            patched.setattr(snapshots, "write_snapshot", stops)
+            corrections.apply_correction_batches(spark, path, raw, lambda rows: rows, key="k")
+        corrections.apply_correction_batches(spark, path, raw, lambda rows: rows, key="k")
+        rows = snapshots.read_current(spark, path).collect()
+        assert sorted(map(repr, map(tuple, rows))) == ["(1, 'b')", "(None, 'new')"]
+
+
+def test_curation_job_returns_its_own_rows_under_a_used_name(spark):
+    path = shared_work_dir(spark, "silver_again")
+    names = {"database": "kestrel_again", "table": "sales"}
+    silver.sales_curation_job(spark, data_dir("sf0.001"), table_path=path, **names)
+    second = silver.sales_curation_job(spark, data_dir("sf0.01"), table_path=path, **names)
+    assert second.count() == retail.enriched_items(spark, data_dir("sf0.01")).count()
+    with pytest.raises(ValueError, match="another folder"):
+        silver.register_silver_table(spark, data_dir("sf0.001"), **names)
+
+
 def test_upsert_batch_twice_gives_same_rows(spark):
     base = data_dir("sf0.001")
     once = silver.upsert_items(spark, base)
