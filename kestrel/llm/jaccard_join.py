@@ -47,9 +47,8 @@ from kestrel.llm.text import (
 SHINGLE_WORDS = 5
 #: Documents link when 100 * common >= PERCENT * union.
 PERCENT = 75
-#: A set of n shingles shows SHARED + n / SHARED_PART rare ones more than a link
-#: needs, so that a linked pair has at least as many in common.
-SHARED, SHARED_PART = 4, 12
+#: Rare shingles that a linked pair has in common at least, if its sets are large enough.
+SHARED = 4
 BANDS, BAND_HASHES = 10, 2
 #: Bytes of text over which common shingles are counted at a time, how often one
 #: must occur there and in all, and how many are told apart.
@@ -136,9 +135,7 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def rare_shingles(docs: DataFrame) -> DataFrame:
     """doc_id and shingle for the rarest shingles of each document.
 
-    A set of n shingles gives n - ceil(0.75 n) + k of them, k growing with n as
-    ``SHARED`` says.  Linked documents have at least the smaller k of these in
-    common, or 75 % of the larger set if that is less.
+    A set of n shingles gives n - ceil(0.75 n) + ``SHARED`` of them.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
@@ -154,7 +151,7 @@ def rare_shingles(docs: DataFrame) -> DataFrame:
                 rank = np.where(common[at] == values, counts[at], 0)
             chosen, sizes = [], np.diff(offsets)
             spare = sizes + (-PERCENT * sizes) // 100
-            taken = np.minimum(sizes, spare + SHARED + sizes // SHARED_PART)
+            taken = np.minimum(sizes, spare + SHARED)
             for low, size, take in zip(offsets.tolist(), sizes.tolist(), taken.tolist(), strict=False):
                 own = rank[low : low + size]
                 if own.any():
@@ -226,7 +223,7 @@ def _led_pairs(sets: DataFrame) -> DataFrame:
 
 def _beyond(n: str) -> str:
     """How many shingles of a set of size ``n`` are not among its rare ones, in SQL."""
-    return f"greatest(0, ceil({PERCENT} * {n} / 100) - {SHARED} - {n} div {SHARED_PART})"
+    return f"greatest(0, ceil({PERCENT} * {n} / 100) - {SHARED})"
 
 
 def _needed(n: str, m: str) -> str:
