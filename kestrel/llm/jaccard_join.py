@@ -5,13 +5,14 @@ if it has fewer).  Two documents link when their sets' Jaccard similarity is at
 least 0.75.  The join returns the linked classes without listing all pairs:
 
 1. Documents with equal sets collapse into one representative.
-2. Min-hash bands propose a leader for each representative; proposals that
-   prove similar partition the representatives into *groups*.
+2. Min-hash bands propose a leader for each representative.  Proposals that
+   prove linked join into classes, and classes at least half alike into *groups*.
 3. The *token-group matrix* holds, for each group, the union of its members'
    rarest shingles.  A link needs a minimum of such shingles in common, so the
    matrix bounds what a document can share with any member of a group.
-4. Only groups that reach the bound are opened: blocks of their members are
-   compared with blocks of documents by a product of exact token matrices.
+4. Only groups that reach the bound, and a document's own group if it holds
+   several classes, are opened: blocks of their members are compared with blocks
+   of documents by a product of exact token matrices.
 
 Steps 3 and 4 miss no link, whatever step 2 has grouped.  Shingles that very
 many documents share come last in the order of rarity, so common passages
@@ -47,6 +48,9 @@ from kestrel.llm.text import (
 SHINGLE_WORDS = 5
 #: Documents link when 100 * common >= PERCENT * union.
 PERCENT = 75
+#: Classes share a group from this similarity on, so that many variants of one
+#: text, few of them linked, do not each need a group.
+GROUP_PERCENT = 50
 #: Rare shingles that a linked pair has in common at least, if its sets are large enough.
 SHARED = 4
 BANDS, BAND_HASHES = 10, 2
@@ -194,16 +198,16 @@ def sets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def links_among(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose documents are similar enough."""
+def alike_among(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that may share a group, and whether they are linked."""
     sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
     common = F.size(F.array_intersect("x", "y")).cast("long")
     union = F.size("x") + F.size("y") - common
     return (
         pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
         .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-        .where(100 * common >= PERCENT * union)
-        .select("a", "b")
+        .where(100 * common >= GROUP_PERCENT * union)
+        .select("a", "b", (100 * common >= PERCENT * union).alias("linked"))
     )
 
 
@@ -221,6 +225,28 @@ def _led_pairs(sets: DataFrame) -> DataFrame:
     )
 
 
+def _grouped(sets: DataFrame, alike: DataFrame, found: DataFrame) -> DataFrame:
+    """``sets`` with class_id and group_id, the smallest class that theirs is alike to."""
+    classes = written(
+        sets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("class_id")
+        ),
+        "similar-classes",
+    )
+    led = classes.select(F.col("doc_id").alias("a"), "class_id")
+    leaders = classes.select(F.col("doc_id").alias("b"), F.col("class_id").alias("leader"))
+    chosen = (
+        alike.where("not linked")
+        .join(led, "a")
+        .join(leaders, "b")
+        .groupBy("class_id")
+        .agg(F.min("leader").alias("leader"))
+    )
+    return classes.join(chosen, "class_id", "left").select(
+        "doc_id", "n_shingles", "class_id", F.least("class_id", "leader").alias("group_id")
+    )
+
+
 def _beyond(n: str) -> str:
     """How many shingles of a set of size ``n`` are not among its rare ones, in SQL."""
     return f"greatest(0, ceil({PERCENT} * {n} / 100) - {SHARED})"
@@ -245,7 +271,7 @@ def _opened_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
     repeated = rare_shingles(docs).withColumn("n", F.count("*").over(own)).where("n > 1")
     apart = written(
         repeated.select("doc_id", "shingle")
-        .join(groups, "doc_id")
+        .join(groups.drop("class_id", "n_classes"), "doc_id")
         .withColumn("first_group", F.min("group_id").over(own))
         .withColumn("last_group", F.max("group_id").over(own))
         .where("first_group <> last_group")
@@ -307,12 +333,13 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _links_across_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links (a, b) between documents of different groups.
+    """Links (a, b) between documents of different classes, and some within one.
 
     Queries and members meet in blocks of about ``BLOCK_DOCS`` documents, so no
     row stands for a single pair.
     """
-    opened = written(_opened_groups(docs, groups), "opened-groups")
+    own = groups.where("n_classes > 1").select("doc_id", F.col("group_id").alias("other"))
+    opened = written(_opened_groups(docs, groups).union(own), "opened-groups")
     counts = opened.groupBy("other").agg(F.count("*").alias("n"))
     members = groups.join(counts, groups["group_id"] == counts["other"], "left_semi")
     sets = sets_of(opened.select("doc_id").union(members.select("doc_id")), docs)
@@ -352,16 +379,21 @@ def similar_classes(docs: DataFrame) -> DataFrame:
     )
     sets = copies.where("doc_id = first_id and n_shingles > 0").select("doc_id", "n_shingles")
     leads = written(_led_pairs(sketches.join(sets.select("doc_id"), "doc_id")), "led-pairs")
-    links = written(links_among(leads, docs), "similar-pairs")
+    alike = written(alike_among(leads, docs), "similar-pairs")
+    links = alike.where("linked").select("a", "b")
     found = connected_components(links)
-    groups = sets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group_id")
-    )
-    sizes = groups.groupBy("group_id").agg(
-        F.count("*").alias("group_size"),
+    groups = _grouped(sets, alike, found)
+    classes = groups.groupBy("group_id", "class_id").agg(
+        F.count("*").alias("n"),
         F.min("n_shingles").alias("least_set"),
         F.max("n_shingles").alias("largest_set"),
     )
+    sizes = classes.groupBy("group_id").agg(
+        F.sum("n").alias("group_size"),
+        F.count("*").alias("n_classes"),
+        F.min("least_set").alias("least_set"),
+        F.max("largest_set").alias("largest_set"),
+    )
     groups = written(groups.join(sizes, "group_id"), "similar-groups")
     more = written(_links_across_groups(docs, groups), "similar-pairs")
     if not more.isEmpty():
