@@ -302,8 +302,25 @@ def _opened_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def _least_linked(
+    linked: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and column of ``linked``, the smallest id reachable in it."""
+    far = np.iinfo(np.int64).max
+    while True:
+        before = left
+        right = np.minimum(right, np.where(linked, left[:, None], far).min(axis=0))
+        left = np.minimum(left, np.where(linked, right, far).min(axis=1))
+        if np.array_equal(before, left):
+            return left, right
+
+
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between the documents of two blocks, by one product of their token matrices."""
+    """Each document of two blocks with the smallest one it reaches by links there.
+
+    One product of their token matrices finds the links; a row for each document,
+    not for each link, keeps the classes the same.
+    """
 
     def matrix(block: list[dict], tokens: np.ndarray) -> np.ndarray:
         held = np.zeros((len(block), len(tokens)), np.float32)
@@ -326,9 +343,11 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             common = (matrix(left, tokens) @ matrix(right, tokens).T).astype(np.int64)
             sizes = [np.array([len(doc["shingles"]) for doc in block]) for block in (left, right)]
             union = sizes[0][:, None] + sizes[1] - common
-            for i, j in zip(*np.nonzero(100 * common >= PERCENT * union), strict=True):
-                a.append(left[i]["doc_id"])
-                b.append(right[j]["doc_id"])
+            linked = 100 * common >= PERCENT * union
+            ids = [np.array([doc["doc_id"] for doc in block]) for block in (left, right)]
+            for own, least in zip(ids, _least_linked(linked, *ids), strict=True):
+                a.extend(own[own != least].tolist())
+                b.extend(least[own != least].tolist())
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
