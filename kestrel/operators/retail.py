@@ -127,3 +127,60 @@ def adjust_rows(df: DataFrame, n: int = 2, col: str = "quantity", delta: int = 1
     a small correction batch.  Other columns keep their values."""
     first = df.orderBy(F.col(key).asc_nulls_last()).limit(n)
     return first.withColumn(col, (F.col(col) + F.lit(delta)).cast(df.schema[col].dataType))
+
+
+def daily_trend(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Change from the day before and moving average of each country's revenue.
+
+    ``daily`` has one row per ``ds`` and ``country``.  A day without a row counts
+    as revenue 0, except those before the country's first day: the change is
+    null on that day, and the average leaves them out.
+    """
+    own = Window.partitionBy("country")
+    by_day = own.orderBy("_day")
+    age = F.col("_day") - F.min("_day").over(own)
+    before = F.coalesce(F.sum("revenue").over(by_day.rangeBetween(-1, -1)), F.lit(0.0))
+    return daily.withColumn("_day", F.unix_date("ds")).select(
+        "ds",
+        "country",
+        "revenue",
+        F.when(age > 0, F.round(F.col("revenue") - before, 2)).alias("revenue_change"),
+        (F.sum("revenue").over(by_day.rangeBetween(1 - days, 0)) / F.least(age + 1, F.lit(days))).alias(
+            f"revenue_avg_{days}d"
+        ),
+    )
+
+
+def category_affinity(lines: DataFrame) -> DataFrame:
+    """Per pair of categories that an order holds together: the orders holding
+    each and both, and ``lift``, how many times more often than by chance.
+
+    Orders with the same set of categories are counted together first, so pairs
+    are formed once per different set and not once per order.
+    """
+    baskets = (
+        lines.groupBy("order_id")
+        .agg(F.array_sort(F.collect_set("category")).alias("basket"))
+        .groupBy("basket")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    held = baskets.select(F.explode("basket").alias("category"), "orders").groupBy("category").agg(F.sum("orders").alias("n"))
+    both = (
+        baskets.select("orders", "basket", F.posexplode("basket").alias("place", "category_a"))
+        .select("orders", "category_a", F.explode(F.expr("slice(basket, place + 2, size(basket))")).alias("category_b"))
+        .groupBy("category_a", "category_b")
+        .agg(F.sum("orders").alias("orders_both"))
+    )
+    all_orders = baskets.select(F.sum("orders").cast("double")).scalar()
+    return (
+        both.join(held.select(F.col("category").alias("category_a"), F.col("n").alias("orders_a")), "category_a")
+        .join(held.select(F.col("category").alias("category_b"), F.col("n").alias("orders_b")), "category_b")
+        .select(
+            "category_a",
+            "category_b",
+            "orders_a",
+            "orders_b",
+            "orders_both",
+            (F.col("orders_both") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+        )
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -95,3 +95,46 @@ def correlations_with(df: DataFrame, cols: Sequence[str], target: str = "quality
     wide = df.agg(*aggs)
     parts = ", ".join(f"'{c}', `{c}__pairs`, `{c}__corr`" for c in cols)
     return wide.selectExpr(f"stack({len(cols)}, {parts}) AS (column_name, pairs, corr)")
+
+
+def _values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """column_name and value for every present value of ``cols``."""
+    parts = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols)
+    return df.selectExpr(f"stack({len(cols)}, {parts}) AS (column_name, value)").where("value IS NOT NULL AND NOT isnan(value)")
+
+
+def ks_distances(left: DataFrame, right: DataFrame, cols: Sequence[str], ranges: int = 200) -> DataFrame:
+    """column_name and ks_distance, the largest difference between the shares of
+    both tables' present values that are at most x, over all x (the two-sample
+    Kolmogorov-Smirnov statistic).  Columns without values on a side are absent.
+
+    Equal values are counted first.  The running counts are then taken in about
+    ``ranges`` ranges of values per column, each starting from the totals of the
+    ranges below it, so that no task holds a whole column.  The bounds only
+    balance the work: the distance is exact for any of them.
+    """
+    sides = _values(left, cols).withColumn("side", F.lit(0)).union(_values(right, cols).withColumn("side", F.lit(1)))
+    counts = sides.groupBy("column_name", "value").agg(
+        F.count_if(F.col("side") == 0).alias("l"), F.count_if(F.col("side") == 1).alias("r")
+    )
+    shares = [k / ranges for k in range(1, ranges)]
+    bounds = left.sparkSession.createDataFrame(
+        counts.groupBy("column_name").agg(F.percentile_approx("value", shares).alias("bounds")).collect(),
+        "column_name string, bounds array<double>",
+    )
+    placed = counts.join(F.broadcast(bounds), "column_name").select(
+        "column_name", "value", "l", "r", F.size(F.filter("bounds", lambda b: b < F.col("value"))).alias("range")
+    )
+    own = Window.partitionBy("column_name")
+    below = own.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("column_name", "range").agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+    starts = totals.select(
+        "column_name",
+        "range",
+        *(F.coalesce(F.sum(c).over(below), F.lit(0)).alias(f"{c}_below") for c in "lr"),
+        *(F.sum(c).over(own).alias(f"{c}_all") for c in "lr"),
+    ).where("l_all > 0 AND r_all > 0")
+    upto = Window.partitionBy("column_name", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    running = placed.select("column_name", "range", *(F.sum(c).over(upto).alias(c) for c in "lr"))
+    gap = F.abs((F.col("l") + F.col("l_below")) / F.col("l_all") - (F.col("r") + F.col("r_below")) / F.col("r_all"))
+    return running.join(F.broadcast(starts), ["column_name", "range"]).groupBy("column_name").agg(F.max(gap).alias("ks_distance"))

@@ -101,6 +101,14 @@ def daily_country_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return retail.revenue_summary(dated, by=("ds", "country")).select("ds", "country", "orders", "units", "revenue")
 
 
+def daily_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per UTC sale date and country with its change from the day before
+    and its seven-day moving average."""
+    dated = premium_na_items(spark, base_dir).where("ts is not null").withColumn("ds", utc_date("ts"))
+    revenue = F.round(F.coalesce(F.sum(retail.line_revenue()), F.lit(0.0)), 2)
+    return retail.daily_trend(dated.groupBy("ds", "country").agg(revenue.alias("revenue")))
+
+
 def hourly_revenue_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, units and revenue per UTC hour of day, null hour first."""
     summary = retail.revenue_summary(enriched_items(spark, base_dir), by=("hour",))
@@ -136,3 +144,11 @@ def order_basket_profile(spark: SparkSession, base_dir: str, accuracy: int = 100
         F.max("lines").alias("max_lines"),
         F.try_divide(F.max("lines"), F.sum("lines")).alias("largest_order_share"),
     )
+
+
+def category_affinity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which known categories are bought together, compared with chance."""
+    known = read_table(spark, base_dir, "category_depts").select("category").distinct()
+    side = F.broadcast(known) if rel.is_small(known) else known
+    lines = _line_items(spark, base_dir).select("order_id", "category")
+    return retail.category_affinity(lines.join(side, "category", "left_semi"))

@@ -124,6 +124,38 @@ def revenue_change_after_corrections(
     return revenue_change(snapshots.read_version(spark, path, "earliest"), snapshots.read_current(spark, path))
 
 
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each different row that two tables of the same columns hold in different
+    numbers: ``change`` ('removed' or 'added'), ``copies``, then the row.
+
+    Nulls equal each other, and so do NaNs.
+    """
+    signed = before.withColumn("_copies", F.lit(-1)).unionByName(after.withColumn("_copies", F.lit(1)))
+    return (
+        signed.groupBy(*before.columns)
+        .agg(F.sum("_copies").alias("_copies"))
+        .where("_copies <> 0")
+        .select(
+            F.when(F.col("_copies") < 0, "removed").otherwise("added").alias("change"),
+            F.abs("_copies").alias("copies"),
+            *before.columns,
+        )
+    )
+
+
+def silver_version_changes(
+    spark: SparkSession,
+    base_dir: str,
+    from_version: int | str = "earliest",
+    to_version: int | str = "latest",
+    table_path: str | None = None,
+) -> DataFrame:
+    """The rows that differ between two versions of the corrected silver table."""
+    path = run_correction_merge(spark, base_dir, table_path)
+    before, after = (snapshots.read_version(spark, path, v) for v in (from_version, to_version))
+    return row_changes(before.select(*retail.ENRICHED_COLUMNS), after.select(*retail.ENRICHED_COLUMNS))
+
+
 def curate_sales(
     spark: SparkSession,
     line_items: DataFrame,

@@ -7,9 +7,11 @@ delivers them.  Each report is a single aggregation pass.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.operators import relational as rel
 from kestrel.operators import stats
+from kestrel.plans.landing import ingest_wine_csv
 from kestrel.runtime import read_table
 
 # The eleven measurements in table order; quality is the label.
@@ -72,3 +74,24 @@ def wine_feature_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def wine_feature_quality_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Correlation of each measurement with quality, with the pair count."""
     return stats.correlations_with(_wine(spark, base_dir), WINE_FEATURES, WINE_LABEL)
+
+
+def drift(samples: DataFrame, landed: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+    """Per column: the present values and their mean on both sides, and the
+    largest distance between the two distributions."""
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        profile = stats.column_profile(df, cols)
+        return profile.select("column_name", F.col("present").alias(f"{name}_values"), F.col("mean").alias(f"{name}_mean"))
+
+    return (
+        side(samples, "sample")
+        .join(side(landed, "landed"), "column_name")
+        .join(stats.ks_distances(samples, landed, cols), "column_name", "left")
+        .select("column_name", "sample_values", "landed_values", "sample_mean", "landed_mean", "ks_distance")
+    )
+
+
+def wine_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far newly landed measurements have drifted from the existing samples."""
+    return drift(_wine(spark, base_dir), ingest_wine_csv(spark, base_dir), WINE_FEATURES + (WINE_LABEL,))

@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kestrel.sources import files
 
@@ -82,9 +82,12 @@ def write_stream_complete(
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
+    return _start(agg.sparkSession, writer, state_partitions)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
     if state_partitions is None:
         return writer.start()
-    spark = agg.sparkSession
     previous = spark.conf.get(_SHUFFLE_PARTITIONS)
     spark.conf.set(_SHUFFLE_PARTITIONS, str(int(state_partitions)))
     try:
@@ -93,6 +96,36 @@ def write_stream_complete(
         spark.conf.set(_SHUFFLE_PARTITIONS, previous)
 
 
+def slot_sums(ticks: DataFrame, slot: str = "10 seconds") -> DataFrame:
+    """Number of ticks and sum of their buckets per epoch-aligned slot."""
+    return ticks.groupBy(F.window("timestamp", slot).getField("start").alias("slot")).agg(
+        F.count(F.lit(1)).alias("ticks"), F.sum(bucket("value")).alias("value_sum")
+    )
+
+
+def write_slot_sums(stream: DataFrame, out_path: str, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+    """Publish what each trigger adds to the slot sums, every tick counted once.
+
+    Repeats of a (timestamp, value) are dropped however late they come, so the
+    state holds every tick seen.  A trigger writes only its own additions, to the
+    folder of its batch id; ``moving_sums`` adds them up.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        slot_sums(batch).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch={int(batch_id)}")
+
+    once = stream.select("timestamp", "value").dropDuplicates(["timestamp", "value"])
+    writer = once.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return _start(stream.sparkSession, writer.trigger(availableNow=True), state_partitions)
+
+
+def moving_sums(slots: DataFrame, width: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
+    """Ticks and bucket sums per sliding window, from sums of slots ``slide`` wide."""
+    return slots.groupBy(F.window("slot", width, slide).alias("window")).agg(
+        F.sum("ticks").alias("ticks"), F.sum("value_sum").alias("value_sum")
+    )
+
+
 def read_stream_result(
     spark: SparkSession, out_path: str, query: StreamingQuery | None = None, schema=None
 ) -> DataFrame:
@@ -120,9 +153,12 @@ def land_for_replay(
     """Write rows as Parquet files for a file-stream source, each file holding
     a contiguous range of ``order_col`` (arrival time), so a source reading a
     few files per trigger sees rows roughly in arrival order.  The file count
-    grows with the rows (about ``rows_per_file`` each).  Returns (rows, files)."""
+    grows with the rows (about ``rows_per_file`` each).  A folder landed in full by
+    an earlier run is left as it is.  Returns (rows, files)."""
     rows = df.count()
     n_files = max(min_files, math.ceil(rows / rows_per_file))
+    if files.exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return rows, n_files
     # The row id breaks ties, so many rows sharing one arrival time can still
     # spread over several files; it is stable for a re-run of the same scan.
     ordered = df.withColumn("_row", F.monotonically_increasing_id())

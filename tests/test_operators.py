@@ -291,3 +291,36 @@ def test_utc_date_of_an_end_marker(spark):
 def test_is_small_checks_rows_and_bytes(spark):
     df = spark.range(100).select(F.lit("x" * 1000).alias("text"))
     assert rel.is_small(df) and not rel.is_small(df, max_rows=99) and not rel.is_small(df, max_bytes=99_000)
+
+
+def test_drift_equals_a_plain_computation(spark):
+    import numpy as np
+
+    from kestrel.plans.wine_stats import drift
+
+    rng = np.random.default_rng(7)
+    left = [float(v) for v in rng.normal(0, 1, 700).round(2)] + [None, float("nan")]
+    right = [float(v) for v in rng.normal(0.4, 1, 300).round(2)]
+    schema = "a double, b int"
+    one = spark.createDataFrame([(v, 1) for v in left], schema)
+    two = spark.createDataFrame([(v, None) for v in right], schema)
+    got = {r.column_name: r for r in drift(one, two, ("a", "b")).collect()}
+    x = np.array(left[:700])
+    every = np.union1d(x, right)
+    gaps = [abs((x <= v).mean() - (np.array(right) <= v).mean()) for v in every]
+    assert abs(got["a"].ks_distance - max(gaps)) < 1e-12
+    assert (got["a"].sample_values, got["a"].landed_values) == (700, 300)
+    assert (got["b"].landed_values, got["b"].landed_mean, got["b"].ks_distance) == (0, None, None)
+    twice = {r.column_name: r for r in drift(one, two.union(two), ("a", "b")).collect()}
+    assert abs(twice["a"].ks_distance - got["a"].ks_distance) < 1e-12
+
+
+def test_row_changes_compares_bags(spark):
+    from kestrel.plans.silver import row_changes
+
+    nan = float("nan")
+    before = spark.createDataFrame([(1, nan), (1, nan), (2, None), (3, 1.0)], "k int, v double")
+    after = spark.createDataFrame([(1, nan), (2, None), (3, 2.0), (3, 2.0)], "k int, v double")
+    got = {(r.change, r.copies, r.k, str(r.v)) for r in row_changes(before, after).collect()}
+    assert got == {("removed", 1, 1, "nan"), ("removed", 1, 3, "1.0"), ("added", 2, 3, "2.0")}
+    assert row_changes(before, before).isEmpty()

@@ -12,7 +12,7 @@ from kestrel.plans.registry import find_query
 from tests.compare import duck, duck_rows, same_bag, spark_rows
 from tests.conftest import data_dir
 
-MERGING = {"correction_merge_job", "read_current_version", "read_version_as_of", "revenue_change_after_corrections"}
+MERGING = {"correction_merge_job", "read_current_version", "read_version_as_of", "revenue_change_after_corrections", "silver_version_changes"}
 
 CLASHES = """
 SELECT count(*) FROM (

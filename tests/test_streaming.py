@@ -96,3 +96,25 @@ def test_live_processing_time_trigger_publishes_the_whole_aggregate(spark, scrat
     assert not q.isActive
     rows = result.collect()
     assert rows and all(0 <= r.value <= 9 and r.cnt >= 1 for r in rows)
+
+
+def test_moving_sums_count_a_late_copy_once_across_restarts(spark, scratch):
+    first = spark.createDataFrame([(at(0), 3, at(0)), (at(12), -14, at(12)), (at(0), 3, at(15))], TICKS)
+    late = spark.createDataFrame([(at(0), 3, at(90000)), (at(12), 5, at(90000))], TICKS)
+    ticks.run_moving_sums(spark, first, scratch, "one")
+    sums = ticks.run_moving_sums(spark, late, scratch, "two")
+    got = {r.window.start: (r.ticks, r.value_sum) for r in sums.collect()}
+    early, both, last = (1, 3), (3, 4), (2, 1)
+    assert got == {at(-50): early, **{at(s): both for s in (-40, -30, -20, -10, 0)}, at(10): last}
+
+
+def test_rerun_at_the_same_path_counts_nothing_twice(spark, scratch):
+    base = data_dir("sf0.001")
+    once = bag(ticks.tick_hourly_counts(spark, base, scratch))
+    assert once and bag(ticks.tick_hourly_counts(spark, base, scratch)) == once
+
+
+def test_state_follows_the_time_span_and_not_the_ticks(spark):
+    df = spark.createDataFrame([(at(0), 1, at(0)), (at(59), 2, at(59))], TICKS)
+    assert ticks._state_rows(df, 10**12, "10 seconds") == 7 * ticks.BUCKETS
+    assert ticks._state_rows(df, 2, "10 seconds") == 2
