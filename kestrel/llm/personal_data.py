@@ -1,12 +1,16 @@
 """Find and remove personal data, and the terms that give it away.
 
 E-mail and IP addresses, card numbers (Luhn-checked) and phone numbers are
-found by fixed patterns.  What is found is an *entity*.  A word near an entity
-reveals it if most documents that hold the word hold the entity too: over the
-whole corpus Spark counts the documents in which a word stands near an entity
-and the documents that hold the word at all, and the share of the two is the
-word's disclosure.  Words from ``MIN_TOGETHER`` documents and a disclosure of
-``MIN_DISCLOSURE`` on are spans of the kind ``term``, wherever they occur.
+found by fixed patterns.  What is found is an *entity*.  A word reveals an entity
+if nearly all documents that hold the word hold the entity too.  Its disclosure is
+``together / (holders + doubt)``: the documents with both, of those with the word.
+The doubt is ``DOUBT`` for each word that lies between the two on average, divided
+by the information in the entity (1 if one document holds it, 0 if all do).  So a
+name beside an address is judged by a single document, a word further away needs
+more of them, and an address in every footer is given away by nothing.  Words with
+a disclosure of ``MIN_DISCLOSURE`` are spans of the kind ``term``, wherever they
+occur.  A word under ``TERM_BYTES`` must have a capital near some entity, as names
+do; in a small corpus a rare "at" would pass for one.
 
 The words are broadcast ``TERMS_AT_ONCE`` at a time; more are found in further
 scans of the documents.  Null and empty texts have no spans.
@@ -17,6 +21,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +41,15 @@ from kestrel.llm.text import (
 )
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words on either side of an entity that may reveal it, and their least length in bytes.
-NEAR_WORDS, TERM_BYTES = 5, 5
-MIN_TOGETHER, MIN_DISCLOSURE = 5, 0.9
+#: Shorter words, in bytes, count only if written with a capital.
+TERM_BYTES = 5
+#: Documents without the entity that a word of distance is worth.
+DOUBT = 0.02
+MIN_DISCLOSURE = 0.9
 TERMS_AT_ONCE = 1_000_000
 SIEVE_BITS = 20
+#: Entities are counted in so many buckets, which bounds the memory for their counts.
+ENTITY_BITS = 22
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -110,29 +119,67 @@ class _Words:
         self.starts, self.ends = before[starts] - base, before[ends] - base
 
 
-def _near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """entity and term for each long word near an entity, once for each text."""
+def _code(entity: str) -> int:
+    """A 64-bit hash of ``entity``, the same on every machine."""
+    digest = blake2b(entity.encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
+def _entity_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bucket of each different entity of each text."""
     for batch in slices(batches):
-        words, entity, term = None, [], []
-        for row, text in enumerate(batch.column("text").to_pylist()):
-            spans = entities(text or "")
-            if not spans:
-                continue
-            words = words or _Words(batch.column("text"))
-            own = slice(words.firsts[row], words.firsts[row + 1])
-            pairs = set()
-            for _, start, end in spans:
-                low = int(np.searchsorted(words.ends[own], start, side="right"))
-                high = int(np.searchsorted(words.starts[own], end))
-                for k in (*range(max(0, low - NEAR_WORDS), low), *range(high, high + NEAR_WORDS)):
-                    at = own.start + k
-                    if at < own.stop and words.long[at]:
-                        pairs.add((text[start:end], int(words.hashes[at])))
-            entity += [e for e, _ in pairs]
-            term += [t for _, t in pairs]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(entity, pa.string()), pa.array(term, pa.int64())], ["entity", "term"]
-        )
+        buckets = []
+        for text in batch.column("text").to_pylist():
+            codes = {_code(text[start:end]) for _, start, end in entities(text or "")}
+            buckets += [code & ((1 << ENTITY_BITS) - 1) for code in codes]
+        yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64())], ["bucket"])
+
+
+def _doubts_and_reach(
+    buckets: np.ndarray, holders: np.ndarray, size: int, min_disclosure: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each bucket: doubt for a word of distance, and the distance from which no word can reveal.
+
+    In k documents a word reveals with a total doubt of k (1 / min_disclosure - 1) at
+    most, so in none of them it is further away than k times that allows.
+    """
+    counts = np.ones(1 << ENTITY_BITS)
+    counts[buckets] = holders
+    information = np.log((size + 1) / np.minimum(counts, size)) / np.log(size + 1)
+    doubts = DOUBT / information
+    reach = counts**2 * (1 / min_disclosure - 1) / doubts
+    return doubts.astype(np.float32), np.minimum(reach + 1e-6, 1 << 30).astype(np.int32)
+
+
+def _words_around(text: str, words: _Words, row: int, reach: np.ndarray) -> Iterator[tuple]:
+    """For each entity of a text: its code, and the words in reach with distance and name-likeness."""
+    own = slice(words.firsts[row], words.firsts[row + 1])
+    hashes, starts, ends = words.hashes[own], words.starts[own], words.ends[own]
+    free = np.ones(len(hashes), bool)
+    places: dict[int, list[tuple[int, int]]] = {}
+    for _, start, end in entities(text):
+        low = int(np.searchsorted(ends, start, side="right"))
+        high = int(np.searchsorted(starts, end))
+        free[low:high] = False
+        places.setdefault(_code(text[start:end]), []).append((low, high))
+    for code, bounds in places.items():
+        limit = int(reach[code & ((1 << ENTITY_BITS) - 1)])
+        at, away = [], []
+        for low, high in bounds:
+            before = np.arange(max(0, low - limit), low)
+            after = np.arange(high, min(len(hashes), high + limit))
+            at += [before, after]
+            away += [low - before, after - high + 1]
+        at, away = np.concatenate(at), np.concatenate(away)
+        at, away = at[free[at]], away[free[at]]
+        if not len(at):
+            continue
+        order = np.lexsort((away, hashes[at]))
+        at, away = at[order], away[order]
+        first = np.flatnonzero(np.diff(hashes[at], prepend=~hashes[at[0]]))
+        capital = np.array([text[start].isupper() for start in starts[at].tolist()])
+        named = np.logical_or.reduceat(words.long[own][at] | capital, first)
+        yield code, hashes[at[first]], away[first], named
 
 
 def _sieve(terms: np.ndarray) -> np.ndarray:
@@ -145,16 +192,42 @@ def _bucket(terms: np.ndarray) -> np.ndarray:
     return terms & ((1 << SIEVE_BITS) - 1)
 
 
-def revealing_terms(
-    docs: DataFrame, min_together: int = MIN_TOGETHER, min_disclosure: float = MIN_DISCLOSURE
-) -> DataFrame:
+def revealing_terms(docs: DataFrame, min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
     """term (hash) of each word that reveals some entity of ``docs``."""
     texts = docs.select("text")
+    held = texts.mapInArrow(_entity_buckets, "bucket long").groupBy("bucket").count().toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        _doubts_and_reach(
+            held["bucket"].to_numpy(np.int64), held["count"].to_numpy(), max(1, docs.count()), min_disclosure
+        )
+    )
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doubts, reach = shared.value
+        for batch in slices(batches):
+            words, found = None, []
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                if not entities(text or ""):
+                    continue
+                words = words or _Words(batch.column("text"))
+                for code, terms, away, named in _words_around(text, words, row, reach):
+                    doubt = away * float(doubts[code & ((1 << ENTITY_BITS) - 1)])
+                    found.append((np.full(len(terms), code), terms, doubt, named))
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(part)) for part in zip(*found, strict=True)],
+                    ["entity", "term", "doubt", "named"],
+                )
+
+    most = F.count("*") / F.lit(min_disclosure) - F.avg("doubt")
     together = written(
-        texts.mapInArrow(_near_terms, "entity string, term long")
+        texts.mapInArrow(near, "entity long, term long, doubt double, named boolean")
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= min_together),
+        .agg(most.alias("most"), F.max("named").alias("named"))
+        .groupBy("term")
+        .agg(F.max("most").alias("most"), F.max("named").alias("named"))
+        .where("named and most >= 1")
+        .select("term", "most"),
         "near-terms",
     )
     bucket = F.col("term").bitwiseAND((1 << SIEVE_BITS) - 1)
@@ -165,17 +238,12 @@ def revealing_terms(
         for batch in slices(batches):
             words = _Words(batch.column("text"))
             row = np.repeat(np.arange(batch.num_rows), np.diff(words.firsts))
-            held = words.long & sieve.value[_bucket(words.hashes)]
+            held = sieve.value[_bucket(words.hashes)]
             pairs = np.unique(np.stack([row[held], words.hashes[held]]), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[1])], ["term"])
 
     holders = texts.mapInArrow(holding, "term long").groupBy("term").agg(F.count("*").alias("n"))
-    return (
-        together.join(holders, "term")
-        .where(F.col("together") >= min_disclosure * F.col("n"))
-        .select("term")
-        .distinct()
-    )
+    return together.join(holders, "term").where("n <= most + 1e-9").select("term")
 
 
 def find_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -205,8 +273,9 @@ def find_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
                     spans = [entities(text or "") for text in batch.column("text").to_pylist()]
                 if len(known):
                     words = _Words(batch.column("text"))
-                    at = np.flatnonzero(words.long & sieve[_bucket(words.hashes)])
-                    at = at[np.isin(words.hashes[at], known)]
+                    at = np.flatnonzero(sieve[_bucket(words.hashes)])
+                    place = np.searchsorted(known, words.hashes[at])
+                    at = at[known[np.minimum(place, len(known) - 1)] == words.hashes[at]]
                     rows = np.searchsorted(words.firsts, at, side="right") - 1
                     places = zip(rows.tolist(), words.starts[at].tolist(), words.ends[at].tolist())
                     for row, start, end in places:
