@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,9 @@ ASSIGN = re.compile(
     re.ASCII,
 )
 ACCESS = re.compile("AKIA[A-Z0-9]+")
+DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Characters of keys; those that patterns find may all be of one kind.
+ALPHABETS = (DIGITS + LOWER, DIGITS + UPPER, DIGITS + LOWER + UPPER)
 KEY_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SPANS = "spans array<struct<kind:string,first:int,last:int>>"
 SPAN_TYPE = pa.list_(
@@ -89,6 +93,11 @@ def pattern_spans(texts: pa.Array) -> list[list[Span]]:
     return found
 
 
+def _is_mixed(run: str) -> bool:
+    """Whether ``run`` has letters and digits, as keys do and ordinary words and numbers do not."""
+    return any(c.isdigit() for c in run) and any(c.isalpha() for c in run)
+
+
 def candidates(texts: pa.Array, taken: list[list[Span]]) -> list[list[tuple[int, int]]]:
     """Runs of key characters with letters and digits that overlap no span of ``taken``."""
     found = []
@@ -98,7 +107,7 @@ def candidates(texts: pa.Array, taken: list[list[Span]]) -> list[list[tuple[int,
         mixed = [
             ("", start, end)
             for start, end in runs
-            if any(c.isdigit() for c in text[start:end]) and any(c.isalpha() for c in text[start:end])
+            if _is_mixed(text[start:end])
         ]
         found.append([(start, end) for _, start, end in apart_from(mixed, spans)])
     return found
@@ -114,6 +123,20 @@ def window(text: str, start: int) -> np.ndarray:
     return codes
 
 
+def unnamed_window(text: str, start: int, value: int, end: int) -> np.ndarray:
+    """The window of ``value`` as if its name and quotes, from ``start`` on, were not there."""
+    before = text[max(0, start - BEFORE) : start]
+    after = text[end : end + SHOWN + 1]
+    return window(before + text[value:end] + (after[1:] if after[:1] in ("'", '"') else after), len(before))
+
+
+def redrawn(text: str, start: int, end: int) -> Iterator[str]:
+    """``text`` with other random characters from ``start`` to ``end``, once for each alphabet of keys."""
+    rng = np.random.default_rng(crc32(text[start:end].encode()))
+    for alphabet in ALPHABETS:
+        yield text[:start] + "".join(rng.choice(list(alphabet), end - start)) + text[end:]
+
+
 @dataclass
 class Network:
     """Embedding, one convolution, the maximum over places, and a logistic output."""
@@ -219,8 +242,11 @@ def _calibrate(network: Network, codes, secret, recall: float) -> None:
 def pattern_findings(docs: DataFrame, max_findings: int = MAX_FINDINGS) -> pd.DataFrame:
     """Labelled findings taken from ``docs``: codes (window) and secret (0 or 1).
 
-    Values that an assignment or access pattern finds are secrets; ordinary
-    long words and numbers are not.  About half of ``max_findings`` come from
+    Values that an assignment or access pattern finds are secrets, shown with and
+    without their name, so that the network knows them in prose too, and also with
+    random characters of other alphabets in their place.  Ordinary long
+    words and numbers are not.  Other runs that mix letters and digits may be secrets
+    that no pattern knows; they have no label.  About half of ``max_findings`` come from
     each label, chosen by a hash of the value.
     """
 
@@ -234,9 +260,16 @@ def pattern_findings(docs: DataFrame, max_findings: int = MAX_FINDINGS) -> pd.Da
                     value = ASSIGN.match(text, start).start(1) if kind == "assign" else start
                     codes.append(window(text, value))
                     secret.append(1)
-                for _, start, _ in apart_from([("", *run) for run in runs], spans):
-                    codes.append(window(text, start))
-                    secret.append(0)
+                    if kind == "assign":
+                        near = text[max(0, start - BEFORE) : end + SHOWN + 1]
+                        cut = max(0, start - BEFORE)
+                        for shown in (near, *redrawn(near, value - cut, end - cut)):
+                            codes.append(unnamed_window(shown, start - cut, value - cut, end - cut))
+                            secret.append(1)
+                for _, start, end in apart_from([("", *run) for run in runs], spans):
+                    if not _is_mixed(text[start:end]):
+                        codes.append(window(text, start))
+                        secret.append(0)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([c.tolist() for c in codes], pa.list_(pa.int32())), pa.array(secret, pa.int32())],
                 ["codes", "secret"],
