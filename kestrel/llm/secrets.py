@@ -145,6 +145,8 @@ class Network:
     scale: float = 1.0
     shift: float = 0.0
     threshold: float = 2.0
+    #: Share of secrets among the held-out findings that reach the threshold.
+    precision: float | None = None
 
     WIDTH = 5
 
@@ -236,7 +238,8 @@ def _calibrate(network: Network, codes, secret, recall: float) -> None:
         scale, shift = scale - (error * unit).mean() - 1e-3 * scale, shift - error.mean()
     network.scale, network.shift = scale / spread, shift
     found = np.sort(network.probabilities(codes)[secret == 1])
-    network.threshold = max(0.5, float(found[int((1 - recall) * len(found))]))
+    network.threshold = float(found[int((1 - recall) * len(found))])
+    network.precision = float(secret[network.probabilities(codes) >= network.threshold].mean())
 
 
 def pattern_findings(docs: DataFrame, max_findings: int = MAX_FINDINGS) -> pd.DataFrame:
