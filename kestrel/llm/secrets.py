@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from zlib import crc32
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.spans import Span, apart_from, characters_before
-from kestrel.llm.text import slices, text_bytes, with_columns, word_bounds
+from kestrel.llm.text import slices, text_bytes, with_columns, word_bounds, written
 
 KINDS = ("assign", "access", "hex")
 CANDIDATE_CHARS = 16
@@ -250,10 +251,18 @@ def pattern_findings(docs: DataFrame, max_findings: int = MAX_FINDINGS) -> pd.Da
     random characters of other alphabets in their place.  Ordinary long
     words and numbers are not.  Other runs that mix letters and digits may be secrets
     that no pattern knows; they have no label.  About half of ``max_findings`` come from
-    each label, chosen by a hash of the value.
+    each label, chosen from all documents by a hash of the window.
     """
+    half = max_findings // 2
+
+    def draw(shown: bytes) -> bytes:
+        return blake2b(shown, digest_size=8).digest()
+
+    def first_drawn(windows: set[bytes]) -> set[bytes]:
+        return set(sorted(windows, key=draw)[:half])
 
     def findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: tuple[set[bytes], set[bytes]] = (set(), set())
         for batch in slices(batches):
             texts, codes, secret = batch.column("text"), [], []
             named = pattern_spans(texts)
@@ -273,18 +282,28 @@ def pattern_findings(docs: DataFrame, max_findings: int = MAX_FINDINGS) -> pd.Da
                     if not _is_mixed(text[start:end]):
                         codes.append(window(text, start))
                         secret.append(0)
+            for shown, label in zip(codes, secret, strict=True):
+                kept[label].add(shown.astype(np.uint8).tobytes())
+            kept = tuple(first_drawn(own) if len(own) > 2 * half else own for own in kept)
+        for label, own in enumerate(kept):
+            shown = sorted(first_drawn(own))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([c.tolist() for c in codes], pa.list_(pa.int32())), pa.array(secret, pa.int32())],
-                ["codes", "secret"],
+                [
+                    pa.array(shown, pa.binary()),
+                    pa.array([label] * len(shown), pa.int32()),
+                    pa.array(map(draw, shown), pa.binary()),
+                ],
+                ["codes", "secret", "draw"],
             )
 
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    size = docs.count()
-    some = docs.where(draw < min(1.0, 40_000 / max(1, size))).select("text")
-    found = some.mapInArrow(findings, "codes array<int>, secret int")
-    ranked = found.withColumn("draw", F.xxhash64("codes"))
-    half = [ranked.where(f"secret = {k}").orderBy("draw").limit(max_findings // 2) for k in (0, 1)]
-    return half[0].union(half[1]).select("codes", "secret").toPandas()
+    found = written(
+        docs.select("text").mapInArrow(findings, "codes binary, secret int, draw binary").distinct(),
+        "secret-findings",
+    )
+    drawn = [found.where(f"secret = {k}").orderBy("draw", "codes").limit(half) for k in (0, 1)]
+    frame = drawn[0].union(drawn[1]).select("codes", "secret").toPandas()
+    frame["codes"] = [list(shown) for shown in frame["codes"]]
+    return frame
 
 
 def fit(findings: pd.DataFrame, recall: float = RECALL) -> Network:
