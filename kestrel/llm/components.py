@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         edges = written(_small_star(_large_star(edges)), "links")
-        state = edges.agg(F.count("*"), F.sum("b"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b"))).first()
         if state == before:
             break
         before = state
