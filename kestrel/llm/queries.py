@@ -17,6 +17,7 @@ from kestrel.llm import (
     personal_data,
     quality_rules,
     secrets,
+    simhash,
     toxicity,
 )
 from kestrel.llm.text import written
@@ -106,6 +107,12 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return jaccard_join.similar_classes(read_table(spark, base_dir, "documents"))
 
 
+def fingerprint_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its fingerprint in hexadecimal, and the class of near copies it is in."""
+    found = simhash.near_duplicate_classes(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def _span_columns(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """doc_id, a count for each of ``kinds``, a digest of their spans, and all spans."""
 
