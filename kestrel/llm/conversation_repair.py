@@ -47,12 +47,12 @@ OUTPUT_ROWS = 1_000
 FAULT_NAMES = {trail.BLANK: "blank", trail.DUPLICATE: "duplicate", trail.TRUNCATED: "truncated"}
 COUNTS = ("gaps", *FAULT_NAMES.values(), "illegal", "cost")
 _TURNS = "turns array<struct<role: string, text: string>>"
-_REPAIRED = "piece bigint, pieces bigint, " + "".join(f"{c} bigint, " for c in COUNTS) + f"audit string, {_TURNS}"
+_REPAIRED = "piece bigint, " + "".join(f"{c} bigint, " for c in COUNTS) + f"audit string, {_TURNS}"
 _PIECES = (
     "part int, place int, initials string, faults string, first_turn bigint, last_turn bigint, "
     f"different_turns bigint, {_TURNS}"
 )
-_CHOICES = "part int, place int, begin int, piece bigint, pieces bigint, audit string, " + ", ".join(
+_CHOICES = "part int, place int, begin int, piece bigint, audit string, " + ", ".join(
     f"{c} bigint" for c in COUNTS
 )
 _MOST = (1 << 63) - 1
@@ -128,7 +128,6 @@ def _repair_whole(rows: Iterator[tuple]) -> Iterator[dict]:
         yield {
             "conv_id": conv_id,
             "piece": 0,
-            "pieces": 1,
             "gaps": _gaps([t for t in turns if t is not None]),
             **{name: faults.count(f) for f, name in FAULT_NAMES.items()},
             "illegal": _illegal(initials),
@@ -220,20 +219,19 @@ def _choose(rows: Iterator[tuple]) -> Iterator[dict]:
             if end in best and best[end].better(chain):
                 chain = best[end]
         for k in reversed(range(len(found))):
-            found[k] |= {"begin": chain.begin, "piece": k, "pieces": len(found)}
+            found[k] |= {"begin": chain.begin, "piece": k}
             found[k] |= {"audit": chain.edits, "cost": chain.piece_cost}
             chain = chain.before
         yield from found
 
 
 def _apply(rows: Iterator[tuple]) -> Iterator[dict]:
-    for conv_id, begin, piece, pieces, *counts, audit, turns in rows:
+    for conv_id, begin, piece, *counts, audit, turns in rows:
         said = [(t["role"], t["text"]) for t in turns]
         repaired = [{"role": r, "text": t} for r, t in trail.apply_edits(audit, said, begin)]
         yield {
             "conv_id": conv_id,
             "piece": piece,
-            "pieces": pieces,
             **dict(zip(COUNTS, counts)),
             "audit": audit,
             "turns": repaired,
@@ -268,15 +266,21 @@ def _repair_long(rows: DataFrame, long_rows: int, long_bytes: int) -> DataFrame:
     plans = pieces.drop("turns").repartition("conv_id").sortWithinPartitions("conv_id", "part", "place")
     chosen = written(_mapped(plans, _choose, _CHOICES), "conversation-edits")
     both = pieces.select("part", "place", "turns").join(chosen, ["part", "place"])
-    return _mapped(both.select("conv_id", "begin", "piece", "pieces", *COUNTS, "audit", "turns"), _apply, _REPAIRED)
+    applied = _mapped(both.select("conv_id", "begin", "piece", *COUNTS, "audit", "turns"), _apply, _REPAIRED)
+    return applied.withColumn("in_pieces", F.lit(True))
+
+
+def _whole(rows: DataFrame) -> DataFrame:
+    repaired = _mapped(_in_order(rows.repartition("conv_id")), _repair_whole, _REPAIRED)
+    return repaired.withColumn("in_pieces", F.lit(False))
 
 
 def repair(conversations: DataFrame, long_rows: int = LONG_ROWS, long_bytes: int = LONG_BYTES) -> DataFrame:
     """The repaired conversations: per piece of one its counts of faults, the
     edits made (``audit``) with their cost, and the repaired ``turns`` in order.
 
-    Nearly all conversations are one piece; ``piece`` of ``pieces`` numbers those
-    of long ones from 0; a piece has at most ``long_rows`` rows and about
+    Nearly all conversations are one piece.  Those with ``in_pieces`` are cut, and
+    ``piece`` numbers their pieces from 0; a piece has at most ``long_rows`` rows and about
     ``long_bytes`` of text, or a single row.  ``gaps`` are turn numbers missing between the first and
     the last, ``illegal`` neighbours whose roles may not follow one another.
     """
@@ -291,12 +295,11 @@ def repair(conversations: DataFrame, long_rows: int = LONG_ROWS, long_bytes: int
     long = sizes.where((F.col("n") > long_rows) | (F.col("size") > long_bytes)).select(F.col("conv_id").alias("c"))
     long = written(long, "long-conversations")
     if long.isEmpty():
-        return _mapped(_in_order(rows.repartition("conv_id")), _repair_whole, _REPAIRED)
+        return _whole(rows)
     side = F.broadcast(long) if is_small(long) else long
     is_long = _same(F.col("conv_id"), F.col("c"))
     short = rows.join(side, is_long, "left_anti")
-    whole = _mapped(_in_order(short.repartition("conv_id")), _repair_whole, _REPAIRED)
-    return whole.union(_repair_long(rows.join(side, is_long, "left_semi"), long_rows, long_bytes))
+    return _whole(short).union(_repair_long(rows.join(side, is_long, "left_semi"), long_rows, long_bytes))
 
 
 def repaired_turns(repaired: DataFrame) -> DataFrame:
@@ -330,9 +333,9 @@ def repair_report(repaired: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
     text = F.array_join(lines, "\n")
     columns = ["conv_id", *COUNTS, "audit"]
-    whole = repaired.where("pieces = 1").select(*columns, F.sha2(text, 256).alias("repaired_sha256"))
+    whole = repaired.where("not in_pieces").select(*columns, F.sha2(text, 256).alias("repaired_sha256"))
     shown = F.when(F.size("turns") > 0, text)
-    rest = repaired.where("pieces > 1").select("conv_id", "piece", *COUNTS, "audit", shown.alias("shown"))
+    rest = repaired.where("in_pieces").select("conv_id", "piece", *COUNTS, "audit", shown.alias("shown"))
     ordered = rest.repartition("conv_id").sortWithinPartitions("conv_id", "piece")
     kinds = ", ".join(f"{c} bigint" for c in COUNTS) + ", audit string, repaired_sha256 string"
     return whole.union(_mapped(ordered, _digest_pieces, kinds))
