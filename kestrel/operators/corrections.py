@@ -1,21 +1,21 @@
 """Resumable application of late correction batches to a snapshot table.
 
-Each batch, in increasing batch id, is filtered and enriched like the table's
-rows, de-duplicated, and upserted by key into the newest version; the merged
-rows become the next version.  Before version V is written, an empty marker
-folder ``<table>/_applied_batches/batch=B.version=V`` names the batch it will
-hold.  The batch counts as applied once V is committed, in the same instant, so
-a rerun after a stop at any point applies each batch exactly once.
-
-All pending batches are prepared, de-duplicated and written once to a
-staging folder partitioned by batch (``<table>/_staged_batches/run-*``), which
-cuts their lineage; each merge then reads only its own partition.  Staging
-also marks each row that the merge will insert: a null key, or a key absent
-from the table when the run starts and first seen in that batch.  So each
-merge reads the table once, to update it, and never looks keys up in it.
-Batches are validated before any is applied: a batch holding two different
-rows for one key fails the run and no version is written.  The staging
-folder is removed when the run ends.
+Each batch, in increasing batch id, is prepared like the table's rows,
+de-duplicated, and becomes one change set of the table (see
+``kestrel.operators.snapshots``): it writes its own rows, not the table again.
+Before version V is written, an empty marker folder
+``<table>/_applied_batches/batch=B.version=V`` names the batch it will hold.  The
+batch counts as applied once V is committed, in the same instant, so a rerun after a
+stop at any point applies each batch exactly once.
+
+All pending batches are prepared and written once to a staging folder partitioned by
+batch (``<table>/_staged_batches/run-*``), which cuts their lineage.  Staging scans
+the table's keys once and marks the rows whose key is new.  The staging folder is
+removed when the run ends.
+
+Different rows for one key in one batch contradict each other.  Either the run fails
+before any batch is applied, or such rows are quarantined with the version that would
+have held them, and the rest of the batch is applied.
 """
 
 from __future__ import annotations
@@ -30,10 +30,11 @@ from pyspark.sql import types as T
 
 from kestrel.operators import snapshots
 from kestrel.operators.relational import is_small
-from kestrel.operators.upsert import ConflictingSourceRows, upsert
+from kestrel.operators.upsert import ConflictingSourceRows
 from kestrel.sources import files
 
 APPLIED_DIR = "_applied_batches"
+QUARANTINE = "quarantine"
 _MARK = re.compile(r"^batch=(-?\d+)\.version=(\d+)$")
 
 
@@ -54,35 +55,36 @@ def _record(spark: SparkSession, table_path: str, batch_id: int, version: int) -
     files.make_dir(spark, f"{table_path.rstrip('/')}/{APPLIED_DIR}/batch={int(batch_id)}.version={int(version)}")
 
 
-_INSERT = "_insert"
+_ADDS, _CLASHES = "_adds", "_clashes"
 
 
-def _with_insert_flag(rows: DataFrame, table: DataFrame, key: str, batch_col: str) -> DataFrame:
-    """``rows`` (de-duplicated batches) with a flag for the rows their batch
-    inserts: a null key, or a key absent from ``table`` whose first batch is
-    this one.  The table's key column is only scanned, against the batch keys
-    (broadcast when their count allows)."""
-    first_seen = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(batch_col).alias("_first_batch"))
-    keys = first_seen.select(key)
-    side = F.broadcast(keys) if is_small(keys) else keys
-    in_table = table.select(key).join(side, key, "left_semi").distinct().withColumn("_in_table", F.lit(True))
-    flags = first_seen.join(in_table, key, "left")
-    flagged = rows.join(flags, key, "left")
-    insert = F.col(key).isNull() | (F.col("_in_table").isNull() & (F.col("_first_batch") == F.col(batch_col)))
-    return flagged.select(*rows.columns, insert.alias(_INSERT))
-
-
-def batch_profiles(prepared: DataFrame, key: str, batch_col: str) -> dict[int, tuple[int, int]]:
-    """Per batch of de-duplicated rows: (rows, most rows sharing one non-null key), in one job.
+def _flagged(rows: DataFrame, spark: SparkSession, table_path: str, key: str, batch_col: str) -> DataFrame:
+    """``rows`` (de-duplicated batches) with three flags: ``NEW`` if the last full
+    version lacks the key, ``_adds`` if the table grows by this row, and ``_clashes``
+    if its batch holds other rows for the key.
 
-    Only one small row per batch reaches the driver.
+    The table's key column is only scanned, against the batch keys (broadcast when
+    their size allows).
     """
-    per_key = prepared.groupBy(batch_col, key).agg(F.count(F.lit(1)).alias("_n"))
-    rows = per_key.groupBy(batch_col).agg(
-        F.sum("_n").alias("rows"),
-        F.coalesce(F.max(F.when(F.col(key).isNotNull(), F.col("_n"))), F.lit(0)).alias("widest"),
-    ).collect()
-    return {int(r[batch_col]): (int(r["rows"]), int(r["widest"])) for r in rows if r[batch_col] is not None}
+    per_key = rows.where(F.col(key).isNotNull()).groupBy(key, batch_col).agg((F.count("*") > 1).alias(_CLASHES))
+    last_full, since, _ = snapshots.current_parts(spark, table_path)
+    full = spark.read.parquet(snapshots.version_path(table_path, last_full))
+    keys = per_key.select(key).distinct()
+    side = F.broadcast(keys) if is_small(keys) else keys
+    held = full.select(key).join(side, key, "left_semi").distinct().withColumn("_held", F.lit(True))
+    if since:
+        earlier = snapshots.read_changes(spark, table_path, since).where(snapshots.NEW).select(key)
+        held = held.union(earlier.distinct().withColumn("_held", F.lit(False)))
+    first = per_key.where(~F.col(_CLASHES)).groupBy(key).agg(F.min(batch_col).alias("_first"))
+    known = per_key.join(first, key, "left").join(held, key, "left")
+    flagged = rows.join(known, [key, batch_col], "left")
+    no_key = F.col(key).isNull()
+    return flagged.select(
+        *rows.columns,
+        (no_key | ~F.coalesce("_held", F.lit(False))).alias(snapshots.NEW),
+        (no_key | (F.col("_held").isNull() & (F.col("_first") == F.col(batch_col)))).alias(_ADDS),
+        F.coalesce(_CLASHES, F.lit(False)).alias(_CLASHES),
+    )
 
 
 def apply_correction_batches(
@@ -93,62 +95,77 @@ def apply_correction_batches(
     key: str = "item_id",
     batch_col: str = "batch_id",
     stop_after: int | None = None,
+    quarantine: bool = False,
 ) -> list[int]:
     """Apply every batch of ``corrections`` not yet applied; returns the batch
     ids applied by this call.
 
     ``prepare`` turns raw rows into rows shaped like the table (for sale
-    lines: the premium filter and enrichment) and keeps ``batch_col``.  Each
-    version is read back from storage before the next merge, so lineage never
-    grows across batches.  A batch whose rows all fail ``prepare`` still makes
-    a version, unchanged.  ``stop_after`` ends the run after that many
-    batches, as a stop would.
+    lines: the premium filter and enrichment) and keeps ``batch_col``.  A batch whose
+    rows all fail ``prepare`` still makes a version, unchanged.  ``stop_after`` ends
+    the run after that many batches, as a stop would.  With ``quarantine``, different
+    rows for one key in one batch are set aside (``quarantined_corrections``) instead
+    of making the run fail.
     """
     done = applied_batches(spark, table_path)
     schema = snapshots.read_current(spark, table_path).schema
     columns = schema.fieldNames()
     # Batch ids form a short list (one id per arrival); only they reach the driver.
     ids = sorted(int(r[0]) for r in corrections.select(batch_col).distinct().collect() if r[0] is not None)
-    pending = [b for b in ids if b not in done]
+    pending = [b for b in ids if b not in done][:stop_after]
     if not pending:
         return []
     staging = f"{table_path.rstrip('/')}/_staged_batches/run-{uuid.uuid4().hex[:12]}"
     rows = prepare(corrections.where(F.col(batch_col).isin(pending))).select(batch_col, *columns).dropDuplicates()
-    _with_insert_flag(rows, snapshots.read_current(spark, table_path, schema), key, batch_col).write.mode(
-        "errorifexists"
-    ).partitionBy(batch_col).parquet(staging)
+    staged_rows = _flagged(rows, spark, table_path, key, batch_col)
+    staged_rows.write.mode("errorifexists").partitionBy(batch_col).parquet(staging)
     try:
-        staged_schema = T.StructType(
-            list(schema.fields)
-            + [T.StructField(_INSERT, T.BooleanType()), T.StructField(batch_col, corrections.schema[batch_col].dataType)]
-        )
-        staged = spark.read.schema(staged_schema).parquet(staging)
-        profiles = batch_profiles(staged, key, batch_col)
+        flags = [T.StructField(f, T.BooleanType()) for f in (snapshots.NEW, _ADDS, _CLASHES)]
+        batch_field = T.StructField(batch_col, corrections.schema[batch_col].dataType)
+        staged = spark.read.schema(T.StructType([*schema.fields, *flags, batch_field])).parquet(staging)
+        grown = F.count(F.when(F.col(_ADDS) & ~F.col(_CLASHES), 1)).alias("grown")
+        clashing = F.count(F.when(F.col(_CLASHES), 1)).alias("clashing")
+        # One small row for each batch.
+        profiles = {r[batch_col]: (r["grown"], r["clashing"]) for r in staged.groupBy(batch_col).agg(grown, clashing).collect()}
         for b in pending:
-            if profiles.get(b, (0, 0))[1] > 1:
+            if not quarantine and profiles.get(b, (0, 0))[1]:
                 raise ConflictingSourceRows(f"correction batch {b} holds several different rows for one {key}")
-        applied: list[int] = []
+        total = snapshots.row_count(spark, table_path, snapshots.committed_versions(spark, table_path)[-1])
         for b in pending:
-            if stop_after is not None and len(applied) >= stop_after:
-                break
-            current = snapshots.read_current(spark, table_path, schema)
-            batch = staged.where(F.col(batch_col) == F.lit(b)).drop(batch_col)
-            merged = upsert(
-                current,
-                batch.drop(_INSERT),
-                key=key,
-                source_rows=profiles.get(b, (0, 0))[0],
-                new_rows=batch.where(F.col(_INSERT)).drop(_INSERT),
-            )
-            # Fold the inserted rows into the table's existing partitions (no
-            # shuffle), so versions do not gain a file per batch.
-            merged = merged.coalesce(max(1, current.rdd.getNumPartitions()))
+            added, set_aside = profiles.get(b, (0, 0))
+            total += added
+            batch = staged.where(F.col(batch_col) == F.lit(b))
             # A number once marked is never used for another batch.
             marked = max((v for _, v in _marks(spark, table_path)), default=-1)
             version = max(snapshots.next_version(spark, table_path), marked + 1)
             _record(spark, table_path, b, version)
-            snapshots.write_snapshot(merged, table_path, version)
-            applied.append(b)
+            if set_aside:
+                snapshots.write_beside(batch.where(_CLASHES).select(batch_col, *columns), table_path, QUARANTINE, version)
+            changes = batch.where(~F.col(_CLASHES)).select(*columns, snapshots.NEW)
+            snapshots.write_changes(changes, table_path, version, key, total)
+        snapshots.fold(spark, table_path)
     finally:
         files.remove_tree(spark, staging)
-    return applied
+    return pending
+
+
+def quarantined_corrections(spark: SparkSession, table_path: str, batch_col: str = "batch_id") -> DataFrame:
+    """Rows that were not applied because their batch held others for the same key."""
+    schema = snapshots.read_version(spark, table_path).schema
+    stored = T.StructType([T.StructField(batch_col, T.IntegerType()), *schema.fields])
+    return snapshots.read_beside(spark, table_path, QUARANTINE, stored).drop("version")
+
+
+def withdraw_batch(spark: SparkSession, table_path: str, batch_id: int) -> int | None:
+    """Make a new version of the table without the correction batch ``batch_id``.
+
+    Returns its number, or None where there is nothing to do: the batch was never
+    applied or is withdrawn already.  It stays on record as applied, so no later run
+    brings it back.
+    """
+    version = applied_batches(spark, table_path).get(batch_id)
+    committed = snapshots.committed_versions(spark, table_path)
+    gone = {s.without for v, s in snapshots.change_sets(spark, table_path).items() if v in committed}
+    if version is None or version in gone:
+        return None
+    return snapshots.withdraw(spark, table_path, version)
