@@ -135,9 +135,7 @@ def apply_correction_batches(
             added, set_aside = profiles.get(b, (0, 0))
             total += added
             batch = staged.where(F.col(batch_col) == F.lit(b))
-            # A number once marked is never used for another batch.
-            marked = max((v for _, v in _marks(spark, table_path)), default=-1)
-            version = max(snapshots.next_version(spark, table_path), marked + 1)
+            version = snapshots.next_version(spark, table_path)
             _record(spark, table_path, b, version)
             if set_aside:
                 snapshots.write_beside(batch.where(_CLASHES).select(batch_col, *columns), table_path, QUARANTINE, version)

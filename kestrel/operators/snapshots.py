@@ -39,7 +39,8 @@ NEW = "_new"
 #: Share of the rows of a full copy that later change sets may hold before a fold.
 FOLD_SHARE = 0.25
 
-_CHANGE_MARK = re.compile(r"^version=(\d+)\.rows=(\d+)\.(key|without)=(.*)$")
+_CHANGE_MARK = re.compile(r"^version=(\d+)\.rows=(\d*)\.(key|without)=(.*)$")
+_ANY_VERSION = re.compile(r"version=(\d+)")
 _VERSION_DIR = re.compile(r"^version=(\d+)$")
 _ROWS_MARK = re.compile(r"^_rows=(\d+)$")
 SUCCESS_MARKER = "_SUCCESS"
@@ -65,8 +66,16 @@ def version_path(path: str, version: int) -> str:
 
 
 def next_version(spark: SparkSession, path: str) -> int:
-    """The number after the highest version folder present, finished or not, or 0."""
-    return max(_version_dirs(spark, path), default=-1) + 1
+    """The number after the highest that a version or a marker has, finished or not.
+
+    So what an unfinished run left behind is never taken for part of a later version.
+    """
+    used = [-1, *_version_dirs(spark, path)]
+    for folder in files.list_entries(spark, path):
+        if folder.is_dir and folder.name.startswith("_"):
+            names = (e.name for e in files.list_entries(spark, f"{path.rstrip('/')}/{folder.name}"))
+            used += [int(m[1]) for m in map(_ANY_VERSION.search, names) if m]
+    return max(used) + 1
 
 
 def write_snapshot(df: DataFrame, path: str, version: int | None = None) -> int:
@@ -89,7 +98,7 @@ def write_snapshot(df: DataFrame, path: str, version: int | None = None) -> int:
 class ChangeSet:
     """What is known of a version that is no full copy."""
 
-    rows: int  # of the whole table as of this version
+    rows: int | None  # of the whole table as of this version, if counted
     key: str | None = None
     without: int | None = None  # the version that this one withdraws
 
@@ -100,21 +109,22 @@ def change_sets(spark: SparkSession, path: str) -> dict[int, ChangeSet]:
     for entry in files.list_entries(spark, f"{path.rstrip('/')}/{CHANGES_DIR}"):
         if m := _CHANGE_MARK.match(entry.name):
             key, without = (unquote(m[4]), None) if m[3] == "key" else (None, int(m[4]))
-            found[int(m[1])] = ChangeSet(int(m[2]), key, without)
+            found[int(m[1])] = ChangeSet(int(m[2]) if m[2] else None, key, without)
     return found
 
 
-def _mark_changes(spark: SparkSession, path: str, version: int, rows: int, what: str) -> None:
-    files.make_dir(spark, f"{path.rstrip('/')}/{CHANGES_DIR}/version={int(version)}.rows={int(rows)}.{what}")
+def _mark_changes(spark: SparkSession, path: str, version: int, rows: int | None, what: str) -> None:
+    counted = "" if rows is None else int(rows)
+    files.make_dir(spark, f"{path.rstrip('/')}/{CHANGES_DIR}/version={int(version)}.rows={counted}.{what}")
 
 
-def write_changes(changes: DataFrame, path: str, version: int, key: str, rows: int) -> int:
+def write_changes(changes: DataFrame, path: str, version: int, key: str, rows: int | None = None) -> int:
     """Write ``version`` as the newest version with ``changes`` made to it.
 
     ``changes`` has the table's columns and the flag ``NEW``, and no key twice.  Where
     the key is in the table, all rows with it take the values of the change;
     otherwise, and for every null key, the row is added.  ``rows`` is the number of
-    rows that the table then has.
+    rows that the table then has, if the caller knows it.
     """
     _mark_changes(changes.sparkSession, path, version, rows, f"key={quote(key, safe='')}")
     write_snapshot(changes, path, version)
@@ -132,20 +142,16 @@ def withdraw(spark: SparkSession, path: str, version: int) -> int:
     if version not in committed or version not in sets or sets[version].key is None or later_copies:
         raise ValueError(f"version {version} of {path} is no change set since the last full version")
     new = next_version(spark, path)
-    table = read_current(spark, path)
-    left = _merged(spark, path, *_parts(spark, path, committed[-1], leave_out=version)).count()
-    _mark_changes(spark, path, new, left, f"without={version}")
-    write_snapshot(table.limit(0), path, new)
+    _mark_changes(spark, path, new, None, f"without={version}")
+    write_snapshot(read_changes(spark, path, [version]).drop("version").limit(0), path, new)
     return new
 
 
-def _parts(spark: SparkSession, path: str, version: int, leave_out: int | None = None) -> tuple[str, list[int], str]:
+def _parts(spark: SparkSession, path: str, version: int) -> tuple[str, list[int], str]:
     """The full copy that ``version`` builds on, the change sets since, and their key."""
     committed = [v for v in committed_versions(spark, path) if v <= version]
     sets = {v: s for v, s in change_sets(spark, path).items() if v in committed}
     gone = {s.without: v for v, s in sets.items() if s.without is not None}
-    if leave_out is not None:
-        gone[leave_out] = version + 1
     full = max(v for v in committed if v not in sets)
     copy = version_path(path, full)
     for v, done in _version_dirs(spark, f"{path.rstrip('/')}/{FOLDED_DIR}").items():
@@ -176,6 +182,15 @@ def read_changes(spark: SparkSession, path: str, versions: list[int], schema: T.
     return reader.parquet(*[version_path(path, v) for v in versions])
 
 
+def changes_between(spark: SparkSession, path: str, before: int, after: int) -> DataFrame:
+    """The rows of all change sets that only one of two versions counts."""
+    sets = change_sets(spark, path)
+    made = [v for v in committed_versions(spark, path) if before < v <= after]
+    if any(v not in sets for v in made):
+        raise ValueError(f"{path} has a full version between {before} and {after}")
+    return read_changes(spark, path, sorted({v if sets[v].without is None else sets[v].without for v in made}))
+
+
 def _merged(
     spark: SparkSession, path: str, copy: str, since: list[int], key: str, schema: T.StructType | None = None
 ) -> DataFrame:
@@ -203,6 +218,11 @@ def _merged(
     return kept.union(added).union(changes.where(F.col(key).isNull()).select(*flagged.fieldNames()))
 
 
+def read_current_flagged(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version with ``NEW``, as a later change of each row must have it."""
+    return _merged(spark, path, *_parts(spark, path, committed_versions(spark, path)[-1]))
+
+
 def fold(spark: SparkSession, path: str, share: float = FOLD_SHARE) -> bool:
     """Store a merged copy of the newest version if the change sets since the last
     copy hold at least ``share`` of its rows; returns whether it did."""
@@ -294,7 +314,7 @@ def snapshot_history(spark: SparkSession, path: str) -> DataFrame:
     """
     versions = committed_versions(spark, path)
     sets = change_sets(spark, path)
-    recorded = {v: sets[v].rows if v in sets else _recorded_rows(spark, path, v) for v in versions}
+    recorded = {v: row_count(spark, path, v) if v in sets else _recorded_rows(spark, path, v) for v in versions}
     marks = [
         (
             v,

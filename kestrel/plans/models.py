@@ -8,6 +8,7 @@ train and test sides.  Keys and folds are never features.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +19,7 @@ from kestrel.operators import retail
 from kestrel.operators.splits import fold_index, split_label, train_test_split
 from kestrel.plans.wine_stats import WINE_FEATURES, WINE_LABEL, clean_wine
 from kestrel.runtime import read_table, shared_work_dir
+from kestrel.sources import files, landed_text
 
 WINE_SEED = 1234
 SALES_SEED = 42
@@ -130,17 +132,51 @@ def wine_quality_training_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([row], schema)
 
 
-def wine_model_save_reload(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save the tuned model (twice to one path: the second replaces the
-    first), load it back and score the test side with the loaded copy."""
+def wine_model_save_reload(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Save the tuned model at ``path`` in place of any earlier one, load it back
+    and score the test side with the loaded copy."""
     tuned, _, test = tune_wine_model(spark, base_dir)
-    path = shared_work_dir(spark, "wine_model")
-    reg.save_model(tuned.model, path)
+    path = path or shared_work_dir(spark, "wine_model")
     reg.save_model(tuned.model, path)
     loaded = reg.load_model(path)
     return reg.predict(loaded, test).select("sample_id", WINE_LABEL, "prediction")
 
 
+def scoring_model(spark: SparkSession, base_dir: str, path: str, penalty: float = 0.01) -> PipelineModel:
+    """The ridge model of wine quality stored at ``path``; where there is none, it is
+    fitted on all complete samples and saved first."""
+    if not files.exists(spark, f"{path.rstrip('/')}/metadata/_SUCCESS"):
+        rows = wine_model_rows(spark, base_dir)
+        reg.save_model(reg.fit_linear(rows, WINE_FEATURES, WINE_LABEL, scale=False, reg=penalty, l1_ratio=0.0), path)
+    return reg.load_model(path)
+
+
+def landed_wine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed wine line with its values and, if it can't be scored, a ``reason``."""
+    parsed = landed_text.parse_wine_lines(read_table(spark, base_dir, "landed_text"))
+    # As generated columns the parsed values are not worked out again for each check.
+    parsed = parsed.select(F.inline(F.array(F.struct("*"))))
+    reason = F.when(F.col("reason").isNotNull(), F.col("reason"))
+    for c in WINE_FEATURES:
+        reason = reason.when(F.col(c).isNull(), F.lit(f"{c} is missing"))
+    for c in ("alcohol", "ph"):
+        reason = reason.when(~(F.col(c) > 0), F.lit(f"{c} is not above 0"))
+    return parsed.withColumn("reason", reason)
+
+
+def landed_wine_scoring_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predicted quality of every complete landed wine line, with or without a score
+    of its own, by the model stored at ``model_path``."""
+    model = scoring_model(spark, base_dir, model_path or shared_work_dir(spark, "wine_scoring_model"))
+    complete = landed_wine(spark, base_dir).where("reason is null")
+    return reg.predict(model, complete).select("file_path", "line_no", WINE_LABEL, "prediction")
+
+
+def landed_wine_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed wine lines that the scoring job leaves out, each with its reason."""
+    return landed_wine(spark, base_dir).where("reason is not null").select("file_path", "line_no", "reason")
+
+
 # ---------------------------------------------------------------- sales
 
 

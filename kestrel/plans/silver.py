@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import corrections, retail, snapshots
 from kestrel.operators import relational as rel
 from kestrel.operators.upsert import upsert
-from kestrel.runtime import read_table, shared_work_dir
+from kestrel.runtime import read_table, shared_dir, shared_work_dir
 from kestrel.sources import catalog
 
 
@@ -164,16 +164,17 @@ def curate_sales(
     table: str,
     catalog_name: str | None = None,
 ) -> tuple[str, int]:
-    """Write the enriched lines as a new silver version and register the
-    table over it, each only if absent.  Returns (qualified name, version)."""
+    """Write the enriched lines as a new silver version and let the table read it,
+    registering it if its name is free.  Returns (qualified name, version)."""
     v = snapshots.write_snapshot(retail.premium_enriched(line_items), base_path)
-    name = catalog.register_table(
+    name = catalog.publish_table(
         spark,
         snapshots.version_path(base_path, v),
         table,
         database,
         catalog_name,
         database_location=f"{base_path.rstrip('/')}/_databases/{uuid.uuid5(uuid.NAMESPACE_URL, database).hex}",
+        within=base_path,
     )
     return name, v
 
@@ -186,8 +187,8 @@ def sales_curation_job(
     table_path: str | None = None,
     catalog_name: str | None = None,
 ) -> DataFrame:
-    """Curate landed lines into the silver table at ``table_path``, register it
-    if its name is free, and return the rows of the version just written."""
+    """Curate landed lines into the silver table at ``table_path``, let the
+    registered table read them, and return the rows of the version just written."""
     path = table_path or shared_work_dir(spark, "silver_sales")
     table = table or f"sales_enriched_{uuid.uuid4().hex[:8]}"
     lines = read_table(spark, base_dir, "line_items")
@@ -196,20 +197,34 @@ def sales_curation_job(
 
 
 def register_silver_table(
-    spark: SparkSession, base_dir: str, database: str = "silver", table: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    database: str = "silver",
+    table: str | None = None,
+    table_path: str | None = None,
+    catalog_name: str | None = None,
 ) -> DataFrame:
-    """Register a silver snapshot as an external table (twice, to show the
-    second call changes nothing) and scan it by its qualified name.  A name that
-    already stands for another folder is an error."""
-    path = shared_work_dir(spark, "silver_sales")
-    v = snapshots.write_snapshot(_enriched(spark, base_dir), path)
-    table = table or f"sales_enriched_{uuid.uuid4().hex[:8]}"
-    location = snapshots.version_path(path, v)
-    db_location = f"{path}/_databases/silver"
-    name = catalog.register_table(spark, location, table, database, database_location=db_location)
-    catalog.register_table(spark, location, table, database, database_location=db_location)
-    if not catalog.table_location(spark, name).endswith(location.split(":", 1)[-1].lstrip("/")):
-        raise ValueError(f"{name} is already registered over another folder")
+    """Register the newest full version of the silver table as an external table and
+    scan it by its qualified name.
+
+    The silver table at ``table_path`` is written only if there is none.  Without a
+    path, a given name has its own folder, so a second call changes nothing.  A name
+    that already stands for another folder is an error.
+    """
+    if table_path is None and table is not None:
+        table_path = shared_dir(spark, "silver_sales", base_dir, catalog_name or "", database, table)
+    path = table_path or shared_work_dir(spark, "silver_sales")
+    if not snapshots.committed_versions(spark, path):
+        snapshots.write_snapshot(_enriched(spark, base_dir), path)
+    version, _, _ = snapshots.current_parts(spark, path)
+    name = catalog.publish_table(
+        spark,
+        snapshots.version_path(path, version),
+        table or f"sales_enriched_{uuid.uuid4().hex[:8]}",
+        database,
+        catalog_name,
+        database_location=f"{path}/_databases/silver",
+    )
     return catalog.scan_table(spark, name)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -33,6 +34,13 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def shared_dir(spark: SparkSession, *names: str) -> str:
+    """The folder that always stands for ``names``, under the session's shared
+    checkpoint folder.  Nothing is created here."""
+    digest = hashlib.sha256("\0".join(names).encode()).hexdigest()[:16]
+    return f"{_checkpoint_root(spark).rstrip('/')}/kestrel/{names[0]}-{digest}"
+
+
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job run, under the session's shared checkpoint folder.
 

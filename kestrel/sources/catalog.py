@@ -45,6 +45,34 @@ def register_table(
     return name
 
 
+def publish_table(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    database: str,
+    catalog: str | None = None,
+    database_location: str | None = None,
+    within: str | None = None,
+) -> str:
+    """``register_table``, and let a table that reads an older folder under
+    ``within`` read ``path`` from now on.  A table that reads any other folder is
+    left as it is and reported as an error."""
+    name = register_table(spark, path, table, database, catalog, database_location=database_location)
+    held, wanted = table_location(spark, name), _plain(path)
+    if _plain(held) == wanted:
+        return name
+    if within is None or not _plain(held).startswith(_plain(within) + "/"):
+        raise ValueError(f"{name} is already registered over another folder, {held}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {quote_literal(path)}")
+    spark.catalog.refreshTable(name)
+    return name
+
+
+def _plain(path: str) -> str:
+    """A path without the scheme of local files, as catalogs write it in several ways."""
+    return "/" + path.removeprefix("file:").strip("/") if path.startswith(("file:", "/")) else path.rstrip("/")
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table by (quoted) qualified name."""
     return spark.table(name)

@@ -32,8 +32,10 @@ SALES_SCHEMA = T.StructType(
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Read-side stand-in for a quoted empty field, turned back into "" after parsing,
-# so that an empty string and a null stay apart.
+# so that an empty string and a null stay apart.  Text that begins with this very
+# character is written with one more in front, so it is never taken for the stand-in.
 _EMPTY_MARK = "\u0000"
+_LONGEST = (1 << 31) - 1
 
 _COMMON = {
     "header": "true",
@@ -59,8 +61,13 @@ def write_csv_partitioned(
     Rows with a null ``ts`` land in Spark's null partition and read back with
     a null date.  The target folder must not exist yet.
     """
+    marked = {
+        f.name: F.when(F.col(f.name).startswith(_EMPTY_MARK), F.concat(F.lit(_EMPTY_MARK), F.col(f.name))).otherwise(F.col(f.name))
+        for f in df.schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
     (
-        df.withColumn(partition_col, utc_date(ts))
+        df.withColumns({**marked, partition_col: utc_date(ts)})
         .write.mode("errorifexists")
         .options(**_COMMON)
         .option("maxRecordsPerFile", max_records_per_file)
@@ -88,7 +95,7 @@ def read_csv_typed(
         .csv(path)
     )
     fixed = [
-        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name).startswith(_EMPTY_MARK), F.substring(f.name, 2, _LONGEST)).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType)
         else F.col(f.name)
         for f in full.fields
