@@ -16,11 +16,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,6 +70,21 @@ def fit_elastic_net(
     return fit_linear(df, features, label, scale=False, reg=reg, l1_ratio=l1_ratio, max_iter=max_iter)
 
 
+def fit_classifier(df: DataFrame, features: Sequence[str], label: str, reg: float = 0.0, max_iter: int = 100) -> PipelineModel:
+    """Logistic regression of a 0/1 label; MLlib standardises the features itself."""
+    lr = LogisticRegression(featuresCol="features", labelCol=label, regParam=reg, maxIter=max_iter, family="binomial")
+    return Pipeline(stages=[assembler(features), lr]).fit(df)
+
+
+def probability(model: PipelineModel, features: Sequence[str]) -> Column:
+    """The probability of label 1 by a fitted classifier, as a plain expression."""
+    lr = model.stages[-1]
+    margin = F.lit(float(lr.intercept))
+    for name, weight in zip(features, lr.coefficients.toArray()):
+        margin = margin + F.lit(float(weight)) * F.col(name)
+    return 1 / (1 + F.exp(-margin))
+
+
 def assemble_features(df: DataFrame, features: Sequence[str], out: str = "features", invalid: str = "skip") -> DataFrame:
     """Pack ``features`` into one vector column; ``skip`` drops rows with a
     null or NaN feature, ``error`` fails on them."""

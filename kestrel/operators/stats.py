@@ -1,15 +1,17 @@
 """Descriptive statistics over measurement tables.
 
-Each function is one aggregation pass: partial aggregates per task, then a
-single tiny final step.  Correlations use Spark's numerically stable
+Each function but the exact quantiles is one aggregation pass: partial aggregates per
+task, then a single tiny final step.  Correlations use Spark's numerically stable
 co-moment aggregates and never divide by zero: a constant column or fewer
 than two pairs gives null.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,3 +140,85 @@ def ks_distances(left: DataFrame, right: DataFrame, cols: Sequence[str], ranges:
     running = placed.select("column_name", "range", *(F.sum(c).over(upto).alias(c) for c in "lr"))
     gap = F.abs((F.col("l") + F.col("l_below")) / F.col("l_all") - (F.col("r") + F.col("r_below")) / F.col("r_all"))
     return running.join(F.broadcast(starts), ["column_name", "range"]).groupBy("column_name").agg(F.max(gap).alias("ks_distance"))
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10_000) -> dict[str, list[float]]:
+    """Exact quantiles of several columns, linearly interpolated between neighbours.
+
+    With n values in ascending order, numbered from 0, the quantile for p lies at
+    position p * (n - 1).  Nulls and NaNs are no values; a column without values has
+    no quantiles and is absent from the result.
+
+    Approximate percentiles first bracket each wanted position closely.  Then only the
+    different values inside a bracket are counted and put in order, about a
+    ``2 / accuracy`` share of all values, so no task sorts a whole column.
+    """
+    values = [F.when(~F.isnan(c), F.col(c)).alias(c) for c in cols]
+    numbers = df.select(*values)
+    counts = numbers.agg(*(F.count(c).alias(c) for c in cols)).first()
+    counted = {c: counts[c] for c in cols if counts[c]}
+    if not counted:
+        return {}
+
+    def edges(n: int) -> list[float]:
+        slack = 2 / accuracy + 2 / n  # the estimate's error, and the next value
+        return [e for p in probs for e in (max(0.0, p - slack), min(1.0, p + slack))]
+
+    rough = numbers.agg(*(F.percentile_approx(c, edges(n), accuracy).alias(c) for c, n in counted.items())).first()
+    # For each bracket: how many values lie below it, and the values inside with their counts.
+    brackets = [(c, k, rough[c][2 * k], rough[c][2 * k + 1]) for c in counted for k in range(len(probs))]
+    below = numbers.agg(*(F.count(F.when(F.col(c) < low, 1)).alias(f"{k}_{c}") for c, k, low, _ in brackets)).first()
+    inside = F.array(
+        *(
+            F.when((F.col(c) >= low) & (F.col(c) <= high), F.struct(F.lit(n).alias("bracket"), F.col(c).cast("double").alias("value")))
+            for n, (c, _, low, high) in enumerate(brackets)
+        )
+    )
+    held = numbers.select(F.explode(F.array_compact(inside)).alias("v")).groupBy("v.bracket", "v.value").agg(F.count("*").alias("n"))
+    place = F.sum("n").over(Window.partitionBy("bracket").orderBy("value"))
+    wanted = []
+    for n, (c, k, _, _) in enumerate(brackets):
+        at = probs[k] * (counted[c] - 1)
+        for side in {math.floor(at), math.ceil(at)}:
+            wanted.append((n, side, side - below[f"{k}_{c}"]))
+    ranks = F.broadcast(df.sparkSession.createDataFrame(wanted, "bracket int, side long, rank long"))
+    found = (
+        held.withColumn("upto", place)
+        .join(ranks, "bracket")
+        .where((F.col("rank") < F.col("upto")) & (F.col("rank") >= F.col("upto") - F.col("n")))
+        .select("bracket", "side", "value")
+        .collect()
+    )  # two values for each quantile
+    ends = {(r["bracket"], r["side"]): r["value"] for r in found}
+    out: dict[str, list[float]] = {c: [] for c in counted}
+    for n, (c, k, _, _) in enumerate(brackets):
+        at = probs[k] * (counted[c] - 1)
+        low, high = ends[n, math.floor(at)], ends[n, math.ceil(at)]
+        out[c].append(low + (high - low) * (at - math.floor(at)))
+    return out
+
+
+def far_outliers(df: DataFrame, cols: Sequence[str], key: str, reach: float = 3.0, tolerance: float = 1e-9) -> DataFrame:
+    """One row for each value more than ``reach`` times the interquartile range beyond
+    the quartiles of its column: key, column_name, value and both bounds.
+
+    Rows equal in ``key`` are copies and count once.
+    """
+    once = df.select(key, *cols).dropDuplicates([key]).persist(StorageLevel.DISK_ONLY)
+    try:
+        quartiles = exact_quantiles(once, cols, (0.25, 0.75))
+    finally:
+        once.unpersist()
+    judged = []
+    for c, (q1, q3) in quartiles.items():
+        low, high = q1 - reach * (q3 - q1), q3 + reach * (q3 - q1)
+        v = F.col(c).cast("double")
+        outside = ~F.isnan(v) & ((v < low - tolerance) | (v > high + tolerance))
+        row = F.struct(F.lit(c).alias("column_name"), v.alias("value"), F.lit(low).alias("lower_bound"), F.lit(high).alias("upper_bound"))
+        judged.append(F.when(outside, row))
+    if not judged:
+        number = F.lit(None).cast("double")
+        names = ("value", "lower_bound", "upper_bound")
+        return df.limit(0).select(key, F.lit("").alias("column_name"), *(number.alias(n) for n in names))
+    # Copies of a row give equal rows here, which are few.
+    return df.select(key, F.inline(F.array_compact(F.array(*judged)))).distinct()

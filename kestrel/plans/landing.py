@@ -90,3 +90,8 @@ def landed_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     summary = retail.revenue_summary(retail.filter_sales(sales), by=("country", "category"))
     ranked = retail.rank_within(summary, by="country", order="revenue", out="rev_rank_in_country")
     return ranked.orderBy(F.col("revenue").desc_nulls_last())
+
+
+def landed_schema_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The type of every column in each landed file, and the lines that spoil it."""
+    return lt.schema_report(_landed(spark, base_dir))

@@ -93,6 +93,18 @@ def wine_quality_predictions(spark: SparkSession, base_dir: str, penalty: float
     return reg.predict(model, test).select("sample_id", WINE_LABEL, "prediction")
 
 
+def good_wine_classifier_job(spark: SparkSession, base_dir: str, good: int = 7) -> DataFrame:
+    """Per held-out sample: the probability that its quality is at least ``good``,
+    learnt from the measurements of the training samples."""
+    rows = wine_model_rows(spark, base_dir).dropDuplicates(["sample_id"])
+    train, test = train_test_split(rows, "sample_id", (0.8, 0.2), WINE_SEED)
+    labelled = train.withColumn("is_good", (F.col(WINE_LABEL) >= good).cast("double"))
+    if labelled.agg(F.max("is_good")).first()[0] != 1.0:
+        return test.select("sample_id", WINE_LABEL, F.lit(0.0).alias("probability"))
+    model = reg.fit_classifier(labelled, WINE_FEATURES, "is_good")
+    return test.select("sample_id", WINE_LABEL, reg.probability(model, WINE_FEATURES).alias("probability"))
+
+
 def tune_wine_model(spark: SparkSession, base_dir: str) -> tuple[reg.Tuned, DataFrame, DataFrame]:
     """Three-fold cross-validation of the scaled regression over the nine
     penalty settings on the training side; returns (tuned, train, test)."""

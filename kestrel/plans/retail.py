@@ -8,14 +8,16 @@ priced above 50 in Canada or the United States, compared exactly as landed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.price_band import price_band
 from kestrel.functions.time import utc_date
+from kestrel.operators import forecast, order_sketches, retail, snapshots
 from kestrel.operators import relational as rel
-from kestrel.operators import retail
-from kestrel.runtime import read_table
+from kestrel.runtime import read_table, shared_work_dir
 
 
 def _line_items(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,6 +148,25 @@ def order_basket_profile(spark: SparkSession, base_dir: str, accuracy: int = 100
     )
 
 
+def rolling_order_counts_job(spark: SparkSession, base_dir: str, path: str | None = None, days: int = 7) -> DataFrame:
+    """Add the sale lines to the daily summary at ``path``, then read from it how many
+    different orders each country had in the ``days`` days up to each date."""
+    path = path or shared_work_dir(spark, "daily_orders")
+    order_sketches.add_lines(spark, _line_items(spark, base_dir), path)
+    return order_sketches.rolling_orders(snapshots.read_current(spark, path), days)
+
+
+def demand_forecast_job(spark: SparkSession, base_dir: str, first_day: dt.date | None = None) -> DataFrame:
+    """Units that each known category will sell per day in the week from ``first_day``
+    on, by default the last week of the table."""
+    known = read_table(spark, base_dir, "category_depts").select("category").distinct()
+    side = F.broadcast(known) if rel.is_small(known) else known
+    lines = _line_items(spark, base_dir).select(*retail.SALE_COLUMNS).distinct()
+    dated = lines.where("ts is not null and quantity is not null").join(side, "category", "left_semi")
+    demand = dated.groupBy("category", utc_date("ts").alias("ds")).agg(F.sum("quantity").alias("units"))
+    return forecast.next_week(demand, first_day)
+
+
 def category_affinity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which known categories are bought together, compared with chance."""
     known = read_table(spark, base_dir, "category_depts").select("category").distinct()

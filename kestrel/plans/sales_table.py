@@ -11,22 +11,26 @@ Without a folder it starts a table of its own.
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.functions.time import utc_date
+from kestrel.functions.time import MICROS_PER_HOUR, utc_date
 from kestrel.operators import corrections, retail, snapshots
 from kestrel.operators.relational import is_small, lookup_left
 from kestrel.runtime import read_table, shared_work_dir
 from kestrel.sources import catalog, files
 from kestrel.sources import landed_text as lt
+from kestrel.streaming import ticks
 
 KEY = "item_id"
 GOLD_KEYS = ("ds", "country", "dept")
-GOLD_COLUMNS = (*GOLD_KEYS, "orders", "units", "revenue")
+HOURLY_KEYS = ("hour_start", "country")
 _BUILT_FROM = "_built_from"
 _SOURCE_MARK = re.compile(r"^version=(\d+)\.source=(\d+)$")
 
@@ -110,49 +114,61 @@ def _premium_lines(sales: DataFrame, depts: DataFrame) -> DataFrame:
     return lookup_left(dated, depts.select("category", "dept"), on="category")
 
 
-def _gold_sources(spark: SparkSession, gold: str) -> dict[int, int]:
-    """The version of the sales table that each gold version was built from."""
-    found = (_SOURCE_MARK.match(e.name) for e in files.list_entries(spark, f"{gold}/{_BUILT_FROM}"))
+def _sources(spark: SparkSession, summary: str) -> dict[int, int]:
+    """The version of the sales table that each version of a summary was built from."""
+    found = (_SOURCE_MARK.match(e.name) for e in files.list_entries(spark, f"{summary}/{_BUILT_FROM}"))
     return {int(m[1]): int(m[2]) for m in found if m}
 
 
-def _same_group(a: DataFrame, b: DataFrame) -> Column:
+def _same_group(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> Column:
     same = F.lit(True)
-    for c in GOLD_KEYS:
+    for c in keys:
         same = same & a[c].eqNullSafe(b[f"_{c}"])
     return same
 
 
-def refresh_gold(spark: SparkSession, sales_path: str, gold_path: str, depts: DataFrame) -> int:
-    """Bring the gold table (daily revenue per country and department) up to the
-    newest version of the sales table; returns its newest version.
-
-    Only groups that a changed line belongs or belonged to are computed again.
+def refresh_revenue(
+    spark: SparkSession,
+    sales_path: str,
+    summary_path: str,
+    grouped: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+) -> int:
+    """Bring a stored revenue summary up to the newest version of the sales table;
+    returns the summary's newest version.
+
+    ``grouped`` picks the lines that count and adds the columns ``keys``.  Only groups
+    that a changed line belongs or belonged to are computed again.
     """
     newest = snapshots.committed_versions(spark, sales_path)[-1]
-    built = snapshots.committed_versions(spark, gold_path)
-    source = _gold_sources(spark, gold_path)[built[-1]] if built else None
+    built = snapshots.committed_versions(spark, summary_path)
+    source = _sources(spark, summary_path)[built[-1]] if built else None
     if source == newest:
         return built[-1]
-    lines = _premium_lines(snapshots.read_current(spark, sales_path), depts)
+    lines = grouped(snapshots.read_current(spark, sales_path).select(*retail.SALE_COLUMNS))
+    columns = [*keys, "orders", "units", "revenue"]
     if source is None:
-        gold = retail.revenue_summary(lines, by=GOLD_KEYS)
+        summary = retail.revenue_summary(lines, by=keys).select(*columns)
     else:
         changed = snapshots.changes_between(spark, sales_path, source, newest)
-        keys = _small(changed.select(KEY).where(F.col(KEY).isNotNull()).distinct())
-        before = snapshots.read_version(spark, sales_path, source).join(keys, KEY, "left_semi")
-        moved = before.select(*retail.SALE_COLUMNS).union(changed.select(*retail.SALE_COLUMNS))
-        after = snapshots.read_current(spark, sales_path).join(keys, KEY, "left_semi")
-        moved = moved.union(after.select(*retail.SALE_COLUMNS))
-        groups = _premium_lines(moved, depts).select(*(F.col(c).alias(f"_{c}") for c in GOLD_KEYS)).distinct()
-        groups = _small(groups)
-        again = retail.revenue_summary(lines.join(groups, _same_group(lines, groups), "left_semi"), by=GOLD_KEYS)
-        old = snapshots.read_current(spark, gold_path)
-        gold = old.join(groups, _same_group(old, groups), "left_anti").select(*GOLD_COLUMNS).union(again.select(*GOLD_COLUMNS))
-    version = snapshots.next_version(spark, gold_path)
-    files.make_dir(spark, f"{gold_path}/{_BUILT_FROM}/version={version}.source={newest}")
-    snapshots.write_snapshot(gold.select(*GOLD_COLUMNS), gold_path, version)
-    return version
+        touched = _small(changed.select(KEY).where(F.col(KEY).isNotNull()).distinct())
+        moved = changed.where(F.col(KEY).isNull()).select(*retail.SALE_COLUMNS)
+        for version in (source, newest):
+            table = snapshots.read_version(spark, sales_path, version)
+            moved = moved.union(table.join(touched, KEY, "left_semi").select(*retail.SALE_COLUMNS))
+        groups = _small(grouped(moved).select(*(F.col(c).alias(f"_{c}") for c in keys)).distinct())
+        again = retail.revenue_summary(lines.join(groups, _same_group(lines, groups, keys), "left_semi"), by=keys)
+        old = snapshots.read_current(spark, summary_path)
+        others = old.join(groups, _same_group(old, groups, keys), "left_anti")
+        summary = others.select(*columns).union(again.select(*columns))
+    version = snapshots.next_version(spark, summary_path)
+    files.make_dir(spark, f"{summary_path}/{_BUILT_FROM}/version={version}.source={newest}")
+    return snapshots.write_snapshot(summary, summary_path, version)
+
+
+def refresh_gold(spark: SparkSession, sales_path: str, gold_path: str, depts: DataFrame) -> int:
+    """Refresh the gold table: daily revenue per country and department."""
+    return refresh_revenue(spark, sales_path, gold_path, lambda sales: _premium_lines(sales, depts), GOLD_KEYS)
 
 
 def sales_gold_refresh_job(
@@ -201,22 +217,33 @@ def load_landed_sales(spark: SparkSession, lines: DataFrame, path: str) -> int |
     version = snapshots.next_version(spark, path)
     snapshots.write_beside(new_files, path, LOADED_FILES, version)
     new_files = spark.read.schema("file_path string").parquet(f"{path}/_{LOADED_FILES}/version={version}")
-    parsed = lt.parse_sales_lines(sales.join(_small(new_files), "file_path", "left_semi")).persist(StorageLevel.DISK_ONLY)
+    merge_landed_lines(sales.join(_small(new_files), "file_path", "left_semi"), path, version)
+    return version
+
+
+def merge_landed_lines(lines: DataFrame, path: str, version: int) -> None:
+    """Make ``version`` of the landed table from its newest one and some text lines.
+
+    A line replaces what the table holds for its item only if it comes later by file
+    path and line number, so lines that come again or out of order change nothing.
+    """
+    spark = lines.sparkSession
+    parsed = lt.parse_sales_lines(lines).persist(StorageLevel.DISK_ONLY)
     try:
         snapshots.write_beside(lt.quarantined_rows(parsed), path, QUARANTINE, version)
         place, whole = F.struct("file_path", "line_no"), F.struct(*LOADED_COLUMNS)
         last = parsed.where("reason is null").groupBy(KEY).agg(F.max_by(whole, place).alias("_last")).select("_last.*")
-        if not begun:
-            return snapshots.write_snapshot(last, path, version)
+        if not snapshots.committed_versions(spark, path):
+            snapshots.write_snapshot(last, path, version)
+            return
         table = snapshots.read_current_flagged(spark, path)
         held = table.select(KEY, place.alias("_held"), snapshots.NEW).join(_small(last.select(KEY)), KEY, "left_semi")
         newer = last.join(held, KEY, "left").where(F.col("_held").isNull() | (place > F.col("_held")))
         changes = newer.select(*LOADED_COLUMNS, F.coalesce(snapshots.NEW, F.lit(True)).alias(snapshots.NEW))
         snapshots.write_changes(changes, path, version, KEY)
+        snapshots.fold(spark, path)
     finally:
         parsed.unpersist()
-    snapshots.fold(spark, path)
-    return version
 
 
 def landed_sales_load_job(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
@@ -227,6 +254,43 @@ def landed_sales_load_job(spark: SparkSession, base_dir: str, table_path: str |
 
 
 def landed_sales_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
-    """The invalid lines of all files loaded into the table at ``table_path``."""
+    """The invalid lines of all files loaded into the table at ``table_path``, once each."""
     kinds = "file_path string, line_no bigint, text string, reason string"
-    return snapshots.read_beside(spark, table_path, QUARANTINE, kinds).drop("version")
+    return snapshots.read_beside(spark, table_path, QUARANTINE, kinds).drop("version").distinct()
+
+
+# ---------------------------------------------------------------- live revenue
+
+
+def _hourly(sales: DataFrame) -> DataFrame:
+    micros = F.unix_micros("ts")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+    return sales.where("ts is not null").withColumn("hour_start", hour)
+
+
+def follow_landed_sales(stream: DataFrame, path: str) -> StreamingQuery:
+    """Keep hourly revenue per country under ``path`` up to date with a stream of
+    landed text lines, until all lines that are there have been read.
+
+    Each trigger merges its lines into the landed table and computes only the hours
+    and countries again that they touch.  Both tables and the stream's progress lie
+    under ``path``; a trigger that is repeated after a stop changes nothing.
+    """
+    spark, lines, hourly = stream.sparkSession, f"{path}/lines", f"{path}/hourly"
+
+    def publish(batch: DataFrame, _: int) -> None:
+        merge_landed_lines(batch, lines, snapshots.next_version(spark, lines))
+        refresh_revenue(spark, lines, hourly, _hourly, HOURLY_KEYS)
+
+    writer = stream.writeStream.option("checkpointLocation", f"{path}/checkpoint").foreachBatch(publish)
+    return writer.trigger(availableNow=True).start()
+
+
+def live_revenue_stream_job(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Hourly revenue per country, after the stream has read every landed file."""
+    path = (path or shared_work_dir(spark, "live_revenue")).rstrip("/")
+    landed = read_table(spark, base_dir, "landed_text")
+    _, n_files = ticks.land_for_replay(landed, f"{path}/landing/all", "file_path")
+    stream = ticks.replay_stream(spark, f"{path}/landing", landed.schema, math.ceil(n_files / 2))
+    follow_landed_sales(stream, path).awaitTermination()
+    return snapshots.read_current(spark, f"{path}/hourly")

@@ -95,3 +95,9 @@ def drift(samples: DataFrame, landed: DataFrame, cols: tuple[str, ...]) -> DataF
 def wine_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far newly landed measurements have drifted from the existing samples."""
     return drift(_wine(spark, base_dir), ingest_wine_csv(spark, base_dir), WINE_FEATURES + (WINE_LABEL,))
+
+
+def wine_outlier_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measurements more than three interquartile ranges beyond their quartiles, such
+    as slips of the unit and impossible zeros."""
+    return stats.far_outliers(_wine(spark, base_dir), WINE_FEATURES, "sample_id")

@@ -258,3 +258,77 @@ def parse_wine_lines(lines: DataFrame, max_broadcast_files: int = 1_000_000) ->
 
 
 WINE_OUTPUT = ("file_path", "line_no") + WINE_MEASUREMENTS + (WINE_LABEL,)
+
+
+def _kind(text: Column) -> Column:
+    """The narrowest type of one value: int, bigint, double, timestamp or string."""
+    whole = text.rlike(_INTEGER)
+    return (
+        F.when(whole & text.try_cast("int").isNotNull(), "int")
+        .when(whole & text.try_cast("bigint").isNotNull(), "bigint")
+        .when(text.rlike(_DECIMAL_EXP), "double")
+        .when(text.rlike(_ISO_TS) & text.try_cast("timestamp").isNotNull(), "timestamp")
+        .otherwise("string")
+    )
+
+
+def _named_values(lines: DataFrame) -> DataFrame:
+    """file_path, line_no, column_name and text of every field that a file should have.
+
+    Fields are named by position.  Enclosing quotes are taken off; a missing or empty
+    field has a null text, and surplus fields are left out.
+    """
+    sales = F.col("file_path").startswith(SALES_PREFIX)
+    data = lines.where((sales | F.col("file_path").startswith(WINE_PREFIX)) & (F.col("line_no") != 1) & ~is_blank(F.col("line")))
+
+    def fields(separator: str) -> Column:
+        field = rf'{separator}("(?:[^"]|"")*+"(?={separator}|$)|[^{separator}]*+)'
+        return F.regexp_extract_all(F.concat(F.lit(separator), "line"), F.lit(field), 1)
+
+    def named(names: tuple[str, ...], values: Column) -> Column:
+        one = (F.struct(F.lit(n).alias("column_name"), F.get(values, F.lit(k)).alias("raw")) for k, n in enumerate(names))
+        return F.array(*one)
+
+    split = data.select("file_path", "line_no", F.when(sales, fields(",")).otherwise(fields(";")).alias("_fields"))
+    both = F.when(sales, named(SALES_FIELDS, F.col("_fields"))).otherwise(named((*WINE_MEASUREMENTS, WINE_LABEL), F.col("_fields")))
+    quoted = F.col("raw").rlike('(?s)^".*"$') & (F.length("raw") > 1)
+    bare = F.when(quoted, F.replace(F.expr("substring(raw, 2, length(raw) - 2)"), F.lit('""'), F.lit('"'))).otherwise(F.col("raw"))
+    return split.select("file_path", "line_no", F.inline(both)).select(
+        "file_path", "line_no", "column_name", F.nullif(bare, F.lit("")).alias("text")
+    )
+
+
+_WIDTHS = {"int": 1, "bigint": 2, "double": 3}
+
+
+def schema_report(lines: DataFrame) -> DataFrame:
+    """The type of every column in landed files, as their text shows it.
+
+    ``inferred_type`` is the narrowest type that fits all values of a column, and
+    ``likely_type`` the one that fits most: that of its numbers or its timestamps alone
+    if they are more than half of the values, else string.  ``conflicts`` are the lines
+    whose value doesn't fit the likely type.  A column without values is a string.
+
+    Types are counted first, so that only the lines in conflict are gathered.
+    """
+    kinds = _named_values(lines).select("file_path", "line_no", "column_name", F.when(F.col("text").isNotNull(), _kind(F.col("text"))).alias("kind"))
+    width = F.max(F.create_map(*(F.lit(x) for pair in _WIDTHS.items() for x in pair))[F.col("kind")])
+    is_number, is_time = F.col("kind").isin(*_WIDTHS), F.col("kind") == "timestamp"
+    column = ["file_path", "column_name"]
+    counts = kinds.groupBy(*column).agg(
+        F.count("kind").alias("n"), F.count_if(is_number).alias("numbers"), F.count_if(is_time).alias("times"), width.alias("width")
+    )
+    widest = F.element_at(F.array(*(F.lit(k) for k in _WIDTHS)), F.col("width"))
+    n, numbers, times = F.col("n"), F.col("numbers"), F.col("times")
+    types = counts.select(
+        *column,
+        F.when((n > 0) & (numbers == n), widest).when((n > 0) & (times == n), "timestamp").otherwise("string").alias("inferred_type"),
+        F.when(2 * numbers > n, widest).when(2 * times > n, "timestamp").otherwise("string").alias("likely_type"),
+    )
+    side = F.broadcast(types) if is_small(types) else types
+    fits = F.when(F.col("likely_type") == "timestamp", is_time).when(F.col("likely_type") == "string", F.lit(True)).otherwise(is_number)
+    against = kinds.where("kind is not null").join(side, column).where(~fits)
+    conflicts = against.groupBy(*column).agg(F.array_sort(F.collect_list("line_no")).alias("conflicts"))
+    return types.join(conflicts, column, "left").select(
+        *column, "inferred_type", "likely_type", F.coalesce("conflicts", F.array().cast("array<bigint>")).alias("conflicts")
+    )

@@ -21,6 +21,8 @@ from kestrel.sources import files
 
 TICK_COLUMNS = ("timestamp", "value", "received_at")
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def rate_stream(spark: SparkSession, rows_per_second: int = 5) -> DataFrame:
@@ -86,14 +88,18 @@ def write_stream_complete(
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
-    if state_partitions is None:
-        return writer.start()
-    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, str(int(state_partitions)))
+    """Start a stream whose state lies on disk (RocksDB) and not in executor memory."""
+    wanted = {_STATE_STORE: _ROCKSDB}
+    if state_partitions is not None:
+        wanted[_SHUFFLE_PARTITIONS] = str(int(state_partitions))
+    previous = {name: spark.conf.get(name) for name in wanted}
     try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         return writer.start()
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
 
 
 def slot_sums(ticks: DataFrame, slot: str = "10 seconds") -> DataFrame:
