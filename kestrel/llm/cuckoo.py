@@ -19,9 +19,10 @@ class CuckooFilter:
         self.cells = cells
 
     @classmethod
-    def holding(cls, keys: np.ndarray) -> CuckooFilter:
-        """A filter with all ``keys`` (uint64), doubled until they fit."""
-        buckets = 1 << max(2, int(np.ceil(np.log2(max(1, len(keys)) / SLOTS / 0.85))))
+    def holding(cls, keys: np.ndarray, spare: int = 1) -> CuckooFilter:
+        """A filter with all ``keys`` (uint64), doubled until they fit; it has room for
+        at least ``spare`` times as many."""
+        buckets = 1 << max(2, int(np.ceil(np.log2(spare * max(1, len(keys)) / SLOTS / 0.85))))
         while True:
             made = cls(np.zeros((buckets, SLOTS), np.uint16))
             if all(map(made.add, keys.tolist())):

@@ -10,11 +10,11 @@ have one.  A ``LineIndex`` holds
   count and the document that keeps the line (the largest doc_id);
 * ``filters``: one cuckoo filter of repeated keys for each of ``SHARDS`` shards.
   Keys that become repeated are inserted and keys that no longer are get
-  deleted, so a shard's filter is never rebuilt for an increment.
+  deleted.  Only a shard whose filter is full gets a new one, twice as large.
 
-``drop_repeated`` probes every line against the filters, which are broadcast
-only up to ``MAX_FILTER_BYTES``; the few lines that pass are checked against the
-exact table.  Beyond that size every line is checked there.
+``drop_repeated`` probes every line against the filter of its shard; the few lines
+that pass are checked against the exact table.  Filters are broadcast by groups of
+shards of about ``MAX_FILTER_BYTES``, each of which probes its own shards' lines.
 
 A null text counts as one empty line.  Rows with a null doc_id are left as
 they are.  Rows that repeat a doc_id count as one document.
@@ -41,6 +41,8 @@ MIN_CHARS = 40
 MIN_DOCS = 5
 SHARDS = 64
 MAX_FILTER_BYTES = 64 << 20
+#: Holds the keys to drop beside the caller's columns.
+_DROP = "_keys_of_lines_to_drop"
 
 
 def line_key(line: bytes, min_chars: int = MIN_CHARS) -> bytes | None:
@@ -113,15 +115,18 @@ def _indexed(references: DataFrame, before: LineIndex | None, min_docs: int) ->
             lost.select("key", F.lit(False))
         )
         filters = before.filters
-    return LineIndex(references, repeated, _changed_filters(filters, changes), min_docs)
+    return LineIndex(references, repeated, _changed_filters(filters, changes, repeated), min_docs)
 
 
 def _shard(key: F.Column) -> F.Column:
     return (F.crc32(key) % SHARDS).cast("int")
 
 
-def _changed_filters(filters: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """The shards' filters after inserting gained keys and deleting lost ones."""
+def _changed_filters(filters: DataFrame | None, changes: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The shards' filters after inserting gained keys and deleting lost ones.
+
+    Those that can't take all gained keys are made anew from the ``repeated`` keys.
+    """
     spark = changes.sparkSession
     filters = spark.createDataFrame([], "shard int, cells binary") if filters is None else filters
 
@@ -136,17 +141,27 @@ def _changed_filters(filters: DataFrame | None, changes: DataFrame) -> DataFrame
             held = CuckooFilter.from_bytes(old["cells"].iloc[0])
             for key in keys[~gained].tolist():
                 held.remove(key)
-            for key in keys[gained].tolist():
-                if not held.add(key):
-                    raise OverflowError("A shard's filter is full; index all documents anew")
-        return pd.DataFrame({"shard": [(old if len(old) else new)["shard"].iloc[0]], "cells": [held.to_bytes()]})
+            if not all(map(held.add, keys[gained].tolist())):
+                held = None
+        cells = None if held is None else held.to_bytes()
+        return pd.DataFrame({"shard": [(old if len(old) else new)["shard"].iloc[0]], "cells": [cells]})
+
+    def make(keys: pd.DataFrame) -> pd.DataFrame:
+        held = CuckooFilter.holding(_numbers(keys["key"]), spare=2)
+        return pd.DataFrame({"shard": [keys["shard"].iloc[0]], "cells": [held.to_bytes()]})
 
-    return written(
+    changed = written(
         filters.groupBy("shard")
         .cogroup(changes.withColumn("shard", _shard(F.col("key"))).groupBy("shard"))
         .applyInPandas(change, "shard int, cells binary"),
         "line-filters",
     )
+    full = [r["shard"] for r in changed.where("cells is null").select("shard").collect()]
+    if not full:
+        return changed
+    keys = repeated.select("key", _shard(F.col("key")).alias("shard")).where(F.col("shard").isin(full))
+    larger = keys.groupBy("shard").applyInPandas(make, "shard int, cells binary")
+    return written(changed.where("cells is not null").union(larger), "line-filters")
 
 
 def _numbers(keys: Iterable[bytes]) -> np.ndarray:
@@ -154,22 +169,24 @@ def _numbers(keys: Iterable[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(keys), np.uint64)[::2]
 
 
-def _filters_to_share(filters: DataFrame) -> dict[int, bytes] | None:
-    """All shards' filters, if they are small enough to broadcast."""
-    size = filters.agg(F.sum(F.octet_length("cells"))).first()[0] or 0
-    return dict(map(tuple, filters.collect())) if size <= MAX_FILTER_BYTES else None
+def _shard_groups(filters: DataFrame) -> list[list[int]]:
+    """The shards in groups whose filters take about ``MAX_FILTER_BYTES`` together."""
+    groups, size = [], MAX_FILTER_BYTES
+    for shard, n in sorted(filters.select("shard", F.octet_length("cells")).collect()):
+        if size + n > MAX_FILTER_BYTES:
+            groups.append([])
+            size = 0
+        groups[-1].append(shard)
+        size += n
+    return groups
 
 
-def repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
-    """doc_id and ``drop``, the keys of lines that the document must lose."""
-    shared = docs.sparkSession.sparkContext.broadcast(_filters_to_share(index.filters))
+def _probed(references: DataFrame, filters: DataFrame) -> DataFrame:
+    """Those of ``references`` whose key is in one of ``filters``."""
+    shared = references.sparkSession.sparkContext.broadcast(dict(map(tuple, filters.collect())))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = shared.value
-        if filters is None:
-            yield from batches
-            return
-        held = {shard: CuckooFilter.from_bytes(cells) for shard, cells in filters.items()}
+        held = {shard: CuckooFilter.from_bytes(cells) for shard, cells in shared.value.items()}
         for batch in batches:
             keys = batch.column("key").to_pylist()
             numbers = _numbers(keys)
@@ -181,7 +198,14 @@ def repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
                     passed[own] = held[shard].contains(numbers[own])
             yield batch.filter(pa.array(passed))
 
-    candidates = index.references.mapInArrow(probe, index.references.schema)
+    return references.mapInArrow(probe, references.schema)
+
+
+def repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
+    """doc_id and ``drop``, the keys of lines that the document must lose."""
+    candidates = index.references.limit(0)
+    for group in _shard_groups(index.filters):
+        candidates = candidates.union(_probed(index.references, index.filters.where(F.col("shard").isin(group))))
     return (
         candidates.join(index.repeated, "key")
         .where("doc_id <> keeper")
@@ -196,14 +220,15 @@ def drop_repeated(docs: DataFrame, index: LineIndex) -> DataFrame:
     Adds n_lines (before), n_dropped and kept_sha256 (of the text left, in
     lower-case hexadecimal), replacing columns of these names.
     """
-    names = docs.drop("n_lines", "n_dropped", "kept_sha256", "drop").columns
-    marked = docs.select(*names).join(repeated_lines(docs, index), "doc_id", "left")
+    names = docs.drop("n_lines", "n_dropped", "kept_sha256").columns
+    gone = repeated_lines(docs, index).withColumnRenamed("drop", _DROP)
+    marked = docs.select(*names).join(gone, "doc_id", "left")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = batch.column("text").to_pylist()
             n_lines, n_dropped, digests = [], [], []
-            for row, gone in enumerate(batch.column("drop").to_pylist()):
+            for row, gone in enumerate(batch.column(_DROP).to_pylist()):
                 lines = (texts[row] or "").encode().split(b"\n")
                 gone = set(gone or ())
                 kept = [x for x in lines if line_key(x) not in gone] if gone else lines

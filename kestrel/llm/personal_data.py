@@ -280,6 +280,8 @@ def find_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
                     places = zip(rows.tolist(), words.starts[at].tolist(), words.ends[at].tolist())
                     for row, start, end in places:
                         spans[row] += apart_from([("term", start, end)], spans[row])
+                    for row in set(rows.tolist()):
+                        spans[row].sort(key=lambda span: ((*KINDS, "term").index(span[0]), span[1]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(batch.column(name) for name in names),
