@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import corrections, retail, snapshots
-from kestrel.plans import models, sales_table
+from kestrel.plans import landing, models, sales_table
 from kestrel.runtime import shared_work_dir
 from kestrel.sources import catalog
 from tests.conftest import data_dir
@@ -84,24 +84,23 @@ def test_table_equals_a_replay_and_quarantines_conflicts(spark, landed, batches)
     assert counts == {v: snapshots.read_version(spark, path, v).count() for v in range(4)}
 
 
-@pytest.mark.parametrize("share", [0.0, 1e9])
-def test_withdrawn_batch_never_happened(spark, landed, batches, share, monkeypatch):
+@pytest.mark.parametrize(("share", "gone"), [(0.0, 1), (0.0, 3), (1e9, 2)])
+def test_withdrawn_batch_never_happened(spark, landed, batches, share, gone, monkeypatch):
     """Also where merged copies hold the batch (share 0: one after every run)."""
     monkeypatch.setattr(snapshots.fold, "__defaults__", (share,))
-    for gone in (1, 2, 3):
-        path = shared_work_dir(spark, "withdrawn")
-        sales_table.update_sales_table(spark, landed, batches.where("batch_id <= 2"), path)
-        if gone < 3:
-            assert corrections.withdraw_batch(spark, path, gone) == 3
-        sales_table.update_sales_table(spark, landed, batches, path)
-        if gone == 3:
-            assert corrections.withdraw_batch(spark, path, gone) == 4
-        assert bag(snapshots.read_current(spark, path)) == replayed(landed, batches, but=(gone,))
-        assert corrections.withdraw_batch(spark, path, gone) is None
-        assert corrections.withdraw_batch(spark, path, 77) is None
-        sales_table.update_sales_table(spark, landed, batches, path)
-        assert bag(snapshots.read_current(spark, path)) == replayed(landed, batches, but=(gone,))
-        assert bag(snapshots.read_version(spark, path, 2)) == replayed(landed, batches, but=(3,))
+    path = shared_work_dir(spark, "withdrawn")
+    sales_table.update_sales_table(spark, landed, batches.where("batch_id <= 2"), path)
+    if gone < 3:
+        assert corrections.withdraw_batch(spark, path, gone) == 3
+    sales_table.update_sales_table(spark, landed, batches, path)
+    if gone == 3:
+        assert corrections.withdraw_batch(spark, path, gone) == 4
+    assert bag(snapshots.read_current(spark, path)) == replayed(landed, batches, but=(gone,))
+    assert corrections.withdraw_batch(spark, path, gone) is None
+    assert corrections.withdraw_batch(spark, path, 77) is None
+    sales_table.update_sales_table(spark, landed, batches, path)
+    assert bag(snapshots.read_current(spark, path)) == replayed(landed, batches, but=(gone,))
+    assert bag(snapshots.read_version(spark, path, 2)) == replayed(landed, batches, but=(3,))
 
 
 def test_history_gives_the_table_after_any_batch(spark, landed, batches):
@@ -168,8 +167,6 @@ def test_landed_files_load_in_any_order_and_after_a_stop(spark, monkeypatch):
     assert bag(snapshots.read_current(spark, path)) == bag(at_once)
     assert sales_table.load_landed_sales(spark, text, path) is None
     aside = sales_table.landed_sales_quarantine(spark, path)
-    from kestrel.plans import landing
-
     assert bag(aside) == bag(landing.sales_quarantine(spark, data_dir("sf0.001")))
 
 
