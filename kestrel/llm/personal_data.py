@@ -12,8 +12,10 @@ a disclosure of ``MIN_DISCLOSURE`` are spans of the kind ``term``, wherever they
 occur.  A word under ``TERM_BYTES`` must have a capital near some entity, as names
 do; in a small corpus a rare "at" would pass for one.
 
-The words are broadcast ``TERMS_AT_ONCE`` at a time; more are found in further
-scans of the documents.  Null and empty texts have no spans.
+Entities are counted exactly.  The counts of those in several documents are broadcast
+``ENTITIES_AT_ONCE`` at a time and the words ``TERMS_AT_ONCE``; more take further scans
+of the documents.  Null and empty texts have no spans, repeated rows count as documents
+of their own, and texts of any length are searched whole.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -48,8 +51,8 @@ DOUBT = 0.02
 MIN_DISCLOSURE = 0.9
 TERMS_AT_ONCE = 1_000_000
 SIEVE_BITS = 20
-#: Entities are counted in so many buckets, which bounds the memory for their counts.
-ENTITY_BITS = 22
+#: Entities of several documents whose counts are in memory at a time; more take further scans.
+ENTITIES_AT_ONCE = 2_000_000
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -125,34 +128,45 @@ def _code(entity: str) -> int:
     return int.from_bytes(digest, "little", signed=True)
 
 
-def _entity_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bucket of each different entity of each text."""
+def _entity_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The code of each different entity of each text."""
     for batch in slices(batches):
-        buckets = []
+        codes: list[int] = []
         for text in batch.column("text").to_pylist():
-            codes = {_code(text[start:end]) for _, start, end in entities(text or "")}
-            buckets += [code & ((1 << ENTITY_BITS) - 1) for code in codes]
-        yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64())], ["bucket"])
+            codes += {_code(text[start:end]) for _, start, end in entities(text or "")}
+        yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64())], ["entity"])
 
 
-def _doubts_and_reach(
-    buckets: np.ndarray, holders: np.ndarray, size: int, min_disclosure: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each bucket: doubt for a word of distance, and the distance from which no word can reveal.
+class _Rarity:
+    """How far words may reveal the entities of one part, told by the documents that hold them.
 
-    In k documents a word reveals with a total doubt of k (1 / min_disclosure - 1) at
-    most, so in none of them it is further away than k times that allows.
+    The entities are parted by their code modulo ``parts``.  Those that ``codes`` does
+    not list are in one document.
     """
-    counts = np.ones(1 << ENTITY_BITS)
-    counts[buckets] = holders
-    information = np.log((size + 1) / np.minimum(counts, size)) / np.log(size + 1)
-    doubts = DOUBT / information
-    reach = counts**2 * (1 / min_disclosure - 1) / doubts
-    return doubts.astype(np.float32), np.minimum(reach + 1e-6, 1 << 30).astype(np.int32)
 
-
-def _words_around(text: str, words: _Words, row: int, reach: np.ndarray) -> Iterator[tuple]:
-    """For each entity of a text: its code, and the words in reach with distance and name-likeness."""
+    def __init__(self, part: int, parts: int, codes: np.ndarray, holders: np.ndarray, size: int, min_disclosure: float):
+        order = np.argsort(codes)
+        self.part, self.parts, self.codes = part, parts, codes[order]
+        counts = np.append(holders[order], 1).astype(float)
+        information = np.log((size + 1) / np.minimum(counts, size)) / np.log(size + 1)
+        self.doubts = DOUBT / information
+        # In k documents a word reveals with a total doubt of k (1 / min_disclosure - 1) at
+        # most on average, so in none of them it is further away than k times that allows.
+        reach = counts**2 * (1 / min_disclosure - 1) / self.doubts
+        self.reach = np.minimum(reach + 1e-6, 1 << 30).astype(np.int32)
+
+    def of(self, code: int) -> tuple[float, int] | None:
+        """Doubt for a word of distance, and the distance from which no word can reveal."""
+        if code % self.parts != self.part:
+            return None
+        at = int(np.searchsorted(self.codes, code))
+        if at == len(self.codes) or self.codes[at] != code:
+            at = len(self.codes)
+        return float(self.doubts[at]), int(self.reach[at])
+
+
+def _words_around(text: str, words: _Words, row: int, rarity: _Rarity) -> Iterator[tuple]:
+    """For each entity of a text: its code, and the words in reach with doubt and name-likeness."""
     own = slice(words.firsts[row], words.firsts[row + 1])
     hashes, starts, ends = words.hashes[own], words.starts[own], words.ends[own]
     free = np.ones(len(hashes), bool)
@@ -163,7 +177,10 @@ def _words_around(text: str, words: _Words, row: int, reach: np.ndarray) -> Iter
         free[low:high] = False
         places.setdefault(_code(text[start:end]), []).append((low, high))
     for code, bounds in places.items():
-        limit = int(reach[code & ((1 << ENTITY_BITS) - 1)])
+        known = rarity.of(code)
+        if known is None:
+            continue
+        doubt, limit = known
         at, away = [], []
         for low, high in bounds:
             before = np.arange(max(0, low - limit), low)
@@ -179,7 +196,7 @@ def _words_around(text: str, words: _Words, row: int, reach: np.ndarray) -> Iter
         first = np.flatnonzero(np.diff(hashes[at], prepend=~hashes[at[0]]))
         capital = np.array([text[start].isupper() for start in starts[at].tolist()])
         named = np.logical_or.reduceat(words.long[own][at] | capital, first)
-        yield code, hashes[at[first]], away[first], named
+        yield code, hashes[at[first]], away[first] * doubt, named
 
 
 def _sieve(terms: np.ndarray) -> np.ndarray:
@@ -192,26 +209,18 @@ def _bucket(terms: np.ndarray) -> np.ndarray:
     return terms & ((1 << SIEVE_BITS) - 1)
 
 
-def revealing_terms(docs: DataFrame, min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
-    """term (hash) of each word that reveals some entity of ``docs``."""
-    texts = docs.select("text")
-    held = texts.mapInArrow(_entity_buckets, "bucket long").groupBy("bucket").count().toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        _doubts_and_reach(
-            held["bucket"].to_numpy(np.int64), held["count"].to_numpy(), max(1, docs.count()), min_disclosure
-        )
-    )
+def _near_terms(texts: DataFrame, rarity: _Rarity, min_disclosure: float) -> DataFrame:
+    """term, the holders that it may have at most to reveal an entity of one part, and whether it is named."""
+    shared = texts.sparkSession.sparkContext.broadcast(rarity)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doubts, reach = shared.value
         for batch in slices(batches):
             words, found = None, []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 if not entities(text or ""):
                     continue
                 words = words or _Words(batch.column("text"))
-                for code, terms, away, named in _words_around(text, words, row, reach):
-                    doubt = away * float(doubts[code & ((1 << ENTITY_BITS) - 1)])
+                for code, terms, doubt, named in _words_around(text, words, row, shared.value):
                     found.append((np.full(len(terms), code), terms, doubt, named))
             if found:
                 yield pa.RecordBatch.from_arrays(
@@ -220,15 +229,36 @@ def revealing_terms(docs: DataFrame, min_disclosure: float = MIN_DISCLOSURE) ->
                 )
 
     most = F.count("*") / F.lit(min_disclosure) - F.avg("doubt")
-    together = written(
+    return (
         texts.mapInArrow(near, "entity long, term long, doubt double, named boolean")
         .groupBy("entity", "term")
         .agg(most.alias("most"), F.max("named").alias("named"))
         .groupBy("term")
         .agg(F.max("most").alias("most"), F.max("named").alias("named"))
+    )
+
+
+def revealing_terms(docs: DataFrame, min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
+    """term (hash) of each word that reveals some entity of ``docs``."""
+    texts = docs.select("text")
+    shared = written(
+        texts.mapInArrow(_entity_codes, "entity long").groupBy("entity").count().where("count > 1"),
+        "shared-entities",
+    )
+    size, parts = max(1, docs.count()), max(1, math.ceil(shared.count() / ENTITIES_AT_ONCE))
+    near = []
+    for part in range(parts):
+        held = shared.where(F.pmod("entity", F.lit(parts)) == part).toPandas()
+        rarity = _Rarity(
+            part, parts, held["entity"].to_numpy(np.int64), held["count"].to_numpy(), size, min_disclosure
+        )
+        near.append(written(_near_terms(texts, rarity, min_disclosure), "near-terms"))
+    together = (
+        reduce(DataFrame.unionAll, near)
+        .groupBy("term")
+        .agg(F.max("most").alias("most"), F.max("named").alias("named"))
         .where("named and most >= 1")
-        .select("term", "most"),
-        "near-terms",
+        .select("term", "most")
     )
     bucket = F.col("term").bitwiseAND((1 << SIEVE_BITS) - 1)
     wanted = together.select(bucket.alias("bucket")).distinct().toPandas()["bucket"]
