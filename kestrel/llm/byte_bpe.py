@@ -3,7 +3,8 @@
 A text is halved until its parts are short, the parts are encoded, and
 neighbours are joined on the way up.  A join re-encodes a window around the
 boundary that grows until it starts and ends at a *sure cut*: a place where a
-letter, digit or punctuation mark is followed by a space, tab or line break.
+letter, digit or punctuation mark is followed by a space, tab or line break, or a
+Chinese, Japanese or Korean letter by a comma, stop or other common mark.
 Every match of the split pattern ends at such a place, whatever stands around
 it, so the tokens outside the window are those of the whole text.  If a half
 has no sure cut it is encoded again whole.  Decoding concatenates the tokens'
@@ -32,10 +33,15 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 #: Characters that a leaf of the tree holds at most.
-LEAF_CHARS = 16_384
+LEAF_CHARS = 1_024
+#: Ids that are decoded in one piece at most.
+LEAF_IDS = 16_384
 #: Characters on either side of a boundary in the first window of a join.
 WINDOW_CHARS = 64
-SURE_CUT = regex.compile(r"(?<=[\p{L}\p{N}\p{P}])(?=[ \t\n\r])")
+SURE_CUT = regex.compile(
+    r"(?<=[\p{L}\p{N}\p{P}])(?=[ \t\n\r])"
+    r"|(?<=[\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3])(?=[,.!?:;\u3001\u3002\uff01\uff0c\uff1a\uff1b\uff1f])"
+)
 
 
 class ByteBpe:
@@ -83,7 +89,7 @@ class ByteBpe:
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """Bytes of the tokens; halves are decoded apart and concatenated."""
-        if len(ids) > LEAF_CHARS:
+        if len(ids) > LEAF_IDS:
             middle = len(ids) // 2
             return self.decode(ids[:middle]) + self.decode(ids[middle:])
         return b"".join(map(self._tokens.__getitem__, ids))
