@@ -2,14 +2,17 @@
 
 The patterns find assignments to names such as ``password`` or ``token``, access
 key ids and long hexadecimal strings.  Every other *candidate*, a run of
-``CANDIDATE_CHARS`` or more key characters that mixes letters and digits, is judged
-together with the characters around it by a convolutional network, which is
-trained on labelled findings.  Its logits are calibrated on findings held out from
-training, and the threshold is the highest that still reaches the wanted recall
-there.
-
-Null and empty texts have no spans.  A model fitted without findings of both
-labels adds none.
+``CANDIDATE_CHARS`` or more key characters that mixes letters and digits, or small
+letters and capitals, is judged by a convolutional network.  It sees both ends of the
+candidate and the characters around it, and is trained on labelled findings: values
+that a pattern names are secrets; long words, numbers, and strings such as slugs,
+dated paths, UUIDs, file names and model numbers are not.  Its logits are calibrated on
+findings held out from training, and the threshold is the highest that still reaches
+the wanted recall there.
+
+Null and empty texts have no spans, repeated rows get the same spans each, and texts
+of any length are searched whole.  A model fitted without findings of both labels adds
+none.
 """
 
 from __future__ import annotations
@@ -17,7 +20,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import blake2b
+from random import Random
 from zlib import crc32
 
 import numpy as np
@@ -30,11 +35,13 @@ from kestrel.llm.spans import Span, apart_from, characters_before
 from kestrel.llm.text import slices, text_bytes, with_columns, word_bounds, written
 
 KINDS = ("assign", "access", "hex")
-CANDIDATE_CHARS = 16
-#: Characters shown to the network: before the candidate, and from its start on.
-BEFORE, SHOWN = 24, 40
-#: Findings that the network learns from at most, about.
-MAX_FINDINGS = 4_000
+CANDIDATE_CHARS = 12
+#: Characters shown to the network: around the candidate on each side, and of each of its ends.
+BEFORE, END = 16, 24
+#: Characters shown from the candidate's start on.
+SHOWN = 2 * END + BEFORE
+#: Findings that the network learns from at most: secrets, plain words and numbers, and harmless mixed strings.
+MAX_FINDINGS = 12_000
 RECALL = 0.98
 
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -43,9 +50,18 @@ ASSIGN = re.compile(
     re.ASCII,
 )
 ACCESS = re.compile("AKIA[A-Z0-9]+")
+CAPITALS_WITHIN = re.compile("[a-z][A-Z]")
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Characters of keys; those that patterns find may all be of one kind.
-ALPHABETS = (DIGITS + LOWER, DIGITS + UPPER, DIGITS + LOWER + UPPER)
+ALPHABETS = (
+    DIGITS + LOWER,
+    DIGITS + UPPER,
+    DIGITS + LOWER + UPPER,
+    DIGITS + LOWER + UPPER + "+/",
+    DIGITS + LOWER + UPPER + "-_",
+)
+#: Random keys of each alphabet that stand in for one named value.
+KEYS_DRAWN = 4
 KEY_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SPANS = "spans array<struct<kind:string,first:int,last:int>>"
 SPAN_TYPE = pa.list_(
@@ -60,6 +76,8 @@ def _only(kept: bytes) -> np.ndarray:
     return table
 
 
+#: Words that harmless strings are made of; letters within a key are none.
+WORD = re.compile("(?<![A-Za-z0-9+/_=-])[A-Za-z]{2,14}(?![A-Za-z0-9+/_=-])")
 HEX, KEY = _only(b"0123456789abcdef"), _only(KEY_BYTES)
 
 
@@ -95,12 +113,14 @@ def pattern_spans(texts: pa.Array) -> list[list[Span]]:
 
 
 def _is_mixed(run: str) -> bool:
-    """Whether ``run`` has letters and digits, as keys do and ordinary words and numbers do not."""
-    return any(c.isdigit() for c in run) and any(c.isalpha() for c in run)
+    """Whether ``run`` mixes letters with digits, or capitals with small letters again and again."""
+    if any(c.isdigit() for c in run):
+        return any(c.isalpha() for c in run)
+    return len(CAPITALS_WITHIN.findall(run)) > 1
 
 
 def candidates(texts: pa.Array, taken: list[list[Span]]) -> list[list[tuple[int, int]]]:
-    """Runs of key characters with letters and digits that overlap no span of ``taken``."""
+    """Mixed runs of key characters that overlap no span of ``taken``."""
     found = []
     for text, runs, spans in zip(
         texts.to_pylist(), _runs(texts, KEY, CANDIDATE_CHARS), taken, strict=True
@@ -114,28 +134,52 @@ def candidates(texts: pa.Array, taken: list[list[Span]]) -> list[list[tuple[int,
     return found
 
 
-def window(text: str, start: int) -> np.ndarray:
-    """Character codes around ``start``: 0 outside the text, one code for all but ASCII."""
-    codes = np.zeros(BEFORE + SHOWN, np.int64)
-    low = max(0, start - BEFORE)
-    part = np.frombuffer(text[low : start + SHOWN].encode("utf-32-le"), np.uint32)
-    at = BEFORE - (start - low)
-    codes[at : at + len(part)] = np.minimum(part, 127)
-    return codes
+def window(text: str, start: int, end: int) -> np.ndarray:
+    """Character codes of both ends of a candidate and around it.
+
+    Places without a character are 0, and all characters but ASCII have one code.
+    """
+    first, last = text[start : min(end, start + END)], text[max(start, end - END) : end]
+    before, after = text[max(0, start - BEFORE) : start], text[end : end + BEFORE]
+    shown = before.rjust(BEFORE, "\0") + first.ljust(END, "\0") + last.rjust(END, "\0") + after.ljust(BEFORE, "\0")
+    codes = np.frombuffer(shown.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return np.minimum(codes, 127).astype(np.int64)
+
+
+def exchanged(text: str, start: int, end: int, value: str) -> np.ndarray:
+    """The window of ``value`` as if it stood in ``text`` in place of what is from ``start`` to ``end``."""
+    before, after = text[max(0, start - BEFORE) : start], text[end : end + BEFORE]
+    return window(before + value + after, len(before), len(before) + len(value))
 
 
-def unnamed_window(text: str, start: int, value: int, end: int) -> np.ndarray:
-    """The window of ``value`` as if its name and quotes, from ``start`` on, were not there."""
-    before = text[max(0, start - BEFORE) : start]
-    after = text[end : end + SHOWN + 1]
-    return window(before + text[value:end] + (after[1:] if after[:1] in ("'", '"') else after), len(before))
+def random_keys(rng: Random) -> Iterator[str]:
+    """Keys of random characters of each alphabet, of 12 to 60 characters, mostly short."""
+    for alphabet in ALPHABETS * KEYS_DRAWN:
+        yield "".join(rng.choices(alphabet, k=int(12 * 5 ** rng.random())))
 
 
-def redrawn(text: str, start: int, end: int) -> Iterator[str]:
-    """``text`` with other random characters from ``start`` to ``end``, once for each alphabet of keys."""
-    rng = np.random.default_rng(crc32(text[start:end].encode()))
-    for alphabet in ALPHABETS:
-        yield text[:start] + "".join(rng.choice(list(alphabet), end - start)) + text[end:]
+def harmless_strings(words: list[str], rng: Random) -> Iterator[str]:
+    """Strings that mix letters and digits, or capitals and small letters, and are no secrets."""
+
+    def some(least: int, most: int) -> list[str]:
+        return rng.choices(words, k=rng.randint(least, most))
+
+    def drawn(alphabet: str, least: int, most: int) -> str:
+        return "".join(rng.choices(alphabet, k=rng.randint(least, most)))
+
+    year, month, day = rng.randint(1970, 2039), rng.randint(1, 12), rng.randint(1, 28)
+    number = str(int(10 ** rng.uniform(0, 6)))
+    joint = rng.choice("-_/")
+    yield joint.join([*some(1, 4), number, *some(0, 3)])
+    yield joint.join([number, *some(2, 5)])
+    yield f"{rng.choice(('', '/'))}{year}/{month:02}/{day:02}/" + "-".join(some(1, 6))
+    yield joint.join([*some(1, 3), f"{year}-{month:02}-{day:02}"])
+    yield f"{year}{month:02}{day:02}T{drawn(DIGITS, 6, 6)}Z"
+    yield "-".join(drawn(DIGITS + "abcdef", n, n) for n in (8, 4, 4, 4, 12))
+    yield "-".join([drawn(UPPER, 2, 4), drawn(DIGITS, 3, 5) + drawn(UPPER, 0, 2), drawn(DIGITS, 2, 4)])
+    first, *rest = some(2, 5)
+    yield first + "".join(word.capitalize() for word in rest) + rng.choice(("", number[:2]))
+    yield "_".join([*some(1, 3), f"v{rng.randint(1, 30)}", *some(0, 1)])
 
 
 @dataclass
@@ -247,61 +291,73 @@ def pattern_findings(docs: DataFrame, max_findings: int = MAX_FINDINGS) -> pd.Da
     """Labelled findings taken from ``docs``: codes (window) and secret (0 or 1).
 
     Values that an assignment or access pattern finds are secrets, shown with and
-    without their name, so that the network knows them in prose too, and also with
-    random characters of other alphabets in their place.  Ordinary long
-    words and numbers are not.  Other runs that mix letters and digits may be secrets
-    that no pattern knows; they have no label.  About half of ``max_findings`` come from
-    each label, chosen from all documents by a hash of the window.
+    without their name, so that the network knows them in prose too, and random keys of
+    other alphabets and lengths are shown in their place.  Long words and numbers are not, nor
+    are harmless strings made of a text's words and shown in place of one of them.
+    Other mixed runs may be secrets that no pattern knows; they have no label.  A third
+    of ``max_findings`` at most come from each of these groups, chosen from all
+    documents by a hash of the window.
     """
-    half = max_findings // 2
+    share = max_findings // 3
+    plain, secret, harmless = range(3)
 
     def draw(shown: bytes) -> bytes:
         return blake2b(shown, digest_size=8).digest()
 
     def first_drawn(windows: set[bytes]) -> set[bytes]:
-        return set(sorted(windows, key=draw)[:half])
+        return set(sorted(windows, key=draw)[:share])
+
+    def of_text(text: str, spans: list[Span], runs: list[tuple[int, int]]) -> Iterator[tuple[int, np.ndarray]]:
+        for kind, start, end in spans:
+            if kind == "access":
+                yield secret, window(text, start, end)
+            elif kind == "assign":
+                value = ASSIGN.match(text, start).start(1)
+                yield secret, window(text, value, end)
+                quoted = end + (text[end : end + 1] in ("'", '"'))
+                rng = Random(crc32(text[value:end].encode()))
+                yield secret, exchanged(text, start, quoted, text[value:end])
+                for key in random_keys(rng):
+                    yield secret, exchanged(text, start, quoted, key)
+        for _, start, end in apart_from([("", *run) for run in runs], spans):
+            if not _is_mixed(text[start:end]):
+                yield plain, window(text, start, end)
+        rng = Random(crc32(text.encode()))
+        at = rng.randint(0, len(text))
+        near = [m.span() for m in WORD.finditer(text, at, at + 400)]
+        if near:
+            words = [text[start:end].lower() for start, end in near]
+            for value in harmless_strings(words, rng):
+                if len(value) >= CANDIDATE_CHARS:
+                    yield harmless, exchanged(text, *rng.choice(near), value)
 
     def findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: tuple[set[bytes], set[bytes]] = (set(), set())
+        kept: list[set[bytes]] = [set(), set(), set()]
         for batch in slices(batches):
-            texts, codes, secret = batch.column("text"), [], []
-            named = pattern_spans(texts)
-            for text, spans, runs in zip(texts.to_pylist(), named, _runs(texts, KEY, 12), strict=True):
-                sure = [s for s in spans if s[0] != "hex"]
-                for kind, start, end in sure:
-                    value = ASSIGN.match(text, start).start(1) if kind == "assign" else start
-                    codes.append(window(text, value))
-                    secret.append(1)
-                    if kind == "assign":
-                        near = text[max(0, start - BEFORE) : end + SHOWN + 1]
-                        cut = max(0, start - BEFORE)
-                        for shown in (near, *redrawn(near, value - cut, end - cut)):
-                            codes.append(unnamed_window(shown, start - cut, value - cut, end - cut))
-                            secret.append(1)
-                for _, start, end in apart_from([("", *run) for run in runs], spans):
-                    if not _is_mixed(text[start:end]):
-                        codes.append(window(text, start))
-                        secret.append(0)
-            for shown, label in zip(codes, secret, strict=True):
-                kept[label].add(shown.astype(np.uint8).tobytes())
-            kept = tuple(first_drawn(own) if len(own) > 2 * half else own for own in kept)
-        for label, own in enumerate(kept):
+            texts = batch.column("text")
+            found = zip(texts.to_pylist(), pattern_spans(texts), _runs(texts, KEY, CANDIDATE_CHARS), strict=True)
+            for text, spans, runs in found:
+                for group, codes in of_text(text or "", spans, runs):
+                    kept[group].add(codes.astype(np.uint8).tobytes())
+            kept = [first_drawn(own) if len(own) > 2 * share else own for own in kept]
+        for group, own in enumerate(kept):
             shown = sorted(first_drawn(own))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(shown, pa.binary()),
-                    pa.array([label] * len(shown), pa.int32()),
+                    pa.array([group] * len(shown), pa.int32()),
                     pa.array(map(draw, shown), pa.binary()),
                 ],
-                ["codes", "secret", "draw"],
+                ["codes", "group", "draw"],
             )
 
     found = written(
-        docs.select("text").mapInArrow(findings, "codes binary, secret int, draw binary").distinct(),
+        docs.select("text").mapInArrow(findings, "codes binary, group int, draw binary").distinct(),
         "secret-findings",
     )
-    drawn = [found.where(f"secret = {k}").orderBy("draw", "codes").limit(half) for k in (0, 1)]
-    frame = drawn[0].union(drawn[1]).select("codes", "secret").toPandas()
+    drawn = [found.where(F.col("group") == k).orderBy("draw", "codes").limit(share) for k in range(3)]
+    label = (F.col("group") == secret).cast("int").alias("secret")
+    frame = reduce(DataFrame.unionAll, drawn).select("codes", label).toPandas()
     frame["codes"] = [list(shown) for shown in frame["codes"]]
     return frame
 
@@ -327,7 +383,7 @@ def find_secrets(docs: DataFrame, network: Network) -> DataFrame:
             values = texts.to_pylist()
             places = [(r, *p) for r, own in enumerate(candidates(texts, spans)) for p in own]
             if places:
-                codes = np.stack([window(values[row], start) for row, start, _ in places])
+                codes = np.stack([window(values[row], *place) for row, *place in places])
                 likely = shared.value.probabilities(codes) >= shared.value.threshold
                 for (row, start, end), secret in zip(places, likely.tolist(), strict=True):
                     if secret:
