@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-PLAN_MODULES = ("retail", "landing", "silver", "sales_table", "wine_stats", "models", "ticks", "scalars")
+PLAN_MODULES = ("retail", "landing", "silver", "sales_table", "stored_layouts", "wine_stats", "models", "ticks", "scalars")
 
 
 def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
