@@ -355,7 +355,15 @@ def pattern_findings(docs: DataFrame, max_findings: int = MAX_FINDINGS) -> pd.Da
         docs.select("text").mapInArrow(findings, "codes binary, group int, draw binary").distinct(),
         "secret-findings",
     )
-    drawn = [found.where(F.col("group") == k).orderBy("draw", "codes").limit(share) for k in range(3)]
+    # The first digits of the draws tell which findings can be among the first, so few are sorted.
+    digits = F.substring(F.hex("draw"), 1, 3)
+    held = found.groupBy("group", digits.alias("digits")).count().toPandas().sort_values("digits")
+    drawn = []
+    for k in range(3):
+        own = held[held["group"] == k]
+        enough = own["digits"][own["count"].cumsum() >= share]
+        last = enough.iloc[0] if len(enough) else "FFF"
+        drawn.append(found.where((F.col("group") == k) & (digits <= last)).orderBy("draw", "codes").limit(share))
     label = (F.col("group") == secret).cast("int").alias("secret")
     frame = reduce(DataFrame.unionAll, drawn).select("codes", label).toPandas()
     frame["codes"] = [list(shown) for shown in frame["codes"]]
