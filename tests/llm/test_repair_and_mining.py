@@ -192,6 +192,17 @@ def test_hard_negatives(spark):
     assert hard_negatives.mine(df, F.lit(False)).count() == 0
 
 
+def test_anchors_and_blocks_do_not_pass_through_the_driver(spark, monkeypatch):
+    for limit, value in {"BLOCK_ROWS": 16, "SECTION_BYTES": 500, "PART_BYTES": 200}.items():
+        monkeypatch.setattr(hard_negatives, limit, value, raising=False)
+    rng = random.Random(8)
+    rows = [(i, rng.randrange(3), [rng.gauss(0.5, 1) for _ in range(6)]) for i in range(400)]
+    df = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    found = hard_negatives.mine(df, F.col("vec_id") % 10 == 0)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == sorted_out(rows, set(range(0, 400, 10)))
+
+
 def test_blocks_beyond_the_windows_are_not_read():
     zones = object.__new__(hard_negatives._Zones)
     zones.low = hard_negatives._Zones._outwards([b"".join(v.to_bytes(8, "little", signed=True) for v in side) for side in ((0, 0), (90, 90))], -math.inf)
