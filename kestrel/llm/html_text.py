@@ -25,12 +25,13 @@ import html
 import json
 import re
 import struct
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from hashlib import blake2b
+from math import isqrt
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -44,8 +45,6 @@ _HOST, _WRAPPER = "_host_of_the_page", "_wrapper_of_the_host"
 TEMPLATE_SHARE, PATH_SHARE = 0.9, 0.1
 #: Share of the slot text that a container must hold to be entered.
 MAIN_SHARE = 0.9
-#: Pairs of children that are compared one by one; longer lists are aligned by anchors.
-ALIGNED_AT_ONCE = 40_000
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""",
@@ -235,7 +234,9 @@ def _shapes(root: Node) -> dict[int, int]:
 def _aligned(left: list, right: list) -> list[tuple[int, int]]:
     """Places of a longest common subsequence, with equal ends taken off first.
 
-    Long middles are aligned by the blocks they share, in about linear time.
+    A row of the table of lengths is one number, with a bit for each place in ``right``
+    where the length does not grow.  Only some rows are kept, and those between them made
+    again when needed, so that lists of any length are aligned alike.
     """
     start, ends = 0, (len(left), len(right))
     while start < min(ends) and left[start] == right[start]:
@@ -245,54 +246,49 @@ def _aligned(left: list, right: list) -> list[tuple[int, int]]:
         tail += 1
     found = [(k, k) for k in range(start)] + [(ends[0] - k, ends[1] - k) for k in range(1, tail + 1)]
     a, b = left[start : ends[0] - tail], right[start : ends[1] - tail]
-    if len(a) * len(b) > ALIGNED_AT_ONCE:
-        # Names that occur once on each side are anchors; the longest rising run of them holds.
-        once = {x for x, n in Counter(a).items() if n == 1} & {x for x, n in Counter(b).items() if n == 1}
-        places = {x: k for k, x in enumerate(b) if x in once}
-        anchors = [(k, places[x]) for k, x in enumerate(a) if x in once]
-        if not anchors:
-            # Many repeated names: the n-th of each kind belongs to the n-th of that kind.
-            seen: dict = {}
-            for k, x in enumerate(b):
-                seen.setdefault(x, []).append(k)
-            anchors, used = [], Counter()
-            for k, x in enumerate(a):
-                if used[x] < len(seen.get(x, ())):
-                    anchors.append((k, seen[x][used[x]]))
-                    used[x] += 1
-        return found + [(start + x, start + y) for x, y in _rising(anchors)]
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in range(len(a) - 1, -1, -1):
-        for j in range(len(b) - 1, -1, -1):
-            best[i][j] = best[i + 1][j + 1] + 1 if a[i] == b[j] else max(best[i + 1][j], best[i][j + 1])
+    if not a or not b:
+        return found
+    names = {x: k for k, x in enumerate(b)}
+    backwards = np.array([names[x] for x in reversed(b)])
+    everywhere = (1 << len(b)) - 1
+
+    @lru_cache(1024)
+    def held(x) -> int:
+        return int.from_bytes(np.packbits(backwards == names.get(x, -1), bitorder="little").tobytes(), "little")
+
+    def above(x, row: int) -> int:
+        same = row & held(x)
+        return (row + same | row - same) & everywhere
+
+    def length(row: int, j: int) -> int:
+        """Of the longest subsequence common to ``b`` from ``j`` on and the row's part of ``a``."""
+        return len(b) - j - (row & everywhere >> j).bit_count()
+
+    step = isqrt(len(a)) + 1
+    row, kept = everywhere, {len(a): everywhere}
+    for i in reversed(range(len(a))):
+        row = above(a[i], row)
+        if i % step == 0:
+            kept[i] = row
     i = j = 0
+    rows: dict[int, int] = {}
     while i < len(a) and j < len(b):
         if a[i] == b[j]:
             found.append((start + i, start + j))
             i, j = i + 1, j + 1
-        elif best[i + 1][j] >= best[i][j + 1]:
+            continue
+        if i + 1 not in rows or i not in rows:
+            last = min(len(a), (i // step + 1) * step)
+            rows = {last: kept[last]}
+            for k in reversed(range(i, last)):
+                rows[k] = above(a[k], rows[k + 1])
+        if length(rows[i + 1], j) >= length(rows[i], j + 1):
             i += 1
         else:
             j += 1
     return found
 
 
-def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest run of ``pairs``, ordered by their first numbers, whose second ones rise too."""
-    tops: list[int] = []
-    ends: list[int] = []
-    before: list[int] = []
-    for k, (_, y) in enumerate(pairs):
-        place = bisect_left(tops, y)
-        before.append(ends[place - 1] if place else -1)
-        tops[place : place + 1], ends[place : place + 1] = [y], [k]
-    found, k = [], ends[-1] if ends else -1
-    while k >= 0:
-        found.append(pairs[k])
-        k = before[k]
-    return found[::-1]
-
-
 def matched(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     """Tree matching: node pairs with equal labels, in order, under equal parents, and
     their number.

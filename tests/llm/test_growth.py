@@ -7,6 +7,7 @@ import random
 import re
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm import html_text, jaccard_join, language_id, line_dedup
@@ -96,6 +97,19 @@ def test_deeply_nested_and_very_long_pages():
     assert time.time() - began < 30
 
 
+@pytest.mark.parametrize("size", [12, 300])
+def test_lists_of_any_length_share_a_longest_subsequence(size):
+    left, right = (random.Random(seed).choices("abcdef", k=size) for seed in (1, 2))
+    longest = [[0] * (size + 1) for _ in range(size + 1)]
+    for i, x in enumerate(left):
+        for j, y in enumerate(right):
+            longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+    pairs = sorted(html_text._aligned(left, right))
+    assert len(pairs) == longest[-1][-1]
+    assert all(left[i] == right[j] for i, j in pairs)
+    assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
+
+
 def test_formulas_stay_in_the_text():
     assert "x + 1" in html_text.main_text(page("<p>Take <math><mi>x</mi> + <mn>1</mn></math> here.</p>", 1), None).replace("\n\n", " ")
 
